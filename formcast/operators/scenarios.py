@@ -87,9 +87,22 @@ def bernoulli_mask(scenarios: DataFrame, seed: int = 42, exact: bool = True) ->
     )
 
 
-def simulate(scenarios: DataFrame, seed: int = 42, exact: bool = True, scorer=linear_scorer) -> DataFrame:
+def score_from_table(scenarios: DataFrame, predictions: DataFrame, contest: str = "series_id") -> DataFrame:
+    """prediction looked up from a table of (contest, driver_id, drawn_position, prediction).
+
+    Drawn positions are whole numbers 1 to 20, so a fitted model only has to
+    score each entity at 20 positions; the table is entity-sized and the
+    optimizer broadcasts it when its measured size allows.
+    """
+    return scenarios.join(predictions, [contest, "driver_id", "drawn_position"], "left")
+
+
+def simulate(scenarios: DataFrame, seed: int = 42, exact: bool = True, scorer=linear_scorer,
+             predictions: DataFrame | None = None, contest: str = "series_id") -> DataFrame:
     """All per-row steps: draw, score, perturb, mask."""
-    return bernoulli_mask(add_noise(score(draw_positions(scenarios, seed, exact), scorer), seed, exact), seed, exact)
+    drawn = draw_positions(scenarios, seed, exact)
+    scored = score(drawn, scorer) if predictions is None else score_from_table(drawn, predictions, contest)
+    return bernoulli_mask(add_noise(scored, seed, exact), seed, exact)
 
 
 def scenario_totals(rows: DataFrame, contest: str = "series_id") -> DataFrame:
@@ -115,11 +128,14 @@ def win_share(winners: DataFrame, trials: int, contest: str = "series_id") -> Da
 
 
 def win_probabilities(entities: DataFrame, sessions: DataFrame, trials: int, seed: int = 42, exact: bool = True,
-                      contest: str = "series_id", scorer=linear_scorer, block_size: int | None = None) -> DataFrame:
+                      contest: str = "series_id", scorer=linear_scorer, block_size: int | None = None,
+                      predictions: DataFrame | None = None) -> DataFrame:
     """The whole what-if: expand, simulate, total, pick winners, share of wins.
 
-    entities must carry a sigma column (the contest's noise scale).
+    entities must carry a sigma column (the contest's noise scale). With
+    ``predictions`` the points come from that table instead of ``scorer``.
     """
     block_size = block_size or (500 if exact else 2000)
-    rows = simulate(expand_scenarios(entities, sessions, trials, contest, block_size), seed, exact, scorer)
+    rows = simulate(expand_scenarios(entities, sessions, trials, contest, block_size), seed, exact, scorer,
+                    predictions, contest)
     return win_share(scenario_winners(scenario_totals(rows, contest), contest), trials, contest)
