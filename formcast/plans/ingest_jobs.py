@@ -123,3 +123,254 @@ def incremental_history_load(spark: SparkSession, root: str, cut="2026-01-01 00:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "NATURAL_KEY")]
+
+
+# Reference SQL (DuckDB, landed tables registered as views under their names),
+# with the default as_of of 2026-07-01 00:00:00. NaN is tested through its text
+# form, which row-group statistics cannot fold away. HISTORY_SQL_CTES is the shared
+# chain from landed rows to the loaded tables; each *_SQL constant states what
+# one job returns.
+
+HISTORY_SQL_CTES = """
+WITH in_force AS (
+  SELECT * EXCLUDE (rn), RoundNumber AS race_round FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, race_year, RoundNumber
+                                 ORDER BY landed_at DESC, seq DESC) AS rn
+    FROM schedule_feed
+    WHERE landed_at <= TIMESTAMP '2026-07-01 00:00:00' AND race_year BETWEEN 2018 AND 2026)
+  WHERE rn = 1),
+completed AS (
+  SELECT * FROM (
+    SELECT *, max(CASE WHEN EventDate > TIMESTAMP '2026-07-01 00:00:00' THEN 1 ELSE 0 END)
+             OVER (PARTITION BY series_id, race_year ORDER BY RoundNumber
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS future_seen
+    FROM in_force)
+  WHERE future_seen = 0 AND RoundNumber <> 0),
+sprint AS (
+  SELECT series_id, race_year, race_round,
+         race_year >= 2021 AND (coalesce(Session1 = 'Sprint', false) OR coalesce(Session2 = 'Sprint', false)
+           OR coalesce(Session3 = 'Sprint', false) OR coalesce(Session4 = 'Sprint', false)
+           OR coalesce(Session5 = 'Sprint', false)) AS is_sprint
+  FROM in_force),
+circuit AS (
+  SELECT series_id, race_year, race_round, seq,
+         Circuit.circuitId IS NOT NULL AND Circuit.Location.locality IS NOT NULL
+           AND Circuit.Location.country IS NOT NULL AS nested,
+         CASE WHEN nested THEN Circuit.circuitId
+              ELSE replace(replace(lower(Location), ' ', '_'), '-', '_') END AS circuit_id,
+         CASE WHEN nested THEN Circuit.Location.locality ELSE Location END AS name,
+         CASE WHEN nested THEN Circuit.Location.country ELSE Location END AS location,
+         CASE WHEN nested THEN Circuit.Location.country ELSE Country END AS country
+  FROM in_force),
+feed AS (
+  SELECT 'results' AS source, seq, series_id, race_year, race_round, session_type, DriverNumber, DriverId,
+         ConstructorId, TeamName, ConstructorName, GridPosition, Position, Points, Status,
+         NULL::BIGINT AS Q1, NULL::BIGINT AS Q2, NULL::BIGINT AS Q3
+  FROM session_results
+  UNION ALL
+  SELECT 'qualifying', seq, series_id, race_year, race_round, session_type, DriverNumber, DriverId,
+         ConstructorId, TeamName, ConstructorName, NULL::DOUBLE, Position, NULL::DOUBLE, NULL::VARCHAR, Q1, Q2, Q3
+  FROM quali_results),
+flags AS (
+  SELECT *, bool_or(ConstructorId IS NOT NULL) OVER s AS modern,
+            bool_or(TeamName IS NOT NULL) OVER s AS has_team_name,
+            bool_or(ConstructorName IS NOT NULL) OVER s AS has_constructor_name
+  FROM feed WINDOW s AS (PARTITION BY source, series_id, race_year, race_round, session_type)),
+normalized AS (
+  SELECT *, CASE WHEN modern THEN DriverId ELSE DriverNumber END AS driver_id,
+         CASE WHEN modern THEN ConstructorId WHEN has_team_name THEN TeamName ELSE ConstructorName END
+           AS constructor_id,
+         CASE WHEN modern THEN 'modern' ELSE 'fallback' END AS layout,
+         NOT modern AND NOT has_team_name AND NOT has_constructor_name AS rejected,
+         CASE WHEN session_type = 'Sprint Shootout' THEN 'SQ' ELSE session_type END AS stored_type
+  FROM flags),
+candidates AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT n.*, row_number() OVER (PARTITION BY source, series_id, race_year, race_round, stored_type, driver_id
+                                   ORDER BY seq) AS rn
+    FROM normalized n
+    WHERE EXISTS (SELECT 1 FROM completed c WHERE c.series_id = n.series_id AND c.race_year = n.race_year
+                                             AND c.race_round = n.race_round))
+  WHERE rn = 1),
+session_checks AS (
+  SELECT source, series_id, race_year, race_round, stored_type AS session_type, count(*) AS rows,
+         CASE WHEN bool_or(rejected) THEN 'no_team_columns'
+              WHEN bool_or(Position IS NULL OR CAST(Position AS VARCHAR) = 'nan') THEN 'null_position'
+              WHEN bool_or(source = 'results' AND (GridPosition IS NULL OR CAST(GridPosition AS VARCHAR) = 'nan')) THEN 'null_grid'
+              WHEN bool_or(constructor_id IS NULL) THEN 'missing_team' END AS own_reason
+  FROM candidates GROUP BY ALL),
+quarantine AS (
+  SELECT series_id, race_year, race_round, session_type,
+         CASE WHEN own_reason = 'no_team_columns' THEN own_reason
+              WHEN weekend_bad AND NOT (source = 'results' AND session_type = 'R') THEN 'race_session_invalid'
+              ELSE own_reason END AS reason,
+         rows
+  FROM (SELECT *, bool_or(source = 'results' AND session_type = 'R' AND own_reason IS NOT NULL
+                          AND own_reason <> 'no_team_columns')
+                    OVER (PARTITION BY series_id, race_year, race_round) AS weekend_bad
+        FROM session_checks)),
+rejected AS (SELECT * FROM quarantine WHERE reason IS NOT NULL),
+accepted AS (
+  SELECT c.*, coalesce(s.is_sprint, false) AS is_sprint FROM candidates c
+  LEFT JOIN sprint s ON s.series_id = c.series_id AND s.race_year = c.race_year AND s.race_round = c.race_round
+  WHERE NOT EXISTS (SELECT 1 FROM rejected r WHERE r.series_id = c.series_id AND r.race_year = c.race_year
+                      AND r.race_round = c.race_round AND r.session_type = c.stored_type)),
+results AS (
+  SELECT seq, series_id, race_year, race_round, stored_type AS session_type, driver_id, constructor_id,
+         CAST(CASE WHEN CAST(GridPosition AS VARCHAR) <> 'nan' THEN GridPosition END AS INTEGER) AS grid,
+         CAST(CASE WHEN CAST(Position AS VARCHAR) <> 'nan' THEN Position END AS INTEGER) AS position, Points AS points,
+         Status AS status
+  FROM accepted
+  WHERE source = 'results' AND (stored_type = 'R' OR (stored_type = 'S' AND is_sprint))),
+qualifying AS (
+  SELECT seq, series_id, race_year, race_round, stored_type AS session_type, driver_id, constructor_id,
+         CAST(CASE WHEN CAST(Position AS VARCHAR) <> 'nan' THEN Position END AS INTEGER) AS position, Q1, Q2, Q3
+  FROM accepted
+  WHERE source = 'qualifying' AND (stored_type = 'Q' OR (stored_type = 'SQ' AND is_sprint))),
+race_events AS (
+  SELECT c.* FROM completed c
+  WHERE NOT EXISTS (SELECT 1 FROM rejected r WHERE r.series_id = c.series_id AND r.race_year = c.race_year
+                      AND r.race_round = c.race_round AND r.session_type = 'R'
+                      AND r.reason <> 'no_team_columns')),
+driver_first AS (
+  SELECT DriverId, arg_min(struct_pack(Abbreviation, GivenName, FamilyName, Nationality), seq) AS l
+  FROM driver_lookup GROUP BY DriverId),
+team_first AS (
+  SELECT ConstructorId, arg_min(struct_pack(Name, Nationality), seq) AS l FROM team_lookup GROUP BY ConstructorId)
+"""
+
+COMPLETED_EVENTS_SQL = HISTORY_SQL_CTES + """
+SELECT series_id, race_year, race_round, EventName AS event_name, EventDate AS event_date, seq FROM completed
+"""
+
+SPRINT_WEEKENDS_SQL = HISTORY_SQL_CTES + """
+SELECT series_id, race_year, race_round, is_sprint,
+       CASE WHEN is_sprint AND race_year < 2023 THEN 'SQ' WHEN is_sprint THEN 'Sprint Shootout' END
+         AS sprint_quali_name
+FROM sprint
+"""
+
+DERIVE_CIRCUITS_SQL = HISTORY_SQL_CTES + """
+SELECT series_id, race_year, race_round, circuit_id, name, location, country FROM circuit
+"""
+
+LOCATION_SLUG_SQL = """
+SELECT DISTINCT Location AS location, replace(replace(lower(Location), ' ', '_'), '-', '_') AS slug
+FROM schedule_feed
+"""
+
+NORMALIZE_FEED_SQL = HISTORY_SQL_CTES + """
+SELECT source, seq, series_id, race_year, race_round, session_type, driver_id, constructor_id, layout, rejected
+FROM normalized
+"""
+
+TYPED_FACTS_SQL = HISTORY_SQL_CTES + """
+SELECT source, seq, series_id, race_year, race_round, stored_type AS session_type, driver_id, constructor_id,
+       CAST(CASE WHEN source = 'results' AND NOT (GridPosition IS NULL OR CAST(GridPosition AS VARCHAR) = 'nan')
+            THEN GridPosition END AS INTEGER) AS grid,
+       CAST(CASE WHEN NOT (Position IS NULL OR CAST(Position AS VARCHAR) = 'nan') THEN Position END AS INTEGER) AS position,
+       Points AS points, Status AS status,
+       NOT ((source = 'results' AND (GridPosition IS NULL OR CAST(GridPosition AS VARCHAR) = 'nan'))
+            OR Position IS NULL OR CAST(Position AS VARCHAR) = 'nan') AS cast_ok
+FROM normalized WHERE NOT rejected
+"""
+
+QUARANTINE_EVENTS_SQL = HISTORY_SQL_CTES + """
+SELECT series_id, race_year, race_round, session_type, reason, rows FROM rejected
+"""
+
+INSERT_FACTS_SQL = HISTORY_SQL_CTES + "SELECT * FROM results"
+
+SCAN_HISTORY_SQL = INSERT_FACTS_SQL
+
+INSERT_QUALI_FACTS_SQL = HISTORY_SQL_CTES + """
+SELECT seq, series_id, race_year, race_round, session_type, driver_id, constructor_id, position,
+       {q1} AS q1, {q2} AS q2, {q3} AS q3
+FROM qualifying
+""".format(**{
+    q: (f"CASE WHEN {q.upper()} IS NULL THEN NULL "
+        f"WHEN {q.upper()} % 1000000 = 0 THEN printf('%d:%02d:%02d', {q.upper()} // 3600000000, "
+        f"({q.upper()} // 60000000) % 60, ({q.upper()} // 1000000) % 60) "
+        f"ELSE printf('%d:%02d:%02d.%06d', {q.upper()} // 3600000000, ({q.upper()} // 60000000) % 60, "
+        f"({q.upper()} // 1000000) % 60, {q.upper()} % 1000000) END")
+    for q in ("q1", "q2", "q3")
+})
+
+FORMAT_LAP_TIME_SQL = """
+SELECT seq, {q1} AS q1_text, {q2} AS q2_text, {q3} AS q3_text FROM quali_results
+""".format(**{
+    q: (f"CASE WHEN {q.upper()} IS NULL THEN NULL "
+        f"WHEN {q.upper()} % 1000000 = 0 THEN printf('%d:%02d:%02d', {q.upper()} // 3600000000, "
+        f"({q.upper()} // 60000000) % 60, ({q.upper()} // 1000000) % 60) "
+        f"ELSE printf('%d:%02d:%02d.%06d', {q.upper()} // 3600000000, ({q.upper()} // 60000000) % 60, "
+        f"({q.upper()} // 1000000) % 60, {q.upper()} % 1000000) END")
+    for q in ("q1", "q2", "q3")
+})
+
+INSERT_RACES_SQL = HISTORY_SQL_CTES + """
+SELECT e.series_id, e.race_year, e.race_round, c.circuit_id, e.EventName AS name, e.EventDate AS date
+FROM race_events e JOIN circuit c USING (series_id, race_year, race_round)
+"""
+
+INSERT_CIRCUITS_SQL = HISTORY_SQL_CTES + """
+SELECT circuit_id, f.name, f.location, f.country FROM (
+  SELECT circuit_id, arg_min(struct_pack(name, location, country), seq) AS f
+  FROM circuit c
+  WHERE EXISTS (SELECT 1 FROM race_events e WHERE e.series_id = c.series_id AND e.race_year = c.race_year
+                  AND e.race_round = c.race_round)
+  GROUP BY circuit_id)
+"""
+
+INSERT_DRIVERS_SQL = HISTORY_SQL_CTES + """
+SELECT i.driver_id,
+       CASE WHEN l IS NOT NULL THEN l.Abbreviation ELSE i.driver_id END AS code,
+       CASE WHEN l IS NOT NULL THEN l.GivenName ELSE 'Driver_' || i.driver_id END AS given_name,
+       CASE WHEN l IS NOT NULL THEN l.FamilyName ELSE '' END AS family_name,
+       CASE WHEN l IS NOT NULL THEN l.Nationality ELSE '' END AS nationality
+FROM (SELECT driver_id FROM results UNION SELECT driver_id FROM qualifying) i
+LEFT JOIN driver_first d ON d.DriverId = i.driver_id
+WHERE i.driver_id IS NOT NULL
+"""
+
+INSERT_CONSTRUCTORS_SQL = HISTORY_SQL_CTES + """
+SELECT i.constructor_id,
+       CASE WHEN l IS NOT NULL THEN l.Name ELSE i.constructor_id END AS name,
+       CASE WHEN l IS NOT NULL THEN l.Nationality ELSE '' END AS nationality
+FROM (SELECT constructor_id FROM results UNION SELECT constructor_id FROM qualifying) i
+LEFT JOIN team_first t ON t.ConstructorId = i.constructor_id
+WHERE i.constructor_id IS NOT NULL
+"""
+
+DISTINCT_ENTITIES_SQL = HISTORY_SQL_CTES + """
+SELECT 'driver' AS kind, e.entity_id, e.first_seq, d.DriverId IS NOT NULL AS from_lookup,
+       CASE WHEN d.DriverId IS NOT NULL THEN concat_ws(' ', d.l.GivenName, d.l.FamilyName)
+            ELSE 'Driver_' || e.entity_id END AS label
+FROM (SELECT driver_id AS entity_id, min(seq) AS first_seq FROM normalized
+      WHERE NOT rejected AND driver_id IS NOT NULL GROUP BY 1) e
+LEFT JOIN driver_first d ON d.DriverId = e.entity_id
+UNION ALL
+SELECT 'team', e.entity_id, e.first_seq, t.ConstructorId IS NOT NULL,
+       CASE WHEN t.ConstructorId IS NOT NULL THEN t.l.Name ELSE e.entity_id END
+FROM (SELECT constructor_id AS entity_id, min(seq) AS first_seq FROM normalized
+      WHERE NOT rejected AND constructor_id IS NOT NULL GROUP BY 1) e
+LEFT JOIN team_first t ON t.ConstructorId = e.entity_id
+"""
+
+ENTITY_LABELS_SQL = HISTORY_SQL_CTES + """
+SELECT DISTINCT 'driver' AS kind, driver_id AS entity_id, driver_id AS code, 'Driver_' || driver_id AS given_name,
+       '' AS family_name, NULL AS name, '' AS nationality, 'Driver_' || driver_id || ' ' AS full_name
+FROM normalized WHERE layout = 'fallback' AND NOT rejected AND driver_id IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'team', constructor_id, NULL, NULL, NULL, constructor_id, '', constructor_id
+FROM normalized WHERE layout = 'fallback' AND NOT rejected AND constructor_id IS NOT NULL
+"""
+
+READ_SESSION_FEED_SQL = """
+SELECT seq, series_id, race_year, race_round, session_type, DriverNumber, DriverId, ConstructorId, TeamName,
+       ConstructorName,
+       CASE WHEN CAST(GridPosition AS VARCHAR) = 'nan' THEN NULL ELSE GridPosition END AS GridPosition,
+       CASE WHEN CAST(Position AS VARCHAR) = 'nan' THEN NULL ELSE Position END AS Position,
+       CASE WHEN CAST(Points AS VARCHAR) = 'nan' THEN NULL ELSE Points END AS Points,
+       Status, landed_at
+FROM session_results WHERE race_year BETWEEN 2018 AND 2026
+"""
