@@ -9,7 +9,7 @@ from formcast.operators import profiles as px
 from formcast.operators import standings as sx
 from formcast.operators.ingest import NATURAL_KEY
 from formcast.operators.schedule import DEFAULT_AS_OF
-from formcast.plans.ingest_jobs import history
+from formcast.plans.ingest_jobs import HISTORY_SQL_CTES, history
 
 
 def _loaded(spark, root, as_of=DEFAULT_AS_OF):
@@ -97,3 +97,151 @@ def season_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return sx.season_standings(_loaded(spark, root, as_of)[0])
 
 
+
+
+# Reference SQL (DuckDB) over the loaded results, built on the ingestion chain.
+
+FEATURE_SQL_CTES = HISTORY_SQL_CTES + """,
+aligned AS (
+  SELECT series_id, race_year, race_round, CASE WHEN session_type = 'Q' THEN 'R' ELSE 'S' END AS session_type,
+         driver_id, position AS quali_position, seq
+  FROM qualifying WHERE session_type IN ('Q', 'SQ', 'Sprint Shootout')),
+rwq AS (
+  SELECT r.*, a.quali_position FROM results r
+  LEFT JOIN aligned a ON a.series_id = r.series_id AND a.race_year = r.race_year AND a.race_round = r.race_round
+                     AND a.session_type = r.session_type AND a.driver_id = r.driver_id),
+filled AS (
+  SELECT *, coalesce(quali_position, grid) AS quali_position_filled,
+         CASE WHEN status = 'Finished' THEN 1 ELSE 0 END AS finished
+  FROM rwq),
+team_points AS (
+  SELECT series_id, race_year, race_round, constructor_id, sum(points) AS team_points, count(*) AS rows
+  FROM results GROUP BY ALL),
+driver_lagged AS (
+  SELECT *, coalesce(avg(points) OVER (PARTITION BY series_id, driver_id
+                                       ORDER BY race_year, race_round, session_type, seq
+                                       ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), 0) AS driver_form
+  FROM filled),
+team_lagged AS (
+  SELECT *, coalesce(avg(team_points) OVER (PARTITION BY series_id, constructor_id ORDER BY race_year, race_round
+                                            ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), 0) AS team_form
+  FROM team_points),
+driver_global AS (
+  SELECT *, coalesce(avg(lag) OVER (PARTITION BY series_id ORDER BY race_year, race_round, session_type, seq
+                                    ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), 0) AS driver_form_global
+  FROM (SELECT *, lag(points) OVER (PARTITION BY series_id, driver_id
+                                    ORDER BY race_year, race_round, session_type, seq) AS lag FROM results)),
+team_global AS (
+  SELECT *, coalesce(avg(lag) OVER (PARTITION BY series_id ORDER BY race_year, race_round, constructor_id
+                                    ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), 0) AS team_form_global
+  FROM (SELECT *, lag(team_points) OVER (PARTITION BY series_id, constructor_id
+                                         ORDER BY race_year, race_round) AS lag FROM team_points)),
+features AS (
+  SELECT d.seq, d.series_id, d.race_year, d.race_round, d.session_type, d.driver_id, d.constructor_id, d.grid,
+         d.position, d.points, d.status, d.quali_position_filled AS quali_position, 1 - d.finished AS dnf,
+         d.driver_form, coalesce(t.team_form, 0) AS team_form
+  FROM driver_lagged d
+  LEFT JOIN team_lagged t ON t.series_id = d.series_id AND t.race_year = d.race_year
+                         AND t.race_round = d.race_round AND t.constructor_id = d.constructor_id),
+recent AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id, driver_id
+                               ORDER BY race_year DESC, race_round DESC, session_type DESC, seq DESC) AS back
+  FROM filled),
+team_recent AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id, constructor_id ORDER BY race_year DESC, race_round DESC)
+           AS back
+  FROM team_points)
+"""
+
+ALIGN_QUALI_SESSIONS_SQL = FEATURE_SQL_CTES + "SELECT * FROM aligned"
+
+RESULTS_WITH_QUALI_SQL = FEATURE_SQL_CTES + "SELECT * FROM rwq"
+
+DNF_FLAG_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, race_round, session_type, driver_id, status, 1 - finished AS dnf FROM filled
+"""
+
+QUALI_FALLBACK_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, race_round, session_type, driver_id, grid, quali_position, quali_position_filled
+FROM filled
+"""
+
+TEAM_ROUND_POINTS_SQL = FEATURE_SQL_CTES + "SELECT * FROM team_points"
+
+DRIVER_FORM_LAGGED_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, race_round, session_type, driver_id, driver_form FROM driver_lagged
+"""
+
+TEAM_FORM_LAGGED_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, race_round, constructor_id, team_form FROM team_lagged
+"""
+
+DRIVER_FORM_LAGGED_GLOBAL_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, race_round, session_type, driver_id, lag, driver_form_global FROM driver_global
+"""
+
+TEAM_FORM_LAGGED_GLOBAL_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, race_round, constructor_id, lag, team_form_global FROM team_global
+"""
+
+DRIVER_FORM_LATEST_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, driver_id, avg(points) AS driver_form, CAST(count(*) AS INTEGER) AS rows_used
+FROM recent WHERE back <= 5 GROUP BY ALL
+"""
+
+TEAM_FORM_LATEST_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, constructor_id, avg(team_points) AS team_form, CAST(count(*) AS INTEGER) AS rows_used
+FROM team_recent WHERE back <= 5 GROUP BY ALL
+"""
+
+QUALI_PROFILE_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, driver_id, avg(quali_position_filled) AS q_proxy, stddev_samp(quali_position_filled) AS q_stdev,
+       CAST(count(*) AS INTEGER) AS rows_used
+FROM recent WHERE back <= 10 GROUP BY ALL
+"""
+
+CHRONOLOGICAL_ORDER_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, race_round, session_type, driver_id, seq,
+       CAST(row_number() OVER (PARTITION BY series_id, driver_id
+                               ORDER BY race_year, race_round, session_type, seq) AS INTEGER) AS driver_row,
+       CAST(row_number() OVER (PARTITION BY series_id
+                               ORDER BY race_year, race_round, session_type, seq) AS INTEGER) AS series_row
+FROM results
+"""
+
+FEATURE_TABLE_SQL = FEATURE_SQL_CTES + "SELECT * FROM features"
+
+TRAINING_FRAME_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, race_round, session_type, driver_id, points,
+       coalesce(driver_id, 'unknown') AS driver_key, coalesce(constructor_id, 'unknown') AS constructor_key,
+       coalesce(CAST(grid AS DOUBLE), 0) AS grid, coalesce(CAST(quali_position AS DOUBLE), 0) AS quali_position,
+       coalesce(driver_form, 0) AS driver_form, coalesce(team_form, 0) AS team_form
+FROM features
+"""
+
+LATEST_TEAM_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, driver_id, t.constructor_id, t.race_year, t.race_round FROM (
+  SELECT series_id, driver_id,
+         arg_max(struct_pack(constructor_id, race_year, race_round),
+                 struct_pack(race_year, race_round, session_type, seq)) AS t
+  FROM results WHERE constructor_id IS NOT NULL GROUP BY ALL)
+"""
+
+DNF_RATE_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, driver_id, avg(1 - finished) AS dnf_rate, count(*) AS rows FROM filled GROUP BY ALL
+"""
+
+POINTS_STDDEV_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, count(*) AS rows, stddev_samp(points) AS points_sd FROM results GROUP BY series_id
+UNION ALL
+SELECT NULL, count(*), stddev_samp(points) FROM results
+"""
+
+SEASON_STANDINGS_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, driver_id, constructor_id, points, wins, entries,
+       CAST(row_number() OVER (PARTITION BY series_id, race_year ORDER BY points DESC, driver_id) AS INTEGER) AS rank
+FROM (SELECT series_id, race_year, driver_id, sum(points) AS points,
+             count(*) FILTER (WHERE session_type = 'R' AND position = 1) AS wins, count(*) AS entries,
+             arg_max(constructor_id, struct_pack(race_round, session_type, seq)) AS constructor_id
+      FROM results GROUP BY ALL)
+"""
