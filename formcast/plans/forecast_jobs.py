@@ -17,6 +17,7 @@ from formcast.operators import scenarios as sc
 from formcast.operators import standings as sx
 from formcast.operators.schedule import DEFAULT_AS_OF, future_sessions
 from formcast.plans.document_jobs import remaining_races_of, sessions_of_races
+from formcast.plans.feature_jobs import FEATURE_SQL_CTES
 from formcast.plans.ingest_jobs import history
 from formcast.plans.storage import new_work_dir
 from formcast.session import year_of
@@ -203,3 +204,126 @@ def batch_forecast_requests(spark: SparkSession, root: str, trials: int = 50_000
         "request_id", F.lit(True).alias("error"), "message", F.lit(None).cast("string").alias("driver_id"),
         F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("trials"))
     return ok.unionByName(bad)
+
+
+# Reference SQL (DuckDB) for the exact what-if, seed 42, 200 trials, as_of
+# 2026-07-01. Uniforms: the first 13 hex digits of MD5('42|stream|trial|event_idx|driver_id').
+
+def _uniform_sql(stream: str) -> str:
+    return (f"((('0x' || substr(md5('42|{stream}|' || trial || '|' || event_idx || '|' || driver_id), 1, 13))"
+            f"::BIGINT + 0.5) / 4503599627370496.0)")
+
+
+def _normal_sql(s1: str, s2: str) -> str:
+    return f"(sqrt(-2 * ln({_uniform_sql(s1)})) * cos(2 * pi() * {_uniform_sql(s2)}))"
+
+
+SCENARIO_SQL_CTES = FEATURE_SQL_CTES + """,
+standings_2026 AS (
+  SELECT series_id, driver_id, points,
+         CAST(row_number() OVER (PARTITION BY series_id ORDER BY points DESC, driver_id) AS INTEGER) AS rank
+  FROM (SELECT series_id, driver_id, sum(points) AS points FROM results WHERE race_year = 2026 GROUP BY ALL)),
+last_team AS (
+  SELECT series_id, driver_id,
+         arg_max(constructor_id, struct_pack(race_year, race_round, session_type, seq)) AS team_id
+  FROM results WHERE constructor_id IS NOT NULL GROUP BY ALL),
+entities AS (
+  SELECT s.series_id, s.driver_id, s.rank AS standing_pos, s.points AS base_points,
+         coalesce(dl.driver_form, 0) AS driver_form, coalesce(tl.team_form, 0) AS team_form,
+         coalesce(q.q_proxy, 10.0) AS q_proxy, coalesce(q.q_stdev, 3.0) AS q_stdev,
+         coalesce(d.dnf_rate, 0.05) AS dnf_rate, sd.sigma
+  FROM standings_2026 s
+  LEFT JOIN last_team lt USING (series_id, driver_id)
+  LEFT JOIN (SELECT series_id, driver_id, avg(points) AS driver_form FROM recent WHERE back <= 5 GROUP BY ALL) dl
+    USING (series_id, driver_id)
+  LEFT JOIN (SELECT series_id, constructor_id AS team_id, avg(team_points) AS team_form FROM team_recent
+             WHERE back <= 5 GROUP BY ALL) tl ON tl.series_id = s.series_id AND tl.team_id = lt.team_id
+  LEFT JOIN (SELECT series_id, driver_id, avg(quali_position_filled) AS q_proxy,
+                    stddev_samp(quali_position_filled) AS q_stdev FROM recent WHERE back <= 10 GROUP BY ALL) q
+    USING (series_id, driver_id)
+  LEFT JOIN (SELECT series_id, driver_id, avg(1 - finished) AS dnf_rate FROM filled GROUP BY ALL) d
+    USING (series_id, driver_id)
+  LEFT JOIN (SELECT series_id, stddev_samp(points) AS sigma FROM results GROUP BY ALL) sd USING (series_id)),
+future AS (
+  SELECT f.series_id, f.race_round, t.session_type,
+         CAST(row_number() OVER (PARTITION BY f.series_id ORDER BY f.race_round, t.session_type) - 1 AS INTEGER)
+           AS event_idx
+  FROM in_force f JOIN sprint s USING (series_id, race_year, race_round)
+  CROSS JOIN (VALUES ('R'), ('S')) t(session_type)
+  WHERE f.race_year = 2026 AND f.EventDate > TIMESTAMP '2026-07-01 00:00:00' AND f.RoundNumber <> 0
+    AND (t.session_type = 'R' OR s.is_sprint)),
+scenarios AS (
+  SELECT e.series_id, CAST(t.trial AS INTEGER) AS trial, f.event_idx, e.driver_id, f.race_round, f.session_type,
+         e.standing_pos, e.base_points, e.driver_form, e.team_form, e.q_proxy, e.q_stdev, e.dnf_rate, e.sigma
+  FROM entities e JOIN future f USING (series_id) CROSS JOIN range(200) t(trial)),
+drawn AS (
+  SELECT *, round_even(least(greatest(q_proxy + q_stdev * z, 1), 20), 0) AS drawn_position
+  FROM (SELECT *, """ + _normal_sql("q1", "q2") + """ AS z FROM scenarios)),
+scored AS (
+  SELECT *, 8 - 0.25 * drawn_position - 0.125 * drawn_position + 0.5 * driver_form + 0.125 * team_form
+           AS prediction
+  FROM drawn),
+noised AS (
+  SELECT *, CASE WHEN prediction IS NULL OR sigma IS NULL THEN NULL
+                 ELSE greatest(0, prediction + sigma * z_noise) END AS noisy
+  FROM (SELECT *, """ + _normal_sql("n1", "n2") + """ AS z_noise FROM scored)),
+masked AS (
+  SELECT *, u < dnf_rate AS masked, CASE WHEN u < dnf_rate THEN 0.0 ELSE noisy END AS value
+  FROM (SELECT *, """ + _uniform_sql("dnf") + """ AS u FROM noised)),
+totals AS (
+  SELECT series_id, trial, driver_id, standing_pos, round(base_points + coalesce(sum(value), 0), 6) AS total
+  FROM masked GROUP BY series_id, trial, driver_id, standing_pos, base_points),
+winners AS (
+  SELECT series_id, trial, w.driver_id, w.total FROM (
+    SELECT series_id, trial, arg_max(struct_pack(driver_id, total), struct_pack(t := total, p := -standing_pos)) AS w
+    FROM totals GROUP BY ALL)),
+shares AS (
+  SELECT series_id, driver_id, count(*) AS wins, count(*) * 100.0 / 200 AS probability FROM winners GROUP BY ALL),
+ranked AS (
+  SELECT s.*, e.standing_pos FROM shares s JOIN entities e USING (series_id, driver_id))
+"""
+
+EXPAND_SCENARIOS_SQL = SCENARIO_SQL_CTES + """
+SELECT series_id, trial, event_idx, driver_id, race_round, session_type, standing_pos, base_points, driver_form,
+       team_form, q_proxy, q_stdev, dnf_rate
+FROM scenarios
+"""
+
+SAMPLE_BOUNDED_NORMAL_SQL = SCENARIO_SQL_CTES + """
+SELECT series_id, trial, event_idx, driver_id, z, drawn_position FROM drawn
+"""
+
+BATCH_SCORE_SQL = SCENARIO_SQL_CTES + "SELECT series_id, trial, event_idx, driver_id, prediction FROM scored"
+
+ADD_NOISE_SQL = SCENARIO_SQL_CTES + "SELECT series_id, trial, event_idx, driver_id, z_noise, noisy FROM noised"
+
+BERNOULLI_MASK_SQL = SCENARIO_SQL_CTES + """
+SELECT series_id, trial, event_idx, driver_id, u, masked, value FROM masked
+"""
+
+SCENARIO_TOTALS_SQL = SCENARIO_SQL_CTES + "SELECT * FROM totals"
+
+SCENARIO_WINNERS_SQL = SCENARIO_SQL_CTES + "SELECT * FROM winners"
+
+WIN_SHARE_SQL = SCENARIO_SQL_CTES + "SELECT * FROM shares"
+
+SCENARIO_WIN_PROBABILITIES_SQL = WIN_SHARE_SQL
+
+FORMAT_PERCENT_SQL = SCENARIO_SQL_CTES + """
+SELECT series_id, driver_id, printf('%.2f%%', probability) AS percent FROM shares
+"""
+
+LEADERBOARD_SQL = SCENARIO_SQL_CTES + """
+SELECT series_id, driver_id, probability, standing_pos,
+       CAST(row_number() OVER (PARTITION BY series_id ORDER BY probability DESC, standing_pos) AS INTEGER) AS rank,
+       printf('%.2f%%', probability) AS percent
+FROM ranked WHERE probability > 0
+"""
+
+TOP_ENTITY_SQL = SCENARIO_SQL_CTES + """
+SELECT s.series_id, coalesce(b.w.driver_id, '') AS winner_id, b.w.probability AS probability
+FROM (SELECT DISTINCT series_id FROM standings_2026) s
+LEFT JOIN (SELECT series_id, arg_max(struct_pack(driver_id, probability), struct_pack(p := probability, s := -standing_pos))
+                    AS w
+           FROM ranked WHERE probability > 0 GROUP BY ALL) b USING (series_id)
+"""

@@ -374,3 +374,83 @@ SELECT seq, series_id, race_year, race_round, session_type, DriverNumber, Driver
        Status, landed_at
 FROM session_results WHERE race_year BETWEEN 2018 AND 2026
 """
+
+CONSTRAINT_VIOLATIONS_SQL = HISTORY_SQL_CTES + """,
+all_candidates AS (
+  SELECT c.*, coalesce(s.is_sprint, false) AS is_sprint FROM candidates c
+  LEFT JOIN sprint s ON s.series_id = c.series_id AND s.race_year = c.race_year AND s.race_round = c.race_round),
+t_results AS (
+  SELECT seq, series_id, race_year, race_round, stored_type AS session_type, driver_id, constructor_id,
+         CAST(CASE WHEN CAST(GridPosition AS VARCHAR) <> 'nan' THEN GridPosition END AS INTEGER) AS grid,
+         Points AS points
+  FROM all_candidates WHERE source = 'results' AND (stored_type = 'R' OR (stored_type = 'S' AND is_sprint))),
+t_qualifying AS (
+  SELECT seq, series_id, race_year, race_round, stored_type AS session_type, driver_id, constructor_id,
+         CAST(CASE WHEN CAST(Position AS VARCHAR) <> 'nan' THEN Position END AS INTEGER) AS position
+  FROM all_candidates WHERE source = 'qualifying' AND (stored_type = 'Q' OR (stored_type = 'SQ' AND is_sprint))),
+t_races AS (
+  SELECT e.series_id, e.race_year, e.race_round, c.circuit_id, e.EventName AS name, e.EventDate AS date, e.seq
+  FROM completed e JOIN circuit c USING (series_id, race_year, race_round)),
+t_circuits AS (
+  SELECT circuit_id, f.name FROM (
+    SELECT c.circuit_id, arg_min(struct_pack(c.name), c.seq) AS f FROM circuit c
+    WHERE EXISTS (SELECT 1 FROM completed e WHERE e.series_id = c.series_id AND e.race_year = c.race_year
+                    AND e.race_round = c.race_round)
+    GROUP BY c.circuit_id)),
+t_drivers AS (
+  SELECT DISTINCT driver_id FROM (SELECT driver_id FROM t_results UNION ALL SELECT driver_id FROM t_qualifying)
+  WHERE driver_id IS NOT NULL),
+t_constructors AS (
+  SELECT i.constructor_id, CASE WHEN t.l IS NOT NULL THEN t.l.Name ELSE i.constructor_id END AS name
+  FROM (SELECT DISTINCT constructor_id FROM (SELECT constructor_id FROM t_results
+                                             UNION ALL SELECT constructor_id FROM t_qualifying)
+        WHERE constructor_id IS NOT NULL) i
+  LEFT JOIN team_first t ON t.ConstructorId = i.constructor_id),
+result_keys AS (
+  SELECT *, concat_ws('|', series_id, race_year, race_round, session_type, driver_id) AS row_key FROM t_results),
+quali_keys AS (
+  SELECT *, concat_ws('|', series_id, race_year, race_round, session_type, driver_id) AS row_key FROM t_qualifying),
+race_keys AS (SELECT *, concat_ws('|', series_id, race_year, race_round) AS row_key FROM t_races)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL += """
+SELECT 'results' AS table_name, 'not_null' AS rule, col AS column_name, row_key, seq FROM (
+  SELECT row_key, seq, unnest([
+    CASE WHEN driver_id IS NULL THEN 'driver_id' END,
+    CASE WHEN constructor_id IS NULL THEN 'constructor_id' END,
+    CASE WHEN grid IS NULL THEN 'grid' END,
+    CASE WHEN points IS NULL OR CAST(points AS VARCHAR) = 'nan' THEN 'points' END]) AS col
+  FROM result_keys) WHERE col IS NOT NULL
+UNION ALL
+SELECT 'qualifying', 'not_null', col, row_key, seq FROM (
+  SELECT row_key, seq, unnest([
+    CASE WHEN driver_id IS NULL THEN 'driver_id' END,
+    CASE WHEN constructor_id IS NULL THEN 'constructor_id' END,
+    CASE WHEN position IS NULL THEN 'position' END]) AS col
+  FROM quali_keys) WHERE col IS NOT NULL
+UNION ALL
+SELECT 'races', 'not_null', 'circuit_id', row_key, NULL FROM race_keys WHERE circuit_id IS NULL
+UNION ALL
+SELECT 'circuits', 'not_null', 'name', circuit_id, NULL FROM t_circuits WHERE name IS NULL
+UNION ALL
+SELECT 'constructors', 'unique', 'name', c.constructor_id, NULL FROM t_constructors c
+JOIN (SELECT name, min(constructor_id) AS first_id FROM t_constructors GROUP BY name) f
+  ON f.name = c.name AND c.constructor_id <> f.first_id
+UNION ALL
+SELECT 'results', 'foreign_key', 'driver_id', row_key, seq FROM result_keys r
+WHERE driver_id IS NOT NULL AND driver_id NOT IN (SELECT driver_id FROM t_drivers)
+UNION ALL
+SELECT 'results', 'foreign_key', 'constructor_id', row_key, seq FROM result_keys r
+WHERE constructor_id IS NOT NULL AND constructor_id NOT IN (SELECT constructor_id FROM t_constructors)
+UNION ALL
+SELECT 'results', 'foreign_key', 'series_id,race_year,race_round', row_key, seq FROM result_keys r
+WHERE NOT EXISTS (SELECT 1 FROM t_races x WHERE x.series_id = r.series_id AND x.race_year = r.race_year
+                    AND x.race_round = r.race_round)
+UNION ALL
+SELECT 'qualifying', 'foreign_key', 'series_id,race_year,race_round', row_key, seq FROM quali_keys r
+WHERE NOT EXISTS (SELECT 1 FROM t_races x WHERE x.series_id = r.series_id AND x.race_year = r.race_year
+                    AND x.race_round = r.race_round)
+UNION ALL
+SELECT 'races', 'foreign_key', 'circuit_id', row_key, NULL FROM race_keys
+WHERE circuit_id IS NOT NULL AND circuit_id NOT IN (SELECT circuit_id FROM t_circuits)
+"""
