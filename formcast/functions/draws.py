@@ -37,8 +37,9 @@ def fast_uniform(seed: int, stream: str, *parts) -> Column:
     Several times cheaper than the MD5 form; use it where draws need to be
     reproducible but not comparable with another engine.
     """
-    h = F.xxhash64(F.lit(seed), F.lit(stream), *_key_cols(parts))
-    return (F.bitwise_and(h, F.lit(LOW_52_BITS)).cast("double") + F.lit(0.5)) / F.lit(TWO_POW_52)
+    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
+    h = F.xxhash64(F.lit(seed), F.lit(stream), *cols)
+    return (h.bitwiseAND(F.lit(LOW_52_BITS)).cast("double") + F.lit(0.5)) / F.lit(TWO_POW_52)
 
 
 def box_muller(u1: Column, u2: Column) -> Column:

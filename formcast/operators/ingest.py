@@ -37,7 +37,8 @@ RESULT_COLUMNS = ["seq", "series_id", "race_year", "race_round", "session_type",
 QUALI_COLUMNS = ["seq", "series_id", "race_year", "race_round", "session_type", "driver_id", "constructor_id",
                  "position", "q1", "q2", "q3"]
 
-_NULL_D, _NULL_L, _NULL_S = (F.lit(None).cast(t) for t in ("double", "long", "string"))
+def _null(dtype: str):
+    return F.lit(None).cast(dtype)
 
 
 def feed_rows(session_results: DataFrame, quali_results: DataFrame) -> DataFrame:
@@ -46,11 +47,11 @@ def feed_rows(session_results: DataFrame, quali_results: DataFrame) -> DataFrame
            "ConstructorId", "TeamName", "ConstructorName"]
     res = session_results.select(
         F.lit("results").alias("source"), *ids, "GridPosition", "Position", "Points", "Status",
-        _NULL_L.alias("Q1"), _NULL_L.alias("Q2"), _NULL_L.alias("Q3"),
+        _null("long").alias("Q1"), _null("long").alias("Q2"), _null("long").alias("Q3"),
     )
     qua = quali_results.select(
-        F.lit("qualifying").alias("source"), *ids, _NULL_D.alias("GridPosition"), "Position",
-        _NULL_D.alias("Points"), _NULL_S.alias("Status"), "Q1", "Q2", "Q3",
+        F.lit("qualifying").alias("source"), *ids, _null("double").alias("GridPosition"), "Position",
+        _null("double").alias("Points"), _null("string").alias("Status"), "Q1", "Q2", "Q3",
     )
     return res.unionByName(qua).repartition(*WEEKEND)
 
@@ -364,7 +365,7 @@ def constraint_violations(tables: dict) -> DataFrame:
 
     def emit(df, table, rule, column_name):
         key = TABLE_KEYS[table]
-        seq = F.col("seq") if table in ("results", "qualifying") else _NULL_L
+        seq = F.col("seq") if table in ("results", "qualifying") else _null("long")
         parts.append(df.select(
             F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column_name).alias("column_name"),
             F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("row_key"), seq.alias("seq"),
@@ -430,11 +431,11 @@ def entity_labels(h: History) -> DataFrame:
     drivers = rows.filter(F.col("driver_id").isNotNull()).select(F.col("driver_id").alias("entity_id")).distinct().select(
         F.lit("driver").alias("kind"), "entity_id", F.col("entity_id").alias("code"),
         driver_placeholder(F.col("entity_id")).alias("given_name"), F.lit("").alias("family_name"),
-        _NULL_S.alias("name"), F.lit("").alias("nationality"),
+        _null("string").alias("name"), F.lit("").alias("nationality"),
     )
     teams = rows.filter(F.col("constructor_id").isNotNull()).select(F.col("constructor_id").alias("entity_id")).distinct().select(
-        F.lit("team").alias("kind"), "entity_id", _NULL_S.alias("code"), _NULL_S.alias("given_name"),
-        _NULL_S.alias("family_name"), F.col("entity_id").alias("name"), F.lit("").alias("nationality"),
+        F.lit("team").alias("kind"), "entity_id", _null("string").alias("code"), _null("string").alias("given_name"),
+        _null("string").alias("family_name"), F.col("entity_id").alias("name"), F.lit("").alias("nationality"),
     )
     out = drivers.unionByName(teams)
     return out.withColumn(
