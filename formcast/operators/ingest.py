@@ -174,10 +174,23 @@ class History:
     def __init__(self, feeds: Feeds, as_of=DEFAULT_AS_OF, prior_rejections: DataFrame | None = None,
                  quarantine: bool = True):
         self.feeds = feeds
-        self.as_of = as_of_text = as_timestamp_text(as_of)
+        self.as_of = as_timestamp_text(as_of)
         self.prior_rejections = prior_rejections
         self.quarantine_enabled = quarantine
-        self._as_of = as_of_text
+
+    def without_quarantine(self) -> "History":
+        """The same feeds and candidates, with no session rejected (what the constraint checks inspect)."""
+        other = History(self.feeds, self.as_of, quarantine=False)
+        for name in ("in_force", "events", "sprint", "normalized", "typed", "candidates"):
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
+
+    def materialize_candidates(self) -> "History":
+        """Checkpoint the candidate rows (to the shared checkpoint folder), so the
+        many branches of a job read them once instead of rebuilding them."""
+        self.__dict__["candidates"] = self.candidates.checkpoint(eager=True)
+        return self
 
     # schedule -----------------------------------------------------------
     @cached_property
@@ -374,9 +387,15 @@ def constraint_violations(tables: dict) -> DataFrame:
     for table, columns in NOT_NULL.items():
         df = tables[table]
         types = dict(df.dtypes)
-        for c in columns:
-            missing = is_missing(F.col(c)) if types[c] in ("double", "float") else F.col(c).isNull()
-            emit(df.filter(missing), table, "not_null", c)
+        broken = F.array(*[
+            F.when(is_missing(F.col(c)) if types[c] in ("double", "float") else F.col(c).isNull(), F.lit(c))
+            for c in columns])
+        rows = df.withColumn("_column", F.explode(F.filter(broken, lambda x: x.isNotNull())))
+        parts.append(rows.select(
+            F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"), F.col("_column").alias("column_name"),
+            F.concat_ws("|", *[F.col(k).cast("string") for k in TABLE_KEYS[table]]).alias("row_key"),
+            (F.col("seq") if table in ("results", "qualifying") else _null("long")).alias("seq"),
+        ))
     for table, key in TABLE_KEYS.items():
         df = tables[table]
         dup = df.groupBy(*key).count().filter(F.col("count") > 1).drop("count")
@@ -398,9 +417,9 @@ def constraint_violations(tables: dict) -> DataFrame:
     return out
 
 
-def history_violations(feeds: Feeds, as_of=DEFAULT_AS_OF) -> DataFrame:
+def history_violations(history: History) -> DataFrame:
     """Constraint violations of the tables a load would write if nothing were quarantined."""
-    h = History(feeds, as_of, quarantine=False)
+    h = history.without_quarantine()
     return constraint_violations({name: h.table(name) for name in TABLE_KEYS})
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.draws import bounded_round, keyed_normal, keyed_uniform, fast_uniform
@@ -139,3 +139,98 @@ def win_probabilities(entities: DataFrame, sessions: DataFrame, trials: int, see
     rows = simulate(expand_scenarios(entities, sessions, trials, contest, block_size), seed, exact, scorer,
                     predictions, contest)
     return win_share(scenario_winners(scenario_totals(rows, contest), contest), trials, contest)
+
+
+
+POSITIONS = 20
+
+
+def points_by_position(entities: DataFrame, scorer=linear_scorer, predictions: DataFrame | None = None,
+                       contest: str = "series_id") -> DataFrame:
+    """Add _points, each entity's scored points at drawn positions 1..20.
+
+    Drawn positions are whole numbers, so an entity has only 20 possible
+    scores; they are computed once here (with the scorer, or looked up in a
+    table of model predictions) instead of once per simulated row.
+    """
+    if predictions is None:
+        per_position = F.transform(
+            F.sequence(F.lit(1), F.lit(POSITIONS)),
+            lambda p: scorer(p.cast("double"), p.cast("double"), F.col("driver_form"), F.col("team_form")))
+        return entities.withColumn("_points", per_position)
+    table = predictions.groupBy(contest, "driver_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("drawn_position").cast("int").alias("p"),
+                                             F.col("prediction").alias("v")))).alias("_pv"))
+    return entities.join(table, [contest, "driver_id"], "left").withColumn(
+        "_points", F.transform(F.col("_pv"), lambda e: e["v"])).drop("_pv")
+
+
+def _block_kernel(contest: str, trials: int, seed: int):
+    import numpy as np
+    import pandas as pd
+
+    def simulate_block(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        pdf = pdf.sort_values("standing_pos", kind="stable").reset_index(drop=True)
+        n = len(pdf)
+        per_block = int(pdf["_per_block"].iloc[0])
+        block = int(pdf["_block"].iloc[0])
+        sessions = int(pdf["n_sessions"].iloc[0])
+        size = min(per_block, trials - block * per_block)
+        rng = np.random.Generator(np.random.PCG64(
+            [seed, int(pdf["_contest_seed"].iloc[0]) & 0x7FFFFFFFFFFFFFFF, block]))
+        q_proxy = pdf["q_proxy"].to_numpy(float)
+        q_stdev = pdf["q_stdev"].to_numpy(float)
+        sigma = pdf["sigma"].to_numpy(float)
+        dnf_rate = pdf["dnf_rate"].to_numpy(float)
+        points = np.stack([np.asarray(v, dtype=float) for v in pdf["_points"]])
+        shape = (size, sessions, n)
+        drawn = np.round(np.clip(q_proxy + q_stdev * rng.standard_normal(shape), 1, POSITIONS)).astype(int)
+        scored = points[np.arange(n), drawn - 1]
+        noisy = np.maximum(0.0, scored + sigma * rng.standard_normal(shape))
+        value = np.where(rng.random(shape) < dnf_rate, 0.0, noisy)
+        totals = np.round(pdf["base_points"].to_numpy(float) + np.nansum(value, axis=1), 6)
+        wins = np.bincount(np.argmax(totals, axis=1), minlength=n)
+        keep = wins > 0
+        return pd.DataFrame({contest: pdf[contest].to_numpy()[keep], "driver_id": pdf["driver_id"].to_numpy()[keep],
+                             "wins": wins[keep].astype("int64")})
+
+    return simulate_block
+
+
+def sampled_win_probabilities(entities: DataFrame, sessions: DataFrame, trials: int, seed: int = 42,
+                              contest: str = "series_id", scorer=linear_scorer,
+                              predictions: DataFrame | None = None, block_size: int = 5000,
+                              cells_per_block: int = 4_000_000) -> DataFrame:
+    """Win shares for large trial counts, simulated in vectorised trial blocks.
+
+    Spark splits every contest into trial blocks and hash-partitions the small
+    (contest, block, entity) table; each block is simulated as whole arrays
+    inside its task (Arrow batches in, one row per winning entity out), and
+    only the win counts are shuffled. The block size shrinks for contests with
+    many entities or sessions so that no task holds more than
+    ``cells_per_block`` draws. Draws come from a generator seeded by (seed,
+    contest, block): reproducible and independent of partitioning, but not the
+    keyed draws of :func:`simulate`.
+    """
+    counts = sessions.groupBy(contest).agg(F.count(F.lit(1)).cast("int").alias("n_sessions"))
+    sized = entities.join(counts, contest).withColumn(
+        "_entities", F.count(F.lit(1)).over(Window.partitionBy(contest)))
+    per_block = F.greatest(F.lit(1), F.least(
+        F.lit(block_size), F.floor(F.lit(cells_per_block) / (F.col("n_sessions") * F.col("_entities"))))).cast("int")
+    rows = (
+        points_by_position(sized, scorer, predictions, contest)
+        .withColumn("_per_block", per_block)
+        .withColumn("_contest_seed", F.xxhash64(F.col(contest)))
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.ceil(F.lit(trials) / F.col("_per_block")).cast("int") - 1)))
+        .select(contest, "_block", "_per_block", "_contest_seed", "n_sessions", "driver_id", "standing_pos",
+                "base_points", "q_proxy", "q_stdev", "sigma", "dnf_rate", "_points")
+    )
+    contest_type = entities.schema[contest].dataType.simpleString()
+    # The block table is tiny, so adaptive execution would merge it into one
+    # task; an explicit partition count keeps the blocks spread over the cluster.
+    spark = SparkSession.getActiveSession()
+    rows = rows.repartition(max(1, spark.sparkContext.defaultParallelism * 2), contest, "_block")
+    wins = rows.groupBy(contest, "_block").applyInPandas(
+        _block_kernel(contest, trials, seed), f"{contest} {contest_type}, driver_id string, wins long")
+    return wins.groupBy(contest, "driver_id").agg(F.sum("wins").alias("wins")).withColumn(
+        "probability", F.col("wins") * F.lit(100.0) / F.lit(float(trials)))

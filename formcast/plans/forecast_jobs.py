@@ -51,7 +51,11 @@ class SeriesContests:
         return sc.expand_scenarios(self.entities, self.sessions, trials)
 
     def probabilities(self, trials: int = EXACT_TRIALS, exact: bool = True) -> DataFrame:
-        shares = sc.win_probabilities(self.entities, self.sessions, trials, SEED, exact)
+        """Exact keyed shares, or (exact=False) vectorised sampling for large trial counts."""
+        if exact:
+            shares = sc.win_probabilities(self.entities, self.sessions, trials, SEED)
+        else:
+            shares = sc.sampled_win_probabilities(self.entities, self.sessions, trials, SEED)
         return shares.join(self.entities.select("series_id", "driver_id", "standing_pos"), px.DRIVER)
 
 
@@ -155,8 +159,9 @@ class LiveContests:
         self.sessions = sessions_of_races(self.races).drop("season")
         self.results = h.results
 
-    def probabilities(self, trials: int, exact: bool = False, scorer=sc.linear_scorer) -> DataFrame:
-        shares = sc.win_probabilities(self.entities, self.sessions, trials, SEED, exact, scorer=scorer)
+    def probabilities(self, trials: int, scorer=sc.linear_scorer, predictions: DataFrame | None = None) -> DataFrame:
+        shares = sc.sampled_win_probabilities(self.entities, self.sessions, trials, SEED, scorer=scorer,
+                                              predictions=predictions)
         return shares.join(self.entities.select("series_id", "driver_id", "standing_pos"), px.DRIVER)
 
 
@@ -191,8 +196,8 @@ class RequestContests:
         self.errors = self.parsed.filter(F.col("error")).select("request_id", "message")
 
     def probabilities(self, trials: int) -> DataFrame:
-        return sc.win_probabilities(self.entities.drop("series_id"), self.sessions, trials, SEED, exact=False,
-                                    contest="request_id")
+        return sc.sampled_win_probabilities(self.entities.drop("series_id"), self.sessions, trials, SEED,
+                                            contest="request_id")
 
 
 def batch_forecast_requests(spark: SparkSession, root: str, trials: int = 50_000) -> DataFrame:

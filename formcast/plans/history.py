@@ -3,7 +3,6 @@ quarantine and constraint-violation tables beside them."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,15 +32,13 @@ def load_history(spark: SparkSession, feeds: Feeds, warehouse: str, as_of=DEFAUL
     """
     warehouse = warehouse.rstrip("/")
     prior = read_table(spark, f"{warehouse}/quarantine", QUARANTINE_SCHEMA)
-    h = History(feeds, as_of, prior_rejections=prior)
-    h.candidates.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_absent(spark, h.rejected_sessions, f"{warehouse}/quarantine", SESSION)
-        append_absent(spark, history_violations(feeds, as_of), f"{warehouse}/constraint_violations", VIOLATION_KEY)
-        for name in HISTORY_TABLES:
-            append_absent(spark, h.table(name), f"{warehouse}/{name}", TABLE_KEYS[name], PARTITIONED.get(name))
-    finally:
-        h.candidates.unpersist()
+    # The candidate rows feed every table; checkpointing them (to the shared
+    # checkpoint folder) computes them once and keeps each table's plan short.
+    h = History(feeds, as_of, prior_rejections=prior).materialize_candidates()
+    append_absent(spark, h.rejected_sessions, f"{warehouse}/quarantine", SESSION)
+    append_absent(spark, history_violations(h), f"{warehouse}/constraint_violations", VIOLATION_KEY)
+    for name in HISTORY_TABLES:
+        append_absent(spark, h.table(name), f"{warehouse}/{name}", TABLE_KEYS[name], PARTITIONED.get(name))
     return table_counts(spark, warehouse)
 
 

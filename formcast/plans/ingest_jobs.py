@@ -86,7 +86,7 @@ def insert_races(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 
 def constraint_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ingest.history_violations(Feeds.read(spark, root), as_of)
+    return ingest.history_violations(history(spark, root, as_of).materialize_candidates())
 
 
 def distinct_entities(spark: SparkSession, root: str) -> DataFrame:
