@@ -104,7 +104,7 @@ def season_standings(results: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         F.max_by("constructor_id", F.struct("race_round", "session_type", "seq")).alias("constructor_id"),
     )
-    w = Window.partitionBy("series_id", "race_year").orderBy(F.col("points").desc(), F.col("driver_id").asc())
+    w = Window.partitionBy("series_id", "race_year").orderBy(F.col("points").desc(), F.col("driver_id").asc_nulls_last())
     return per.select(
         "series_id", "race_year", "driver_id", "constructor_id", "points", "wins", "entries",
         F.row_number().over(w).cast("int").alias("rank"),

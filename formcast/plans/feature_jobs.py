@@ -239,7 +239,7 @@ SELECT NULL, count(*), stddev_samp(points) FROM results
 
 SEASON_STANDINGS_SQL = FEATURE_SQL_CTES + """
 SELECT series_id, race_year, driver_id, constructor_id, points, wins, entries,
-       CAST(row_number() OVER (PARTITION BY series_id, race_year ORDER BY points DESC, driver_id) AS INTEGER) AS rank
+       CAST(row_number() OVER (PARTITION BY series_id, race_year ORDER BY points DESC, driver_id NULLS LAST) AS INTEGER) AS rank
 FROM (SELECT series_id, race_year, driver_id, sum(points) AS points,
              count(*) FILTER (WHERE session_type = 'R' AND position = 1) AS wins, count(*) AS entries,
              arg_max(constructor_id, struct_pack(race_round, session_type, seq)) AS constructor_id

@@ -215,7 +215,7 @@ def batch_forecast_requests(spark: SparkSession, root: str, trials: int = 50_000
 # 2026-07-01. Uniforms: the first 13 hex digits of MD5('42|stream|trial|event_idx|driver_id').
 
 def _uniform_sql(stream: str) -> str:
-    return (f"((('0x' || substr(md5('42|{stream}|' || trial || '|' || event_idx || '|' || driver_id), 1, 13))"
+    return (f"((('0x' || substr(md5(concat_ws('|', '42', '{stream}', trial, event_idx, driver_id)), 1, 13))"
             f"::BIGINT + 0.5) / 4503599627370496.0)")
 
 
@@ -226,7 +226,7 @@ def _normal_sql(s1: str, s2: str) -> str:
 SCENARIO_SQL_CTES = FEATURE_SQL_CTES + """,
 standings_2026 AS (
   SELECT series_id, driver_id, points,
-         CAST(row_number() OVER (PARTITION BY series_id ORDER BY points DESC, driver_id) AS INTEGER) AS rank
+         CAST(row_number() OVER (PARTITION BY series_id ORDER BY points DESC, driver_id NULLS LAST) AS INTEGER) AS rank
   FROM (SELECT series_id, driver_id, sum(points) AS points FROM results WHERE race_year = 2026 GROUP BY ALL)),
 last_team AS (
   SELECT series_id, driver_id,
