@@ -114,41 +114,46 @@ def first_landed(rows: DataFrame, key) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def session_status(candidates: DataFrame) -> DataFrame:
-    """Per candidate session: rows and reason (null when accepted).
+def with_verdicts(candidates: DataFrame) -> DataFrame:
+    """Add each candidate's session verdict: rows (the session's candidate count) and reason.
 
     Reasons, first applying: 'no_team_columns' (fallback session without any
     team column, rejected alone), 'null_position', 'null_grid' (race or sprint),
     'missing_team'. A bad race session rejects every session of its weekend;
-    the others get 'race_session_invalid'.
+    the others get 'race_session_invalid'. reason is null for accepted rows.
+
+    Both windows (session and weekend) are clustered by the weekend key the
+    feed rows are already partitioned on, so the verdicts cost no shuffle and
+    the facts are filtered from the same pass.
     """
     is_result = F.col("source") == "results"
-    per_session = candidates.groupBy("source", *SESSION).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max("rejected").alias("_no_team"),
-        F.max(is_missing(F.col("Position"))).alias("_null_position"),
-        F.max(is_result & is_missing(F.col("GridPosition"))).alias("_null_grid"),
-        F.max(F.col("constructor_id").isNull()).alias("_missing_team"),
-    )
+    session = Window.partitionBy("source", *SESSION)
+    is_race = is_result & (F.col("session_type") == "R")
     own = (
         F.when(F.col("_no_team"), F.lit("no_team_columns"))
         .when(F.col("_null_position"), F.lit("null_position"))
         .when(F.col("_null_grid"), F.lit("null_grid"))
         .when(F.col("_missing_team"), F.lit("missing_team"))
     )
-    is_race = (F.col("source") == "results") & (F.col("session_type") == "R")
     bad_race = is_race & F.col("_own").isNotNull() & (F.col("_own") != "no_team_columns")
-    weekend_bad = F.max(bad_race).over(Window.partitionBy(*WEEKEND))
     reason = (
         F.when(F.col("_own") == "no_team_columns", F.col("_own"))
         .when(F.col("_weekend_bad") & ~is_race, F.lit("race_session_invalid"))
         .otherwise(F.col("_own"))
     )
     return (
-        per_session.withColumn("_own", own)
-        .withColumn("_weekend_bad", weekend_bad)
+        candidates.select(
+            "*",
+            F.count(F.lit(1)).over(session).alias("rows"),
+            F.max("rejected").over(session).alias("_no_team"),
+            F.max(is_missing(F.col("Position"))).over(session).alias("_null_position"),
+            F.max(is_result & is_missing(F.col("GridPosition"))).over(session).alias("_null_grid"),
+            F.max(F.col("constructor_id").isNull()).over(session).alias("_missing_team"),
+        )
+        .withColumn("_own", own)
+        .withColumn("_weekend_bad", F.max(bad_race).over(Window.partitionBy(*WEEKEND)))
         .withColumn("reason", reason)
-        .select("source", *SESSION, "reason", F.col("rows").cast("long").alias("rows"))
+        .drop("_no_team", "_null_position", "_null_grid", "_missing_team", "_own", "_weekend_bad")
     )
 
 
@@ -220,15 +225,17 @@ class History:
         return first_landed(in_events, ["source", *NATURAL_KEY])
 
     @cached_property
-    def sessions(self) -> DataFrame:
-        return session_status(self.candidates)
+    def checked(self) -> DataFrame:
+        """Candidates with their session verdict (rows, reason)."""
+        return with_verdicts(self.candidates)
 
     @cached_property
     def rejected_sessions(self) -> DataFrame:
         """Rejected sessions with reason and candidate rows (quarantine table rows)."""
+        rejected = self.checked.filter(F.col("reason").isNotNull())
         if not self.quarantine_enabled:
-            return self.sessions.filter(F.lit(False)).select(*SESSION, "reason", "rows")
-        return self.sessions.filter(F.col("reason").isNotNull()).select(*SESSION, "reason", "rows")
+            rejected = rejected.filter(F.lit(False))
+        return rejected.select(*SESSION, "reason", "rows").distinct()
 
     def _all_rejections(self) -> DataFrame:
         rej = self.rejected_sessions.select(*SESSION, "reason")
@@ -237,13 +244,18 @@ class History:
         return rej
 
     def _accepted(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._all_rejections().select(*SESSION).distinct(), SESSION, "left_anti")
+        """Rows of sessions accepted now and not rejected by an earlier load."""
+        if self.quarantine_enabled:
+            rows = rows.filter(F.col("reason").isNull())
+        if self.prior_rejections is not None:
+            rows = rows.join(self.prior_rejections.select(*SESSION).distinct(), SESSION, "left_anti")
+        return rows
 
     # facts --------------------------------------------------------------
     @cached_property
     def results(self) -> DataFrame:
         rows = (
-            self.candidates.filter(F.col("source") == "results")
+            self.checked.filter(F.col("source") == "results")
             .join(self.sprint, WEEKEND, "left")
             .filter((F.col("session_type") == "R")
                     | ((F.col("session_type") == "S") & F.coalesce(F.col("is_sprint"), F.lit(False))))
@@ -253,7 +265,7 @@ class History:
     @cached_property
     def qualifying(self) -> DataFrame:
         rows = (
-            self.candidates.filter(F.col("source") == "qualifying")
+            self.checked.filter(F.col("source") == "qualifying")
             .join(self.sprint, WEEKEND, "left")
             .filter((F.col("session_type") == "Q")
                     | ((F.col("session_type") == "SQ") & F.coalesce(F.col("is_sprint"), F.lit(False))))
