@@ -186,15 +186,17 @@ class History:
     def without_quarantine(self) -> "History":
         """The same feeds and candidates, with no session rejected (what the constraint checks inspect)."""
         other = History(self.feeds, self.as_of, quarantine=False)
-        for name in ("in_force", "events", "sprint", "normalized", "typed", "candidates"):
+        for name in ("in_force", "events", "sprint", "normalized", "typed", "candidates", "checked"):
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]
         return other
 
-    def materialize_candidates(self) -> "History":
-        """Checkpoint the candidate rows (to the shared checkpoint folder), so the
-        many branches of a job read them once instead of rebuilding them."""
-        self.__dict__["candidates"] = self.candidates.checkpoint(eager=True)
+    def materialize(self) -> "History":
+        """Checkpoint the checked candidate rows of both feeds (to the shared
+        checkpoint folder). Jobs that read results, qualifying and the quarantine
+        in several branches then read them once instead of rebuilding the chain
+        per branch, and their plans start from a short lineage."""
+        self.__dict__["checked"] = self.checked.checkpoint(eager=True)
         return self
 
     # schedule -----------------------------------------------------------

@@ -94,7 +94,7 @@ def dedupe_standings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stats(spark, root, as_of=DEFAULT_AS_OF) -> px.HistoryStats:
-    h = history(spark, root, as_of)
+    h = history(spark, root, as_of, materialize=True)
     return px.HistoryStats(h.results, h.qualifying)
 
 

@@ -12,13 +12,13 @@ from formcast.operators.schedule import DEFAULT_AS_OF
 from formcast.plans.ingest_jobs import HISTORY_SQL_CTES, history
 
 
-def _loaded(spark, root, as_of=DEFAULT_AS_OF):
-    h = history(spark, root, as_of)
+def _loaded(spark, root, as_of=DEFAULT_AS_OF, materialize: bool = True):
+    h = history(spark, root, as_of, materialize)
     return h.results, h.qualifying
 
 
 def align_quali_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return fx.align_quali_sessions(_loaded(spark, root)[1])
+    return fx.align_quali_sessions(_loaded(spark, root, materialize=False)[1])
 
 
 def results_with_quali(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def results_with_quali(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dnf_flag(spark: SparkSession, root: str) -> DataFrame:
-    results, _ = _loaded(spark, root)
+    results, _ = _loaded(spark, root, materialize=False)
     return fx.with_dnf(results).select(*NATURAL_KEY, "status", "dnf")
 
 

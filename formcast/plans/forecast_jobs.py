@@ -35,7 +35,7 @@ class SeriesContests:
     sessions are the season's events in force dated after as_of."""
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
-        h = history(spark, root, as_of)
+        h = history(spark, root, as_of, materialize=True)
         self.history = h
         season = year_of(as_of)
         self.stats = stats = px.HistoryStats(h.results, h.qualifying)
@@ -140,7 +140,7 @@ class LiveContests:
     profiles by the resolved team, and the sessions of its remaining races."""
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, series_id: str | None = None):
-        h = history(spark, root, as_of)
+        h = history(spark, root, as_of, materialize=True)
         standings_docs = read_table(spark, root, "standings_docs")
         schedule_docs = read_table(spark, root, "schedule_docs")
         if series_id is not None:
@@ -180,7 +180,7 @@ class RequestContests:
     profiles over the whole history of its series, and its own remaining sessions."""
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
-        h = history(spark, root, as_of)
+        h = history(spark, root, as_of, materialize=True)
         requests = read_table(spark, root, "forecast_requests")
         self.parsed = docs.parse_requests(requests)
         standings = sx.dedupe_standings(self.parsed).join(

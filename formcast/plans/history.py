@@ -34,7 +34,7 @@ def load_history(spark: SparkSession, feeds: Feeds, warehouse: str, as_of=DEFAUL
     prior = read_table(spark, f"{warehouse}/quarantine", QUARANTINE_SCHEMA)
     # The candidate rows feed every table; checkpointing them (to the shared
     # checkpoint folder) computes them once and keeps each table's plan short.
-    h = History(feeds, as_of, prior_rejections=prior).materialize_candidates()
+    h = History(feeds, as_of, prior_rejections=prior).materialize()
     append_absent(spark, h.rejected_sessions, f"{warehouse}/quarantine", SESSION)
     append_absent(spark, history_violations(h), f"{warehouse}/constraint_violations", VIOLATION_KEY)
     for name in HISTORY_TABLES:

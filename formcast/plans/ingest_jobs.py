@@ -18,8 +18,11 @@ from formcast.plans.storage import new_work_dir
 from formcast.sources.feeds import Feeds, read_session_feed as read_feed, read_table
 
 
-def history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> History:
-    return History(Feeds.read(spark, root), as_of)
+def history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool = False) -> History:
+    """The load's view of the feeds under ``root``; ``materialize`` checkpoints the
+    checked candidates for jobs that read them in several branches."""
+    h = History(Feeds.read(spark, root), as_of)
+    return h.materialize() if materialize else h
 
 
 def completed_events(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -70,11 +73,11 @@ def insert_quali_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def insert_drivers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of).drivers
+    return history(spark, root, as_of, materialize=True).drivers
 
 
 def insert_constructors(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of).constructors
+    return history(spark, root, as_of, materialize=True).constructors
 
 
 def insert_circuits(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -86,7 +89,7 @@ def insert_races(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 
 def constraint_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ingest.history_violations(history(spark, root, as_of).materialize_candidates())
+    return ingest.history_violations(history(spark, root, as_of, materialize=True))
 
 
 def distinct_entities(spark: SparkSession, root: str) -> DataFrame:
