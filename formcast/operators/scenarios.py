@@ -184,10 +184,21 @@ def _block_kernel(contest: str, trials: int, seed: int):
         dnf_rate = pdf["dnf_rate"].to_numpy(float)
         points = np.stack([np.asarray(v, dtype=float) for v in pdf["_points"]])
         shape = (size, sessions, n)
-        drawn = np.round(np.clip(q_proxy + q_stdev * rng.standard_normal(shape), 1, POSITIONS)).astype(int)
-        scored = points[np.arange(n), drawn - 1]
-        noisy = np.maximum(0.0, scored + sigma * rng.standard_normal(shape))
-        value = np.where(rng.random(shape) < dnf_rate, 0.0, noisy)
+        # In-place steps on one array per draw stream keep the block's memory at
+        # three arrays of its size.
+        drawn = rng.standard_normal(shape)
+        drawn *= q_stdev
+        drawn += q_proxy
+        np.clip(drawn, 1, POSITIONS, out=drawn)
+        np.rint(drawn, out=drawn)
+        cell = drawn.astype(np.intp)
+        cell += np.arange(n) * POSITIONS - 1
+        value = points.ravel()[cell]
+        noise = rng.standard_normal(shape)
+        noise *= sigma
+        value += noise
+        np.maximum(value, 0.0, out=value)
+        value[rng.random(shape) < dnf_rate] = 0.0
         totals = np.round(pdf["base_points"].to_numpy(float) + np.nansum(value, axis=1), 6)
         wins = np.bincount(np.argmax(totals, axis=1), minlength=n)
         keep = wins > 0

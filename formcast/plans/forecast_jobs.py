@@ -166,13 +166,31 @@ class LiveContests:
 
 
 def championship_forecast(spark: SparkSession, root: str, series_id: str | None = None, trials: int = 50_000,
-                          scorer=sc.linear_scorer) -> DataFrame:
-    """Win chances from live standings and the remaining schedule, per series
-    (one series when ``series_id`` is given), with display names and ranks."""
+                          scorer=sc.linear_scorer, model_dir: str | None = None, out: str | None = None) -> DataFrame:
+    """Win chances from the latest live standings and schedule documents, per series
+    (one series when ``series_id`` is given), with display names and ranks.
+
+    With ``model_dir`` the saved points model, scaler statistics and encoders
+    are loaded from there and score every entity at each drawn position;
+    otherwise ``scorer`` does. The board is written below ``out`` (Parquet)
+    with one forecast document per series (JSON), and returned as read back.
+    """
+    out = (out or new_work_dir(spark, "championship-forecast")).rstrip("/")
     live = LiveContests(spark, root, series_id=series_id)
-    board = rx.leaderboard(live.probabilities(trials, scorer=scorer))
-    return board.join(live.names.select("series_id", "driver_id", "display_name"), px.DRIVER, "left").select(
-        "series_id", "driver_id", "display_name", "probability", "rank")
+    predictions = None
+    if model_dir is not None:
+        from formcast.ml.model import PointsModel, position_predictions
+        predictions = position_predictions(PointsModel.load(model_dir), live.entities)
+    board = rx.leaderboard(live.probabilities(trials, scorer=scorer, predictions=predictions))
+    board.join(live.names.select("series_id", "driver_id", "display_name"), px.DRIVER, "left").select(
+        "series_id", "driver_id", "display_name", "probability", "rank").write.parquet(f"{out}/forecast")
+    written = spark.read.parquet(f"{out}/forecast")
+    contests = live.entities.select("series_id").distinct()
+    answers = written.select("series_id", "driver_id", "probability", F.lit(None).cast("string").alias("message"))
+    names = live.names.select("series_id", "driver_id", "display_name")
+    rx.response_documents(contests, answers, live.races, names, trials, contest="series_id").write.json(
+        f"{out}/documents")
+    return written
 
 
 class RequestContests:
@@ -200,15 +218,44 @@ class RequestContests:
                                             contest="request_id")
 
 
-def batch_forecast_requests(spark: SparkSession, root: str, trials: int = 50_000) -> DataFrame:
-    req = RequestContests(spark, root)
+def live_display_names(spark: SparkSession, root: str) -> DataFrame:
+    """series_id, driver_id, display_name of every series' current standings drivers."""
+    standings_docs = read_table(spark, root, "standings_docs")
+    flat = docs.flatten_standings(standings_docs)
+    crosswalk = read_table(spark, root, "driver_crosswalk")
+    current = sx.current_standings(standings_docs, flat, crosswalk, read_table(spark, root, "team_crosswalk"))
+    return sx.display_names(current, flat, crosswalk).select("series_id", "driver_id", "display_name")
+
+
+def answer_requests(spark: SparkSession, root: str, trials: int = 50_000, out: str | None = None,
+                    as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Simulate every valid stored request once and answer every request.
+
+    The answers (one row per valid request and winning driver, one per failed
+    request) are written below ``out`` as Parquet; the response documents, one
+    per request, are built from the written answers and written as JSON.
+    Returns (answers, documents) as read back, so the simulation runs once.
+    """
+    out = (out or new_work_dir(spark, "forecast-requests")).rstrip("/")
+    req = RequestContests(spark, root, as_of)
     ok = req.probabilities(trials).select(
         "request_id", F.lit(False).alias("error"), F.lit(None).cast("string").alias("message"), "driver_id",
         "probability", F.lit(trials).cast("int").alias("trials"))
     bad = req.errors.select(
         "request_id", F.lit(True).alias("error"), "message", F.lit(None).cast("string").alias("driver_id"),
         F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("trials"))
-    return ok.unionByName(bad)
+    ok.unionByName(bad).write.parquet(f"{out}/answers")
+    answers = spark.read.parquet(f"{out}/answers")
+    requests = read_table(spark, root, "forecast_requests")
+    rx.response_documents(requests, answers, req.races, live_display_names(spark, root), trials).write.json(
+        f"{out}/documents")
+    return answers, spark.read.schema("request_id bigint, document string").json(f"{out}/documents")
+
+
+def batch_forecast_requests(spark: SparkSession, root: str, trials: int = 50_000, out: str | None = None) -> DataFrame:
+    """Answer every stored request (win probabilities or an error), writing one
+    response document per request; returns the answer rows."""
+    return answer_requests(spark, root, trials, out)[0]
 
 
 # Reference SQL (DuckDB) for the exact what-if, seed 42, 200 trials, as_of

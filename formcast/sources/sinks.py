@@ -3,68 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from formcast.operators import standings as sx
-from formcast.plans.forecast_jobs import RequestContests
-from formcast.plans.storage import new_work_dir
-from formcast.sources import documents as docs
-from formcast.sources.feeds import read_table
-
-
-def response_documents(requests: DataFrame, answers: DataFrame, races: DataFrame, names: DataFrame,
-                       trials: int) -> DataFrame:
-    """request_id and document per request.
-
-    answers: request_id, driver_id, probability for answered requests and
-    request_id, message for failed ones; names: series_id, driver_id,
-    display_name. A request whose winners share a display name becomes an
-    error document.
-    """
-    won = answers.filter(F.col("driver_id").isNotNull()).join(
-        requests.select("request_id", "series_id"), "request_id").join(
-        names, ["series_id", "driver_id"], "left").withColumn(
-        "name", F.coalesce(F.col("display_name"), F.col("driver_id")))
-    per_request = won.groupBy("request_id").agg(
-        F.collect_list(F.struct(F.col("name"), F.round(F.col("probability"), 2).alias("pct"))).alias("entries"),
-        F.countDistinct("name").alias("_names"), F.count(F.lit(1)).alias("_rows"),
-    )
-    weekends = races.filter(F.col("round").isNotNull()).groupBy("request_id").agg(
-        F.countDistinct("round").alias("weekends"))
-    ok_doc = F.to_json(F.struct(
-        F.lit(False).alias("error"),
-        F.map_from_entries(F.col("entries")).alias("probabilities"),
-        F.lit(trials).alias("simulationsRun"),
-        F.coalesce(F.col("weekends"), F.lit(0)).alias("remainingRaces"),
-    ))
-    failures = answers.filter(F.col("message").isNotNull()).select("request_id", "message").distinct()
-    all_requests = requests.select("request_id")
-    joined = (all_requests.join(per_request, "request_id", "left").join(weekends, "request_id", "left")
-              .join(failures, "request_id", "left"))
-    message = F.coalesce(F.col("message"), F.when(F.col("_names") < F.col("_rows"), F.lit("duplicate_display_name")),
-                         F.when(F.col("entries").isNull(), F.lit("no_result")))
-    return joined.select(
-        "request_id",
-        F.when(message.isNotNull(), F.to_json(F.struct(F.lit(True).alias("error"), message.alias("message"))))
-        .otherwise(ok_doc).alias("document"),
-    )
+from formcast.plans.forecast_jobs import answer_requests
 
 
 def forecast_document(spark: SparkSession, root: str, trials: int = 50_000, out: str | None = None) -> DataFrame:
-    """Answer every stored request and write the response documents as JSON under ``out``."""
-    out = (out or new_work_dir(spark, "forecast-documents")).rstrip("/")
-    requests = read_table(spark, root, "forecast_requests")
-    req = RequestContests(spark, root)
-    answers = req.probabilities(trials).select("request_id", "driver_id", "probability",
-                                               F.lit(None).cast("string").alias("message"))
-    answers = answers.unionByName(req.errors.select(
-        "request_id", F.lit(None).cast("string").alias("driver_id"), F.lit(None).cast("double").alias("probability"),
-        "message"))
-    standings_docs = read_table(spark, root, "standings_docs")
-    flat = docs.flatten_standings(standings_docs)
-    crosswalk = read_table(spark, root, "driver_crosswalk")
-    current = sx.current_standings(standings_docs, flat, crosswalk, read_table(spark, root, "team_crosswalk"))
-    names = sx.display_names(current, flat, crosswalk).select("series_id", "driver_id", "display_name")
-    result = response_documents(requests, answers, req.races, names, trials)
-    result.write.json(f"{out}/documents")
-    return spark.read.schema("request_id bigint, document string").json(f"{out}/documents")
+    """Answer every stored request and write the response documents as JSON under ``out``;
+    returns request_id and document as read back from the written files."""
+    return answer_requests(spark, root, trials, out)[1]
