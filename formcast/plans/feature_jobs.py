@@ -10,6 +10,7 @@ from formcast.operators import standings as sx
 from formcast.operators.ingest import NATURAL_KEY
 from formcast.operators.schedule import DEFAULT_AS_OF
 from formcast.plans.ingest_jobs import HISTORY_SQL_CTES, history
+from formcast.plans.storage import new_work_dir
 
 
 def _loaded(spark, root, as_of=DEFAULT_AS_OF, materialize: bool = True):
@@ -73,8 +74,12 @@ def chronological_order(spark: SparkSession, root: str) -> DataFrame:
     return fx.chronological_order(_loaded(spark, root)[0])
 
 
-def feature_table(spark: SparkSession, root: str, scope: str = "entity") -> DataFrame:
-    return fx.feature_table(*_loaded(spark, root), scope=scope)
+def feature_table(spark: SparkSession, root: str, scope: str = "entity", out: str | None = None) -> DataFrame:
+    """Write the full feature table (Parquet, partitioned by race_year) and return it as read back."""
+    path = f"{(out or new_work_dir(spark, 'features')).rstrip('/')}/features"
+    table = fx.feature_table(*_loaded(spark, root), scope=scope)
+    table.write.partitionBy("race_year").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def training_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Ingestion jobs over the landed feeds under ``root``.
 
-Each returns a DataFrame; history_backfill and incremental_history_load also
-write tables below the shared checkpoint folder.
+Each returns a DataFrame. The insert jobs append only absent keys to their
+history table, quarantine_events writes the rejected sessions to the quarantine
+table, and history_backfill and incremental_history_load write all of them; the
+tables live in a warehouse folder, by default a fresh one below the shared
+checkpoint folder, and are returned as read back.
 """
 
 from __future__ import annotations
@@ -11,10 +14,10 @@ from pyspark.sql import functions as F
 
 from formcast.functions.text import format_lap_time as lap_text
 from formcast.operators import ingest, schedule
-from formcast.operators.ingest import NATURAL_KEY, History
+from formcast.operators.ingest import NATURAL_KEY, SESSION, TABLE_KEYS, History
 from formcast.operators.schedule import DEFAULT_AS_OF
-from formcast.plans.history import incremental_load, load_history, read_history
-from formcast.plans.storage import new_work_dir
+from formcast.plans.history import PARTITIONED, incremental_load, load_history, read_history
+from formcast.plans.storage import append_absent, new_work_dir, read_table as read_written
 from formcast.sources.feeds import Feeds, read_session_feed as read_feed, read_table
 
 
@@ -53,12 +56,26 @@ def typed_facts(spark: SparkSession, root: str) -> DataFrame:
         "grid", "position", "points", "status", "cast_ok")
 
 
-def quarantine_events(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of).rejected_sessions
+def _append_table(spark: SparkSession, rows: DataFrame, name: str, key, warehouse: str | None) -> DataFrame:
+    """Append the rows of ``rows`` whose key is absent from ``<warehouse>/<name>``; the table as read back."""
+    path = f"{(warehouse or new_work_dir(spark, 'history')).rstrip('/')}/{name}"
+    append_absent(spark, rows, path, key, PARTITIONED.get(name))
+    return read_written(spark, path, rows.schema)
 
 
-def insert_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of).results
+def _insert(spark: SparkSession, root: str, name: str, as_of, warehouse: str | None,
+            materialize: bool = False) -> DataFrame:
+    return _append_table(spark, history(spark, root, as_of, materialize).table(name), name, TABLE_KEYS[name],
+                         warehouse)
+
+
+def quarantine_events(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Write the rejected sessions, with reasons, to the quarantine table; accepted rows stay for the load."""
+    return _append_table(spark, history(spark, root, as_of).rejected_sessions, "quarantine", SESSION, warehouse)
+
+
+def insert_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    return _insert(spark, root, "results", as_of, warehouse)
 
 
 def scan_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -68,24 +85,24 @@ def scan_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
         "position", "points", "status")
 
 
-def insert_quali_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of).qualifying
+def insert_quali_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    return _insert(spark, root, "qualifying", as_of, warehouse)
 
 
-def insert_drivers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of, materialize=True).drivers
+def insert_drivers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    return _insert(spark, root, "drivers", as_of, warehouse, materialize=True)
 
 
-def insert_constructors(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of, materialize=True).constructors
+def insert_constructors(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    return _insert(spark, root, "constructors", as_of, warehouse, materialize=True)
 
 
-def insert_circuits(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of).circuits
+def insert_circuits(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    return _insert(spark, root, "circuits", as_of, warehouse)
 
 
-def insert_races(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history(spark, root, as_of).races
+def insert_races(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    return _insert(spark, root, "races", as_of, warehouse)
 
 
 def constraint_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
