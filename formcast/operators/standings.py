@@ -109,3 +109,25 @@ def season_standings(results: DataFrame) -> DataFrame:
         "series_id", "race_year", "driver_id", "constructor_id", "points", "wins", "entries",
         F.row_number().over(w).cast("int").alias("rank"),
     )
+
+
+def constructor_standings(results: DataFrame) -> DataFrame:
+    """Team championship table per series and season from loaded results.
+
+    points summed over the race and sprint rows each team scored; wins = race
+    rows with position 1; entries = result rows; rows without a team are left
+    out; rank by points descending then constructor_id, as for drivers. The
+    aggregate is partial per task before the shuffle, so a team holding a large
+    share of all rows still reaches the exchange as one row per task.
+    """
+    per = results.filter(F.col("constructor_id").isNotNull()).groupBy("series_id", "race_year", "constructor_id").agg(
+        F.sum("points").alias("points"),
+        F.count(F.when((F.col("session_type") == "R") & (F.col("position") == 1), 1)).alias("wins"),
+        F.count(F.lit(1)).alias("entries"),
+    )
+    w = Window.partitionBy("series_id", "race_year").orderBy(F.col("points").desc_nulls_last(),
+                                                             F.col("constructor_id").asc())
+    return per.select(
+        "series_id", "race_year", "constructor_id", "points", "wins", "entries",
+        F.row_number().over(w).cast("int").alias("rank"),
+    )

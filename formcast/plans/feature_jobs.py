@@ -102,6 +102,11 @@ def season_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return sx.season_standings(_loaded(spark, root, as_of)[0])
 
 
+def constructor_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Team championship table per series and season from the loaded results."""
+    return sx.constructor_standings(_loaded(spark, root, as_of, materialize=False)[0])
+
+
 
 
 # Reference SQL (DuckDB) over the loaded results, built on the ingestion chain.
@@ -250,3 +255,12 @@ FROM (SELECT series_id, race_year, driver_id, sum(points) AS points,
              arg_max(constructor_id, struct_pack(race_round, session_type, seq)) AS constructor_id
       FROM results GROUP BY ALL)
 """
+
+CONSTRUCTOR_STANDINGS_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, constructor_id, points, wins, entries,
+       CAST(row_number() OVER (PARTITION BY series_id, race_year ORDER BY points DESC NULLS LAST, constructor_id)
+            AS INTEGER) AS rank
+FROM (SELECT series_id, race_year, constructor_id, sum(points) AS points,
+             count(*) FILTER (WHERE session_type = 'R' AND position = 1) AS wins, count(*) AS entries
+      FROM results WHERE constructor_id IS NOT NULL GROUP BY ALL)
+"""
