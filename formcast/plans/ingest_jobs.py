@@ -105,6 +105,23 @@ def insert_races(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse:
     return _insert(spark, root, "races", as_of, warehouse)
 
 
+DIMENSIONS = ["circuits", "drivers", "constructors", "races"]
+
+
+def insert_dimensions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Append the absent keys of the four dimension tables (circuits, drivers,
+    constructors, races) from one materialized view of the feeds; returns
+    table_name and row_count of each table after the load."""
+    warehouse = (warehouse or new_work_dir(spark, "history")).rstrip("/")
+    h = history(spark, root, as_of, materialize=True)
+    counts = []
+    for name in DIMENSIONS:
+        rows = h.table(name)
+        append_absent(spark, rows, f"{warehouse}/{name}", TABLE_KEYS[name], PARTITIONED.get(name))
+        counts.append((name, read_written(spark, f"{warehouse}/{name}", rows.schema).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def constraint_violations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return ingest.history_violations(history(spark, root, as_of, materialize=True))
 
