@@ -131,3 +131,27 @@ def constructor_standings(results: DataFrame) -> DataFrame:
         "series_id", "race_year", "constructor_id", "points", "wins", "entries",
         F.row_number().over(w).cast("int").alias("rank"),
     )
+
+
+def teammate_battles(results: DataFrame) -> DataFrame:
+    """Per driver, team and season: sessions shared with at least one classified
+    team-mate, sessions finished ahead of every team-mate, and the share.
+
+    Only race and sprint rows with a driver, a team and a position count. A
+    driver is ahead when they hold the team's best position in the session
+    alone. The comparison is a rank inside each (session, team) window rather
+    than a pairing of drivers, so a team with many entrants costs one sort of
+    its rows per session, not a number of pairs.
+    """
+    session_team = Window.partitionBy("series_id", "race_year", "race_round", "session_type", "constructor_id")
+    classified = results.filter(
+        F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull() & F.col("position").isNotNull())
+    ranked = classified.withColumn("_rank", F.rank().over(session_team.orderBy("position"))).withColumn(
+        "_entrants", F.count(F.lit(1)).over(session_team))
+    ranked = ranked.withColumn("_at_best", F.count(F.when(F.col("_rank") == 1, 1)).over(session_team))
+    shared = ranked.filter(F.col("_entrants") > 1)
+    per = shared.groupBy("series_id", "race_year", "constructor_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when((F.col("_rank") == 1) & (F.col("_at_best") == 1), 1)).alias("ahead"),
+    )
+    return per.withColumn("ahead_share", F.round(F.col("ahead") / F.col("sessions"), 6))

@@ -107,6 +107,11 @@ def constructor_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
     return sx.constructor_standings(_loaded(spark, root, as_of, materialize=False)[0])
 
 
+def teammate_battles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How often each driver finished ahead of all team-mates, per team and season."""
+    return sx.teammate_battles(_loaded(spark, root, as_of, materialize=False)[0])
+
+
 
 
 # Reference SQL (DuckDB) over the loaded results, built on the ingestion chain.
@@ -264,3 +269,17 @@ FROM (SELECT series_id, race_year, constructor_id, sum(points) AS points,
              count(*) FILTER (WHERE session_type = 'R' AND position = 1) AS wins, count(*) AS entries
       FROM results WHERE constructor_id IS NOT NULL GROUP BY ALL)
 """
+
+TEAMMATE_BATTLES_SQL = FEATURE_SQL_CTES + """
+SELECT series_id, race_year, constructor_id, driver_id, count(*) AS sessions,
+       count(*) FILTER (WHERE rnk = 1 AND at_best = 1) AS ahead,
+       round(count(*) FILTER (WHERE rnk = 1 AND at_best = 1) / count(*), 6) AS ahead_share
+FROM (SELECT *, count(*) FILTER (WHERE rnk = 1) OVER st AS at_best
+      FROM (SELECT *, rank() OVER (st ORDER BY position) AS rnk, count(*) OVER st AS entrants
+            FROM results
+            WHERE driver_id IS NOT NULL AND constructor_id IS NOT NULL AND position IS NOT NULL
+            WINDOW st AS (PARTITION BY series_id, race_year, race_round, session_type, constructor_id))
+      WINDOW st AS (PARTITION BY series_id, race_year, race_round, session_type, constructor_id))
+WHERE entrants > 1
+GROUP BY ALL
+"""
