@@ -148,6 +148,7 @@ def predict(docs: DataFrame, network: Network | None) -> DataFrame:
 
     Null texts and texts without a letter are ``und`` with score 0, and so is everything without a network.
     """
+    docs = docs.drop("lang_pred", "score")
     kept = [f for f in docs.schema if f.name != "text"]
     shared = docs.sparkSession.sparkContext.broadcast((network, network and network.tables()))
     plain = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])

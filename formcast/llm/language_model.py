@@ -270,8 +270,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """Columns of ``docs`` but its text, with n_tokens, n_known, train_tokens, base_score and score.
 
     ``score`` is the log10 probability of the whole text and its end under the trie. ``base_score`` is that of its words
-    under add-one smoothed word counts. A null or empty text is one end token.
+    under add-one smoothed word counts. A null or empty text is one end token. Columns of ``docs`` with the names of new ones are replaced.
     """
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score", "known_log", "rare")
     spark, kept = docs.sparkSession, [c for c in docs.columns if c != "text"]
     shared = spark.sparkContext.broadcast(model)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")

@@ -7,13 +7,20 @@ them whole, and a seeded random part of them once more. Only built-in functions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.common import read_table, small_enough, written
 
 #: Documents of one source that are put in order together; a source with more is cut into so many random buckets.
 BUCKET_ROWS = 5_000
+#: A document with more than this part of its source's words is drawn by itself, before the others fill what is missing.
+LARGE = 1 / 20
+
+
+def _share(draw: Column) -> Column:
+    """A signed 64-bit draw as a number from 0 to 1."""
+    return (F.shiftright(draw, 11) + F.lit(2.0**52)) / F.lit(2.0**53)
 
 
 def source_targets(sizes: DataFrame, budget: float, epochs: float) -> DataFrame:
@@ -36,7 +43,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs:
 
     Sources in code-point order, null last, get the ``weights`` in turn. Each document is taken ``whole`` times, and once
     more if its ``draw`` is at most ``cut`` or equals ``extra``: documents in random order up to the last that fits, then
-    the one whose size comes nearest to what is missing.
+    the one whose size comes nearest to what is missing. Large documents are taken once more by the chance ``part``.
     """
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     order = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -45,11 +52,16 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs:
     sources = source_targets(sources, share * total, epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(F.lit(0))
     sources = sources.withColumn("whole", whole.cast("int")).withColumn("missing", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
+    sources = sources.withColumn("part", F.coalesce(F.try_divide("missing", "source_size"), F.lit(0.0)))
     sources = written(sources.withColumn("buckets", F.ceil(F.col("_docs") / BUCKET_ROWS)), "mix-sources")
 
-    share_of_range = (F.shiftright("draw", 11) + F.lit(2.0**52)) / F.lit(2.0**53)
-    placed = docs.join(small_enough(sources.select(F.col("source").alias("_source"), "missing", "buckets")), F.col("source").eqNullSafe(F.col("_source")))
-    placed = placed.withColumn("bucket", F.floor(share_of_range * F.col("buckets")))
+    large = F.col("size") > LARGE * F.col("source_size")
+    joined = docs.join(small_enough(sources.select(F.col("source").alias("_source"), "source_size", "part", "buckets")), F.col("source").eqNullSafe(F.col("_source")))
+    drawn = joined.groupBy("_source").agg(F.sum(F.when(large & (_share(F.col("draw")) < F.col("part")), F.col("size")).otherwise(0)).alias("_drawn"), F.sum(F.when(~large, F.col("size")).otherwise(0)).alias("_rest"))
+    sources = sources.join(drawn, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("missing", F.greatest(F.lit(0.0), F.col("missing") - F.col("_drawn")))
+    sources = written(sources, "mix-sources")
+    placed = joined.where(~large).drop("_source").join(small_enough(sources.select(F.col("source").alias("_source"), "missing")), F.col("source").eqNullSafe(F.col("_source")))
+    placed = placed.withColumn("bucket", F.floor(_share(F.col("draw")) * F.col("buckets")))
     sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("_sum"), F.first("missing").alias("missing"))
     upto = F.sum("_sum").over(Window.partitionBy("source").orderBy("bucket"))
     edge = sums.withColumn("_before", upto - F.col("_sum")).where((F.col("_before") <= F.col("missing")) & (F.col("_before") + F.col("_sum") > F.col("missing")))
@@ -63,8 +75,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs:
     last = last.withColumn("_miss", F.when(~F.col("_fits") & (miss < left), miss)).groupBy(F.col("source").alias("_source")).agg(
         F.coalesce(F.max(F.when(F.col("_fits"), F.col("draw"))), F.min("draw") - 1).alias("cut"), F.min(F.when(F.col("_miss").isNotNull(), F.struct("_miss", "draw")))["draw"].alias("extra"))
     found = sources.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
-    # Without an edge nothing is missing, as a source always has more words than its missing part.
-    return found.select("source", "source_size", "weight", "target", "whole", "cut", "extra")
+    # Without an edge all that is left is taken.
+    return found.select("source", "source_size", "weight", "target", "whole", "part", F.coalesce("cut", F.when(F.col("missing") > 0, F.lit(2**63 - 1))).alias("cut"), "extra")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs: float, seed: int = 0) -> DataFrame:
@@ -72,21 +84,23 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs: float
 
     ``share`` is the mix's size as a part of all words. Null and empty texts have size 0. A null source is a source of its
     own. Rows that repeat an id are taken alike. The same seed gives the same mix however the rows are partitioned.
+    Columns of ``docs`` with the names of new ones are replaced.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     draw = F.xxhash64("doc_id", F.lit(seed))
     plan = written(plan_mix(written(docs.select("source", size.alias("size"), draw.alias("draw")), "mix-sizes"), weights, share, epochs), "mix-plan")
     plan = small_enough(plan.withColumnRenamed("source", "_source").withColumnsRenamed({c: f"_{c}" for c in plan.columns if c != "source"}))
-    again = (F.col("_draw") <= F.col("_cut")) | F.col("_draw").eqNullSafe(F.col("_extra"))
+    again = F.when(size > LARGE * F.col("_source_size"), _share(F.col("_draw")) < F.col("_part")).otherwise((F.col("_draw") <= F.col("_cut")) | F.col("_draw").eqNullSafe(F.col("_extra")))
+    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "repeats")]
     joined = docs.withColumn("_draw", draw).join(plan, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.select(*docs.columns, size.alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
+    return joined.select(*kept, size.alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
                          (F.col("_whole") + F.coalesce(again, F.lit(False)).cast("int")).alias("repeats"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...], share: float, epochs: float, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: left out, once, or repeated."""
-    mixed = mix(docs, weights, share, epochs, seed).where("repeats > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "repeats"))).select(*docs.columns)
+    mixed = mix(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row")), weights, share, epochs, seed).where("repeats > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -140,6 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = (), mo
 
 def score(docs: DataFrame, machine: Machine) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1 in place of the text. Null and empty texts are scored by their statistics."""
+    docs = docs.drop("score")
     kept = [f for f in docs.schema if f.name != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 

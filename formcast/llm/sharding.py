@@ -35,8 +35,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """Add ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard) to ``rows``.
 
     Every row is kept, repeated rows too, and every order is equally likely. The rows are written once with their places, so
-    a task that runs again finds the same ones. No rows give no rows.
+    a task that runs again finds the same ones. No rows give no rows. Columns named shard or slot are replaced.
     """
+    rows = rows.select(F.struct(*(c for c in rows.columns if c not in ("shard", "slot"))).alias("row"))
     tagged = rows.withColumns({"_order": F.rand(seed), "_again": F.rand(seed + 1)}).sortWithinPartitions("_order")
     tagged = written(tagged.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}).drop("_order"), "shard-rows")
     spark = rows.sparkSession
@@ -50,7 +51,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     offsets = placed.groupBy("shard", "_block").count().select("shard", "_block", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("_offset"))
     within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_again", "_part", "_place"))
     placed = placed.withColumn("_within", within).join(small_enough(written(offsets, "shard-offsets")), ["shard", "_block"])
-    return placed.select(*rows.columns, "shard", (F.col("_offset") + F.col("_within") - 1).alias("slot"))
+    return placed.select("row.*", "shard", (F.col("_offset") + F.col("_within") - 1).alias("slot"))
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
