@@ -9,7 +9,10 @@ import numpy as np
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 from formcast.llm import decontamination, language_id, language_model, licenses, quality, simhash, substrings
+from formcast.llm.common import keyed_bucket
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, hash string, words string"
 
@@ -164,6 +167,5 @@ def test_languages_on_held_out_texts(spark):
 
 
 def test_split_is_the_checksum_of_the_id(spark):
-    from formcast.llm.common import keyed_bucket
-    rows = spark.range(50).select("id", keyed_bucket(spark.range(1).id, 7).alias("b")).collect()
+    rows = spark.range(50).select("id", keyed_bucket(F.col("id"), 7).alias("b")).collect()
     assert all(r.b == crc32(str(r.id).encode()) % 7 for r in rows)
