@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 def location_slug(location: Column) -> Column:
     """Lower-case a place name and turn every space and hyphen into '_'.
 
-    Accents and other punctuation stay, nothing is trimmed or collapsed.
+    Accents and other punctuation stay, nothing is trimmed or collapsed. Each character is lowered by itself: as part
+    of a word, a capital sigma at the end would take its final form.
     """
-    return F.translate(F.lower(location), " -", "__")
+    each = F.array_join(F.transform(F.split(location, ""), F.lower), "")
+    return F.translate(F.when(location.contains("\u03a3"), each).otherwise(F.lower(location)), " -", "__")
 
 
 def format_lap_time(micros: Column) -> Column:

@@ -157,15 +157,6 @@ def with_verdicts(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, key) -> DataFrame:
-    right = right.select(*[F.col(k).alias(f"_r_{k}") for k in key]).distinct()
-    cond = None
-    for k in key:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left_anti")
-
-
 class History:
     """The history tables a load would write from the given feeds at as_of.
 

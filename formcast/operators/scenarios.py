@@ -40,7 +40,7 @@ def expand_scenarios(entities: DataFrame, sessions: DataFrame, trials: int, cont
     partitioning column _block (trial // block_size).
     """
     spark = SparkSession.getActiveSession()
-    partitions = partitions or max(1, spark.sparkContext.defaultParallelism * 2)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(1, math.ceil(trials / block_size))
     pairs = entities.join(sessions, contest)
     blocks = pairs.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
@@ -240,7 +240,7 @@ def sampled_win_probabilities(entities: DataFrame, sessions: DataFrame, trials:
     # The block table is tiny, so adaptive execution would merge it into one
     # task; an explicit partition count keeps the blocks spread over the cluster.
     spark = SparkSession.getActiveSession()
-    rows = rows.repartition(max(1, spark.sparkContext.defaultParallelism * 2), contest, "_block")
+    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), contest, "_block")
     wins = rows.groupBy(contest, "_block").applyInPandas(
         _block_kernel(contest, trials, seed), f"{contest} {contest_type}, driver_id string, wins long")
     return wins.groupBy(contest, "driver_id").agg(F.sum("wins").alias("wins")).withColumn(

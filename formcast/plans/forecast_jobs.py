@@ -29,6 +29,13 @@ EXACT_TRIALS = 200
 SCENARIO_KEY = ["series_id", "trial", "event_idx", "driver_id"]
 
 
+def _with_position(shares: DataFrame, entities: DataFrame) -> DataFrame:
+    """Add each winner's standings position; a winner without a driver id keeps its share."""
+    places = entities.select(F.col("series_id").alias("_series"), F.col("driver_id").alias("_driver"), "standing_pos")
+    same = (F.col("series_id") == F.col("_series")) & F.col("driver_id").eqNullSafe(F.col("_driver"))
+    return shares.join(places, same).drop("_series", "_driver")
+
+
 class SeriesContests:
     """Series-level contests from loaded history: entities are the drivers of the
     season's standings (base = points, standing_pos = rank) with their profiles;
@@ -56,7 +63,7 @@ class SeriesContests:
             shares = sc.win_probabilities(self.entities, self.sessions, trials, SEED)
         else:
             shares = sc.sampled_win_probabilities(self.entities, self.sessions, trials, SEED)
-        return shares.join(self.entities.select("series_id", "driver_id", "standing_pos"), px.DRIVER)
+        return _with_position(shares, self.entities)
 
 
 def _steps(spark, root, upto: str, trials: int = EXACT_TRIALS) -> DataFrame:
@@ -162,7 +169,7 @@ class LiveContests:
     def probabilities(self, trials: int, scorer=sc.linear_scorer, predictions: DataFrame | None = None) -> DataFrame:
         shares = sc.sampled_win_probabilities(self.entities, self.sessions, trials, SEED, scorer=scorer,
                                               predictions=predictions)
-        return shares.join(self.entities.select("series_id", "driver_id", "standing_pos"), px.DRIVER)
+        return _with_position(shares, self.entities)
 
 
 def championship_forecast(spark: SparkSession, root: str, series_id: str | None = None, trials: int = 50_000,

@@ -19,6 +19,11 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("race_round", T.IntegerType()), T.StructField("session_type", T.StringType()),
     T.StructField("reason", T.StringType()), T.StructField("rows", T.LongType()),
 ])
+_FACT_KEY = "seq bigint, series_id string, race_year int, race_round int, session_type string, driver_id string, constructor_id string"
+FACT_SCHEMAS = {
+    "results": f"{_FACT_KEY}, grid int, position int, points double, status string",
+    "qualifying": f"{_FACT_KEY}, position int, q1 string, q2 string, q3 string",
+}
 VIOLATION_KEY = ["table_name", "rule", "column_name", "row_key"]
 
 
@@ -43,20 +48,20 @@ def load_history(spark: SparkSession, feeds: Feeds, warehouse: str, as_of=DEFAUL
 
 
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    rows = [(name, spark.read.parquet(f"{warehouse}/{name}").count()) for name in HISTORY_TABLES]
+    rows = [(name, read_history(spark, warehouse, name).count()) for name in HISTORY_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def read_history(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """A written history table with its columns in declared order."""
-    h_cols = {
-        "results": ["seq", "series_id", "race_year", "race_round", "session_type", "driver_id", "constructor_id",
-                    "grid", "position", "points", "status"],
-        "qualifying": ["seq", "series_id", "race_year", "race_round", "session_type", "driver_id",
-                       "constructor_id", "position", "q1", "q2", "q3"],
-    }
-    df = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}")
-    return df.select(*h_cols.get(name, df.columns))
+    """A written history table with its columns in declared order.
+
+    The fact tables are partitioned by year, so without rows they have no file to take a schema from.
+    """
+    path = f"{warehouse.rstrip('/')}/{name}"
+    if name not in FACT_SCHEMAS:
+        return spark.read.parquet(path)
+    columns = [c.split()[0] for c in FACT_SCHEMAS[name].split(", ")]
+    return spark.read.schema(FACT_SCHEMAS[name]).parquet(path).select(*columns)
 
 
 def incremental_load(spark: SparkSession, feeds: Feeds, warehouse: str, cut="2026-01-01 00:00:00",

@@ -6,8 +6,11 @@ being re-inferred, and column pruning reaches the Parquet scan.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,13 +88,15 @@ def read_session_feed(
     last_year: int = 2026,
     fmt: str = "parquet",
     corrupt_column: str = "_corrupt_record",
+    skipped: list[int] | None = None,
 ):
     """Read landed race and sprint results for a range of seasons.
 
     ``path`` is either one location holding every season (filtered on
     race_year, which prunes partitions of a year-partitioned layout) or a
-    template containing '{year}', one location per season. A season whose files
-    are missing or unreadable is skipped. NaN grid, position or points become
+    template containing '{year}', one location per season. A season with a file that
+    is missing or cannot be read to its end is skipped whole and its year added to
+    ``skipped``; each season is read once more to find out. A single location must be readable. NaN grid, position or points become
     null. Returns ``(rows, corrupt)``: for text formats, rows that do not parse
     land in ``corrupt`` (one column with the raw text); for Parquet it is None.
     """
@@ -100,7 +105,7 @@ def read_session_feed(
     read_schema = T.StructType(schema.fields + [T.StructField(corrupt_column, _S, True)]) if text_format else schema
 
     def reader():
-        r = spark.read.schema(read_schema).option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
+        r = spark.read.schema(read_schema)
         if text_format:
             r = r.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
             if fmt == "csv":
@@ -111,10 +116,14 @@ def read_session_feed(
         parts = []
         for year in range(first_year, last_year + 1):
             try:
-                parts.append(reader().load(path.format(year=year)))
-            except Exception as exc:  # a season that cannot be listed or read is skipped
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                season = reader().load(path.format(year=year))
+                season.write.format("noop").mode("overwrite").save()
+                parts.append(season)
+            except (AnalysisException, Py4JJavaError, PySparkException) as exc:
+                if not re.search("PATH_NOT_FOUND|FAILED_READ_FILE|CANNOT_READ_FILE", str(exc)):
                     raise
+                if skipped is not None:
+                    skipped.append(year)
         if not parts:
             return spark.createDataFrame([], schema), None
         raw = parts[0]

@@ -57,12 +57,12 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
     return rows.join(latest, ["series_id", "doc_id"], "left_semi")
 
 
-def start_standings_stream(spark: SparkSession, source_dir: str, driver_crosswalk: DataFrame,
+def start_standings_stream(spark: SparkSession, source: str, driver_crosswalk: DataFrame,
                            team_crosswalk: DataFrame, table: str, checkpoint: str,
-                           file_glob: str = "standings_docs*.parquet", max_files_per_trigger: int = 1,
-                           available_now: bool = True):
-    stream = (spark.readStream.schema(SCHEMAS["standings_docs"]).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+                           max_files_per_trigger: int = 1, available_now: bool = True):
+    """Start the stream over the table at ``source``, one Parquet file or a folder of them; returns the StreamingQuery."""
+    stream = (spark.readStream.schema(SCHEMAS["standings_docs"])
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     writer = stream.writeStream.foreachBatch(
         standings_batch_writer(spark, driver_crosswalk, team_crosswalk, table)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -72,7 +72,7 @@ def start_standings_stream(spark: SparkSession, source_dir: str, driver_crosswal
 def streaming_standings_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Stream the standings documents of ``root`` into a current-standings table and return it."""
     table = (table or new_work_dir(spark, "stream-standings")).rstrip("/")
-    query = start_standings_stream(spark, root, read_table(spark, root, "driver_crosswalk"),
+    query = start_standings_stream(spark, f"{root}/standings_docs.parquet", read_table(spark, root, "driver_crosswalk"),
                                    read_table(spark, root, "team_crosswalk"), table, f"{table}/_checkpoint")
     query.awaitTermination()
     return current_table(spark, table)
