@@ -15,6 +15,8 @@ never shuffled; only the per-driver win counts cross the network.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -141,7 +143,6 @@ def win_probabilities(entities: DataFrame, sessions: DataFrame, trials: int, see
     return win_share(scenario_winners(scenario_totals(rows, contest), contest), trials, contest)
 
 
-
 POSITIONS = 20
 
 
@@ -165,83 +166,52 @@ def points_by_position(entities: DataFrame, scorer=linear_scorer, predictions: D
         "_points", F.transform(F.col("_pv"), lambda e: e["v"])).drop("_pv")
 
 
-def _block_kernel(contest: str, trials: int, seed: int):
-    import numpy as np
-    import pandas as pd
-
-    def simulate_block(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        pdf = pdf.sort_values("standing_pos", kind="stable").reset_index(drop=True)
-        n = len(pdf)
-        per_block = int(pdf["_per_block"].iloc[0])
-        block = int(pdf["_block"].iloc[0])
-        sessions = int(pdf["n_sessions"].iloc[0])
-        size = min(per_block, trials - block * per_block)
-        rng = np.random.Generator(np.random.PCG64(
-            [seed, int(pdf["_contest_seed"].iloc[0]) & 0x7FFFFFFFFFFFFFFF, block]))
-        q_proxy = pdf["q_proxy"].to_numpy(float)
-        q_stdev = pdf["q_stdev"].to_numpy(float)
-        sigma = pdf["sigma"].to_numpy(float)
-        dnf_rate = pdf["dnf_rate"].to_numpy(float)
-        points = np.stack([np.asarray(v, dtype=float) for v in pdf["_points"]])
-        shape = (size, sessions, n)
-        # In-place steps on one array per draw stream keep the block's memory at
-        # three arrays of its size.
-        drawn = rng.standard_normal(shape)
-        drawn *= q_stdev
-        drawn += q_proxy
-        np.clip(drawn, 1, POSITIONS, out=drawn)
-        np.rint(drawn, out=drawn)
-        cell = drawn.astype(np.intp)
-        cell += np.arange(n) * POSITIONS - 1
-        value = points.ravel()[cell]
-        noise = rng.standard_normal(shape)
-        noise *= sigma
-        value += noise
-        np.maximum(value, 0.0, out=value)
-        value[rng.random(shape) < dnf_rate] = 0.0
-        totals = np.round(pdf["base_points"].to_numpy(float) + np.nansum(value, axis=1), 6)
-        wins = np.bincount(np.argmax(totals, axis=1), minlength=n)
-        keep = wins > 0
-        return pd.DataFrame({contest: pdf[contest].to_numpy()[keep], "driver_id": pdf["driver_id"].to_numpy()[keep],
-                             "wins": wins[keep].astype("int64")})
-
-    return simulate_block
+#: Trial blocks that one task simulates on average.
+BLOCKS_PER_TASK = 4
+#: Sessions that one exploded row covers; fewer rows are then grouped.
+SESSIONS_PER_ROW = 4
+#: Standings positions that fit below a total when both are packed into one number.
+PLACES = 1 << 20
+
+
+def _session_points(seed: int) -> Column:
+    """One session of one driver: draw a position, look up its points, add noise, and lose them all on a retirement.
+
+    Spark adds the partition number to a generator's seed, so the three seeds lie far apart.
+    """
+    position = F.rint(F.least(F.greatest(F.col("q_proxy") + F.col("q_stdev") * F.randn(seed), F.lit(1.0)), F.lit(float(POSITIONS))))
+    noisy = F.get("_points", position.cast("int") - 1) + F.col("sigma") * F.randn(seed + (1 << 40))
+    return F.when(F.rand(seed + (1 << 41)) < F.col("dnf_rate"), F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), noisy))
 
 
 def sampled_win_probabilities(entities: DataFrame, sessions: DataFrame, trials: int, seed: int = 42,
                               contest: str = "series_id", scorer=linear_scorer,
-                              predictions: DataFrame | None = None, block_size: int = 5000,
-                              cells_per_block: int = 4_000_000) -> DataFrame:
-    """Win shares for large trial counts, simulated in vectorised trial blocks.
-
-    Spark splits every contest into trial blocks and hash-partitions the small
-    (contest, block, entity) table; each block is simulated as whole arrays
-    inside its task (Arrow batches in, one row per winning entity out), and
-    only the win counts are shuffled. The block size shrinks for contests with
-    many entities or sessions so that no task holds more than
-    ``cells_per_block`` draws. Draws come from a generator seeded by (seed,
-    contest, block): reproducible and independent of partitioning, but not the
-    keyed draws of :func:`simulate`.
+                              predictions: DataFrame | None = None, block_size: int = 5000) -> DataFrame:
+    """Win shares for large trial counts: contest, driver_id, standing_pos, wins, probability.
+
+    The steps are those of :func:`win_probabilities` with Spark's own generators in place of keyed draws. The small
+    (contest, block, entity) table is spread once; trials and sessions are exploded, summed and compared inside the task
+    that holds their block, so only win counts are shuffled. Entities are told apart by standing_pos, which is unique in a
+    contest, so a missing driver id keeps its share. Points that are unknown count as none.
     """
     counts = sessions.groupBy(contest).agg(F.count(F.lit(1)).cast("int").alias("n_sessions"))
-    sized = entities.join(counts, contest).withColumn(
-        "_entities", F.count(F.lit(1)).over(Window.partitionBy(contest)))
-    per_block = F.greatest(F.lit(1), F.least(
-        F.lit(block_size), F.floor(F.lit(cells_per_block) / (F.col("n_sessions") * F.col("_entities"))))).cast("int")
-    rows = (
-        points_by_position(sized, scorer, predictions, contest)
-        .withColumn("_per_block", per_block)
-        .withColumn("_contest_seed", F.xxhash64(F.col(contest)))
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.ceil(F.lit(trials) / F.col("_per_block")).cast("int") - 1)))
-        .select(contest, "_block", "_per_block", "_contest_seed", "n_sessions", "driver_id", "standing_pos",
-                "base_points", "q_proxy", "q_stdev", "sigma", "dnf_rate", "_points")
-    )
-    contest_type = entities.schema[contest].dataType.simpleString()
-    # The block table is tiny, so adaptive execution would merge it into one
-    # task; an explicit partition count keeps the blocks spread over the cluster.
-    spark = SparkSession.getActiveSession()
-    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), contest, "_block")
-    wins = rows.groupBy(contest, "_block").applyInPandas(
-        _block_kernel(contest, trials, seed), f"{contest} {contest_type}, driver_id string, wins long")
-    return wins.groupBy(contest, "driver_id").agg(F.sum("wins").alias("wins")).withColumn(
-        "probability", F.col("wins") * F.lit(100.0) / F.lit(float(trials)))
+    entrants = points_by_position(entities, scorer, predictions, contest).join(counts, contest).select(
+        contest, "n_sessions", "standing_pos", "base_points", "q_proxy", "q_stdev", "sigma", "dnf_rate", "_points")
+    blocks = max(1, math.ceil(trials / block_size))
+    tasks = max(1, math.ceil(counts.count() * blocks / BLOCKS_PER_TASK))
+    spread = (entrants.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+              .repartition(tasks, contest, BLOCK).sortWithinPartitions(contest, BLOCK, "standing_pos"))
+    first = F.col(BLOCK) * F.lit(block_size)
+    rows = spread.withColumn("trial", F.explode(F.sequence(first, F.least(first + F.lit(block_size), F.lit(trials)) - 1)))
+    rows = rows.withColumn("session", F.explode(F.sequence(F.lit(1), F.col("n_sessions"), F.lit(SESSIONS_PER_ROW))))
+    several = (F.when(F.col("session") + k <= F.col("n_sessions"), _session_points(seed + (k << 44))).otherwise(F.lit(0.0))
+               for k in range(SESSIONS_PER_ROW))
+    rows = rows.withColumn("value", reduce(add, several))
+    totals = rows.groupBy(contest, BLOCK, "trial", "standing_pos").agg(
+        (F.max("base_points") + F.coalesce(F.sum("value"), F.lit(0.0))).alias("total"))
+    # Totals to six decimals; among equal ones the earlier standing is ahead.
+    ahead = F.rint(F.col("total") * 1e6).cast("long") * F.lit(PLACES) - F.col("standing_pos")
+    winners = totals.groupBy(contest, BLOCK, "trial").agg(F.max_by("standing_pos", ahead).alias("standing_pos"))
+    wins = winners.groupBy(contest, "standing_pos").agg(F.count(F.lit(1)).alias("wins"))
+    return wins.join(entities.select(contest, "standing_pos", "driver_id"), [contest, "standing_pos"]).select(
+        contest, "driver_id", "standing_pos", "wins", (F.col("wins") * F.lit(100.0) / F.lit(float(trials))).alias("probability"))

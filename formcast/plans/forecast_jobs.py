@@ -19,7 +19,7 @@ from formcast.operators.schedule import DEFAULT_AS_OF, future_sessions
 from formcast.plans.document_jobs import remaining_races_of, sessions_of_races
 from formcast.plans.feature_jobs import FEATURE_SQL_CTES
 from formcast.plans.ingest_jobs import history
-from formcast.plans.storage import new_work_dir
+from formcast.plans.storage import new_work_dir, stored
 from formcast.session import year_of
 from formcast.sources import documents as docs
 from formcast.sources.feeds import read_table
@@ -57,13 +57,11 @@ class SeriesContests:
     def scenarios(self, trials: int = EXACT_TRIALS) -> DataFrame:
         return sc.expand_scenarios(self.entities, self.sessions, trials)
 
-    def probabilities(self, trials: int = EXACT_TRIALS, exact: bool = True) -> DataFrame:
-        """Exact keyed shares, or (exact=False) vectorised sampling for large trial counts."""
+    def probabilities(self, trials: int = EXACT_TRIALS, exact: bool = True, seed: int = SEED) -> DataFrame:
+        """Exact keyed shares, or (exact=False) sampled ones for large trial counts."""
         if exact:
-            shares = sc.win_probabilities(self.entities, self.sessions, trials, SEED)
-        else:
-            shares = sc.sampled_win_probabilities(self.entities, self.sessions, trials, SEED)
-        return _with_position(shares, self.entities)
+            return _with_position(sc.win_probabilities(self.entities, self.sessions, trials, seed), self.entities)
+        return sc.sampled_win_probabilities(stored(self.entities, "entities"), self.sessions, trials, seed)
 
 
 def _steps(spark, root, upto: str, trials: int = EXACT_TRIALS) -> DataFrame:
@@ -116,8 +114,9 @@ def win_share(spark: SparkSession, root: str) -> DataFrame:
     return sc.win_share(winners, EXACT_TRIALS)
 
 
-def scenario_win_probabilities(spark: SparkSession, root: str, trials: int = EXACT_TRIALS) -> DataFrame:
-    return SeriesContests(spark, root).probabilities(trials).select("series_id", "driver_id", "wins", "probability")
+def scenario_win_probabilities(spark: SparkSession, root: str, trials: int = EXACT_TRIALS, as_of=DEFAULT_AS_OF,
+                               seed: int = SEED) -> DataFrame:
+    return SeriesContests(spark, root, as_of).probabilities(trials, seed=seed).select("series_id", "driver_id", "wins", "probability")
 
 
 def format_percent(spark: SparkSession, root: str) -> DataFrame:
@@ -136,9 +135,10 @@ def top_entity(spark: SparkSession, root: str) -> DataFrame:
     return rx.top_entity(contests.standings, contests.probabilities())
 
 
-def series_forecast_all(spark: SparkSession, root: str, trials: int = 10_000) -> DataFrame:
-    """Every series at once from history alone, with fast keyed draws."""
-    probs = SeriesContests(spark, root).probabilities(trials, exact=False)
+def series_forecast_all(spark: SparkSession, root: str, trials: int = 10_000, as_of=DEFAULT_AS_OF,
+                        seed: int = SEED) -> DataFrame:
+    """Every series at once from history alone."""
+    probs = SeriesContests(spark, root, as_of).probabilities(trials, exact=False, seed=seed)
     return rx.leaderboard(probs).select("series_id", "driver_id", "probability", "rank")
 
 
@@ -161,19 +161,20 @@ class LiveContests:
         stats = px.HistoryStats(h.results, h.qualifying)
         roster = px.resolve_roster(self.standings, stats).withColumnRenamed("points", "base_points")
         sigma = px.series_points_sd(h.results)
-        self.entities = px.fill_cold_start(stats.raw_profiles(roster)).join(sigma, "series_id", "left")
+        self.entities = stored(px.fill_cold_start(stats.raw_profiles(roster)).join(sigma, "series_id", "left"), "entities")
         self.races = remaining_races_of(schedule_docs, as_of)
         self.sessions = sessions_of_races(self.races).drop("season")
         self.results = h.results
 
-    def probabilities(self, trials: int, scorer=sc.linear_scorer, predictions: DataFrame | None = None) -> DataFrame:
-        shares = sc.sampled_win_probabilities(self.entities, self.sessions, trials, SEED, scorer=scorer,
-                                              predictions=predictions)
-        return _with_position(shares, self.entities)
+    def probabilities(self, trials: int, scorer=sc.linear_scorer, predictions: DataFrame | None = None,
+                      seed: int = SEED) -> DataFrame:
+        return sc.sampled_win_probabilities(self.entities, self.sessions, trials, seed, scorer=scorer,
+                                            predictions=predictions)
 
 
 def championship_forecast(spark: SparkSession, root: str, series_id: str | None = None, trials: int = 50_000,
-                          scorer=sc.linear_scorer, model_dir: str | None = None, out: str | None = None) -> DataFrame:
+                          scorer=sc.linear_scorer, model_dir: str | None = None, out: str | None = None,
+                          as_of=DEFAULT_AS_OF, seed: int = SEED) -> DataFrame:
     """Win chances from the latest live standings and schedule documents, per series
     (one series when ``series_id`` is given), with display names and ranks.
 
@@ -183,19 +184,19 @@ def championship_forecast(spark: SparkSession, root: str, series_id: str | None
     with one forecast document per series (JSON), and returned as read back.
     """
     out = (out or new_work_dir(spark, "championship-forecast")).rstrip("/")
-    live = LiveContests(spark, root, series_id=series_id)
+    live = LiveContests(spark, root, as_of, series_id)
     predictions = None
     if model_dir is not None:
         from formcast.ml.model import PointsModel, position_predictions
         predictions = position_predictions(PointsModel.load(model_dir), live.entities)
-    board = rx.leaderboard(live.probabilities(trials, scorer=scorer, predictions=predictions))
+    board = rx.leaderboard(live.probabilities(trials, scorer, predictions, seed))
     board.join(live.names.select("series_id", "driver_id", "display_name"), px.DRIVER, "left").select(
         "series_id", "driver_id", "display_name", "probability", "rank").write.parquet(f"{out}/forecast")
     written = spark.read.parquet(f"{out}/forecast")
     contests = live.entities.select("series_id").distinct()
     answers = written.select("series_id", "driver_id", "probability", F.lit(None).cast("string").alias("message"))
     names = live.names.select("series_id", "driver_id", "display_name")
-    rx.response_documents(contests, answers, live.races, names, trials, contest="series_id").write.json(
+    rx.response_documents(contests, answers, live.races, names, live.entities, trials, contest="series_id").write.json(
         f"{out}/documents")
     return written
 
@@ -213,7 +214,7 @@ class RequestContests:
         stats = px.HistoryStats(h.results, h.qualifying)
         roster = px.resolve_roster(standings, stats).withColumnRenamed("points", "base_points")
         sigma = px.series_points_sd(h.results)
-        self.entities = px.fill_cold_start(stats.raw_profiles(roster)).join(sigma, "series_id", "left")
+        self.entities = stored(px.fill_cold_start(stats.raw_profiles(roster)).join(sigma, "series_id", "left"), "entities")
         valid = self.parsed.filter(~F.col("error")).select("request_id").distinct()
         races = docs.request_races(requests).join(valid, "request_id", "left_semi")
         self.races = races
@@ -254,7 +255,8 @@ def answer_requests(spark: SparkSession, root: str, trials: int = 50_000, out: s
     ok.unionByName(bad).write.parquet(f"{out}/answers")
     answers = spark.read.parquet(f"{out}/answers")
     requests = read_table(spark, root, "forecast_requests")
-    rx.response_documents(requests, answers, req.races, live_display_names(spark, root), trials).write.json(
+    names = live_display_names(spark, root)
+    rx.response_documents(requests, answers, req.races, names, req.entities, trials).write.json(
         f"{out}/documents")
     return answers, spark.read.schema("request_id bigint, document string").json(f"{out}/documents")
 

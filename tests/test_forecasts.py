@@ -24,12 +24,12 @@ def _contest(spark, dnf_rate=0.1, q_stdev=3.0, sigma=4.0, base=(10.0, 10.0, 0.0)
 
 def test_sampled_shares_agree_with_keyed_simulation(spark):
     entities, sessions = _contest(spark)
-    keyed = {r.driver_id: r.probability for r in sc.win_probabilities(entities, sessions, 4000).collect()}
+    keyed = {r.driver_id: r.probability for r in sc.win_probabilities(entities, sessions, 40000).collect()}
     sampled = {r.driver_id: r.probability
-               for r in sc.sampled_win_probabilities(entities, sessions, 40000, block_size=3000).collect()}
+               for r in sc.sampled_win_probabilities(entities, sessions, 50000, block_size=3000).collect()}
     assert sum(sampled.values()) == pytest.approx(100.0)
     for driver in set(keyed) | set(sampled):
-        assert abs(keyed.get(driver, 0.0) - sampled.get(driver, 0.0)) < 3.0
+        assert abs(keyed.get(driver, 0.0) - sampled.get(driver, 0.0)) < 1.0
 
 
 def test_sampled_ties_go_to_the_earlier_standing(spark):
@@ -47,22 +47,33 @@ def test_sampled_without_randomness_is_deterministic(spark):
     assert [(r.driver_id, r.probability) for r in rows] == [("A", 100.0)]
 
 
+def test_sampled_winner_without_an_id_keeps_its_share(spark):
+    entities, sessions = _contest(spark)
+    entities = entities.withColumn("driver_id", F.when(F.col("driver_id") != "B", F.col("driver_id")))
+    rows = sc.sampled_win_probabilities(entities, sessions, 3000).collect()
+    assert sum(r.wins for r in rows) == 3000
+    assert {r.driver_id: r.standing_pos for r in rows}[None] == 1
+
+
 def test_response_documents(spark):
-    contests = spark.createDataFrame([(1, "s1"), (2, "s1"), (3, "s2"), (4, "s1")], "request_id bigint, series_id string")
+    contests = spark.createDataFrame([(1, "s1"), (2, "s1"), (3, "s2"), (4, "s1"), (5, "s2")], "request_id bigint, series_id string")
     answers = spark.createDataFrame(
         [(1, "a", 62.5, None), (1, "b", 37.5, None), (2, None, None, "no_standings"), (3, "x", 50.0, None),
-         (3, "y", 50.0, None)],
+         (3, "y", 50.0, None), (5, "x", 100.0, None)],
         "request_id bigint, driver_id string, probability double, message string")
     races = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (3, 4)], "request_id bigint, round int")
-    # Made-up display names; x and y share one, which makes request 3 an error.
+    entrants = spark.createDataFrame([(1, "a"), (1, "b"), (3, "x"), (3, "y"), (5, "x"), (5, "y")],
+                                     "request_id bigint, driver_id string")
+    # Made-up display names; x and y share one, which makes requests 3 and 5 errors, though y never wins in 5.
     names = spark.createDataFrame([("s1", "a", "Ann A"), ("s2", "x", "Same"), ("s2", "y", "Same")],
                                   "series_id string, driver_id string, display_name string")
     docs = {r.request_id: json.loads(r.document)
-            for r in rx.response_documents(contests, answers, races, names, 50000).collect()}
+            for r in rx.response_documents(contests, answers, races, names, entrants, 50000).collect()}
     assert docs[1] == {"error": False, "probabilities": {"Ann A": 62.5, "b": 37.5}, "simulationsRun": 50000,
                        "remainingRaces": 2}
     assert docs[2] == {"error": True, "message": "no_standings"}
     assert docs[3] == {"error": True, "message": "duplicate_display_name"}
+    assert docs[5] == docs[3]
     assert docs[4] == {"error": True, "message": "no_result"}
 
 
