@@ -25,7 +25,7 @@ from formcast.functions.text import driver_placeholder, format_lap_time, is_miss
 from formcast.operators.schedule import (
     DEFAULT_AS_OF, EVENT_KEY, circuit_fields, completed_events, schedule_in_force, sprint_flags,
 )
-from formcast.session import as_timestamp_text
+from formcast.session import as_timestamp_text, checkpoint_root
 from formcast.sources.feeds import Feeds
 
 WEEKEND = EVENT_KEY
@@ -161,17 +161,13 @@ class History:
     """The history tables a load would write from the given feeds at as_of.
 
     Attributes are lazy DataFrames built once and shared, so one Spark plan can
-    reuse the same exchanges. ``prior_rejections`` (series_id, race_year,
-    race_round, session_type, reason) carries quarantine decisions of earlier
-    loads, which stay in force. ``quarantine=False`` builds the tables as if no
+    reuse the same exchanges. ``quarantine=False`` builds the tables as if no
     session were rejected, which is what the constraint checks inspect.
     """
 
-    def __init__(self, feeds: Feeds, as_of=DEFAULT_AS_OF, prior_rejections: DataFrame | None = None,
-                 quarantine: bool = True):
+    def __init__(self, feeds: Feeds, as_of=DEFAULT_AS_OF, quarantine: bool = True):
         self.feeds = feeds
         self.as_of = as_timestamp_text(as_of)
-        self.prior_rejections = prior_rejections
         self.quarantine_enabled = quarantine
 
     def without_quarantine(self) -> "History":
@@ -187,6 +183,7 @@ class History:
         checkpoint folder). Jobs that read results, qualifying and the quarantine
         in several branches then read them once instead of rebuilding the chain
         per branch, and their plans start from a short lineage."""
+        checkpoint_root(self.checked.sparkSession)
         self.__dict__["checked"] = self.checked.checkpoint(eager=True)
         return self
 
@@ -230,19 +227,8 @@ class History:
             rejected = rejected.filter(F.lit(False))
         return rejected.select(*SESSION, "reason", "rows").distinct()
 
-    def _all_rejections(self) -> DataFrame:
-        rej = self.rejected_sessions.select(*SESSION, "reason")
-        if self.prior_rejections is not None:
-            rej = rej.unionByName(self.prior_rejections.select(*SESSION, "reason"))
-        return rej
-
     def _accepted(self, rows: DataFrame) -> DataFrame:
-        """Rows of sessions accepted now and not rejected by an earlier load."""
-        if self.quarantine_enabled:
-            rows = rows.filter(F.col("reason").isNull())
-        if self.prior_rejections is not None:
-            rows = rows.join(self.prior_rejections.select(*SESSION).distinct(), SESSION, "left_anti")
-        return rows
+        return rows.filter(F.col("reason").isNull()) if self.quarantine_enabled else rows
 
     # facts --------------------------------------------------------------
     @cached_property
@@ -274,7 +260,7 @@ class History:
     def race_events(self) -> DataFrame:
         """Completed events whose race session was not rejected (other than for missing team columns)."""
         events = self.events
-        rej = self._all_rejections().filter(
+        rej = self.rejected_sessions.filter(
             (F.col("session_type") == "R") & (F.col("reason") != "no_team_columns")
         ).select(*WEEKEND).distinct()
         return events.join(rej, WEEKEND, "left_anti")

@@ -1,49 +1,87 @@
-"""History loads: backfill and incremental, writing six validated tables plus the
-quarantine and constraint-violation tables beside them."""
+"""History loads: six validated tables, with the quarantine and constraint-violation tables beside them.
+
+A load decides every season from all of its landed rows, so the tables end up the same however the landed rows were split between
+loads. An update after an earlier load looks only at seasons in which something changed since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.operators.ingest import SESSION, TABLE_KEYS, History, history_violations
-from formcast.operators.schedule import DEFAULT_AS_OF
-from formcast.plans.storage import append_absent, read_table
-from formcast.session import as_timestamp_text
+from formcast.operators.schedule import DEFAULT_AS_OF, as_of_lit
+from formcast.plans.storage import append_absent, read_table, sync_table
+from formcast.session import as_timestamp_text, checkpoint_root, year_of
 from formcast.sources.feeds import Feeds
 
 HISTORY_TABLES = ["circuits", "drivers", "constructors", "races", "results", "qualifying"]
+DECIDED_BY_SEASON = ["races", "results", "qualifying"]
 PARTITIONED = {"results": ["race_year"], "qualifying": ["race_year"]}
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("series_id", T.StringType()), T.StructField("race_year", T.IntegerType()),
-    T.StructField("race_round", T.IntegerType()), T.StructField("session_type", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField("rows", T.LongType()),
-])
+SEASON = ["series_id", "race_year"]
 _FACT_KEY = "seq bigint, series_id string, race_year int, race_round int, session_type string, driver_id string, constructor_id string"
-FACT_SCHEMAS = {
+HISTORY_SCHEMAS = {
+    "circuits": "circuit_id string, name string, location string, country string",
+    "drivers": "driver_id string, code string, given_name string, family_name string, nationality string",
+    "constructors": "constructor_id string, name string, nationality string",
+    "races": "series_id string, race_year int, race_round int, circuit_id string, name string, date timestamp_ntz",
     "results": f"{_FACT_KEY}, grid int, position int, points double, status string",
     "qualifying": f"{_FACT_KEY}, position int, q1 string, q2 string, q3 string",
+    "quarantine": "series_id string, race_year int, race_round int, session_type string, reason string, rows bigint",
+    "loads": "as_of timestamp_ntz",
 }
+HISTORY_KEYS = {**TABLE_KEYS, "quarantine": SESSION, "loads": ["as_of"]}
 VIOLATION_KEY = ["table_name", "rule", "column_name", "row_key"]
 
 
-def load_history(spark: SparkSession, feeds: Feeds, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Bring the tables under ``warehouse`` up to date from ``feeds`` at ``as_of``.
+def read_history(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A history table as it stands, columns in declared order; without rows where no load has written it."""
+    schema = T.StructType.fromDDL(HISTORY_SCHEMAS[name])
+    table = read_table(spark, f"{warehouse.rstrip('/')}/{name}", schema, HISTORY_KEYS[name])
+    return spark.createDataFrame([], schema) if table is None else table
+
+
+def changed_seasons(feeds: Feeds, since, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Seasons that a load at ``as_of`` may see otherwise than one at ``since``: a session or schedule row landed after it, an event
+    was held in between, or the season was still ahead."""
+    last, now = as_of_lit(since), as_of_lit(as_of)
+    landed = F.col("landed_at") > last
+    held = (F.col("EventDate") > last) & (F.col("EventDate") <= now)
+    parts = [feeds.session_results.filter(landed), feeds.quali_results.filter(landed),
+             feeds.schedule_feed.filter(landed | held | (F.col("race_year") > year_of(since)))]
+    seasons = parts[0].select(*SEASON)
+    for part in parts[1:]:
+        seasons = seasons.unionByName(part.select(*SEASON))
+    return seasons.distinct()
+
+
+def load_history(spark: SparkSession, feeds: Feeds, warehouse: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Bring the tables under ``warehouse`` to what ``feeds`` give at ``as_of``.
 
-    Order: quarantine decisions, constraint violations, dimensions, then facts.
-    Only absent keys are appended, so a rerun adds nothing and a rerun after a
-    stop completes the load. Quarantine decisions already written stay in
-    force. Returns table_name and row_count of each history table.
+    Facts, races and quarantine decisions follow the landed rows: what later rows make invalid is withdrawn, and everything else
+    stays as it was written. Circuits, drivers and constructors only gain absent keys. With ``since``, the time of a finished load
+    of the same feeds, only seasons changed after it are read. A rerun adds nothing, and one after a stop completes the load.
+    Returns table_name and row_count of each history table.
     """
     warehouse = warehouse.rstrip("/")
-    prior = read_table(spark, f"{warehouse}/quarantine", QUARANTINE_SCHEMA)
-    # The candidate rows feed every table; checkpointing them (to the shared
-    # checkpoint folder) computes them once and keeps each table's plan short.
-    h = History(feeds, as_of, prior_rejections=prior).materialize()
-    append_absent(spark, h.rejected_sessions, f"{warehouse}/quarantine", SESSION)
+    checkpoint_root(spark)
+    scope = None
+    if since is not None:
+        scope = changed_seasons(feeds, since, as_of).checkpoint(eager=True)
+        feeds = feeds.of_seasons(scope)
+    # Every table is built from the checked candidate rows, so they are computed once.
+    h = History(feeds, as_of).materialize()
+    sync_table(spark, h.rejected_sessions, f"{warehouse}/quarantine", SESSION, scope)
     append_absent(spark, history_violations(h), f"{warehouse}/constraint_violations", VIOLATION_KEY)
     for name in HISTORY_TABLES:
-        append_absent(spark, h.table(name), f"{warehouse}/{name}", TABLE_KEYS[name], PARTITIONED.get(name))
+        path, key, parts = f"{warehouse}/{name}", TABLE_KEYS[name], PARTITIONED.get(name)
+        if name in DECIDED_BY_SEASON:
+            sync_table(spark, h.table(name), path, key, scope, parts)
+        else:
+            append_absent(spark, h.table(name), path, key, parts)
+    finished = spark.createDataFrame([(as_timestamp_text(as_of),)], "t string").select(F.col("t").cast("timestamp_ntz").alias("as_of"))
+    append_absent(spark, finished, f"{warehouse}/loads", ["as_of"])
     return table_counts(spark, warehouse)
 
 
@@ -52,24 +90,15 @@ def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def read_history(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """A written history table with its columns in declared order.
-
-    The fact tables are partitioned by year, so without rows they have no file to take a schema from.
-    """
-    path = f"{warehouse.rstrip('/')}/{name}"
-    if name not in FACT_SCHEMAS:
-        return spark.read.parquet(path)
-    columns = [c.split()[0] for c in FACT_SCHEMAS[name].split(", ")]
-    return spark.read.schema(FACT_SCHEMAS[name]).parquet(path).select(*columns)
+def update_history(spark: SparkSession, feeds: Feeds, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Apply what landed after the last finished load; a first load when there was none."""
+    last = read_history(spark, warehouse, "loads").agg(F.max("as_of")).first()[0]
+    return load_history(spark, feeds, warehouse, as_of, since=last)
 
 
 def incremental_load(spark: SparkSession, feeds: Feeds, warehouse: str, cut="2026-01-01 00:00:00",
                      as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Load rows landed by ``cut`` (as of cut), then everything (as of ``as_of``).
-
-    The second step appends only absent keys, so rows written first keep their
-    first-landed values; the result equals one full load.
-    """
-    load_history(spark, feeds.landed_by(as_timestamp_text(cut)), warehouse, cut)
-    return load_history(spark, feeds, warehouse, as_of)
+    """Load rows landed by ``cut`` as a load at that time did, unless one has finished; then apply the rest at ``as_of``."""
+    if read_history(spark, warehouse, "loads").isEmpty():
+        load_history(spark, feeds.landed_by(as_timestamp_text(cut)), warehouse, cut)
+    return update_history(spark, feeds, warehouse, as_of)

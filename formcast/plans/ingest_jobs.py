@@ -60,7 +60,7 @@ def _append_table(spark: SparkSession, rows: DataFrame, name: str, key, warehous
     """Append the rows of ``rows`` whose key is absent from ``<warehouse>/<name>``; the table as read back."""
     path = f"{(warehouse or new_work_dir(spark, 'history')).rstrip('/')}/{name}"
     append_absent(spark, rows, path, key, PARTITIONED.get(name))
-    return read_written(spark, path, rows.schema)
+    return read_written(spark, path, rows.schema, key)
 
 
 def _insert(spark: SparkSession, root: str, name: str, as_of, warehouse: str | None,
@@ -78,11 +78,12 @@ def insert_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse:
     return _insert(spark, root, "results", as_of, warehouse)
 
 
-def scan_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The results table as the load writes it, read back with the feature job's columns."""
-    return history(spark, root, as_of).results.select(
-        "seq", "series_id", "race_year", "race_round", "session_type", "driver_id", "constructor_id", "grid",
-        "position", "points", "status")
+def scan_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The stored results table of ``warehouse``; without one, the feeds under ``root`` are loaded into a fresh one first."""
+    if warehouse is None:
+        warehouse = new_work_dir(spark, "history")
+        insert_facts(spark, root, as_of, warehouse)
+    return read_history(spark, warehouse, "results")
 
 
 def insert_quali_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
@@ -118,7 +119,7 @@ def insert_dimensions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, wareh
     for name in DIMENSIONS:
         rows = h.table(name)
         append_absent(spark, rows, f"{warehouse}/{name}", TABLE_KEYS[name], PARTITIONED.get(name))
-        counts.append((name, read_written(spark, f"{warehouse}/{name}", rows.schema).count()))
+        counts.append((name, read_history(spark, warehouse, name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -153,7 +154,7 @@ def history_backfill(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, wareho
 
 def incremental_history_load(spark: SparkSession, root: str, cut="2026-01-01 00:00:00", as_of=DEFAULT_AS_OF,
                              warehouse: str | None = None) -> DataFrame:
-    """Load up to ``cut``, then the rest; returns the results table."""
+    """Load what had landed by ``cut``, then apply the rest; returns the results table, which equals that of one full load."""
     warehouse = warehouse or new_work_dir(spark, "history-incremental")
     incremental_load(spark, Feeds.read(spark, root), warehouse, cut, as_of)
     return read_history(spark, warehouse, "results")

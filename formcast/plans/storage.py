@@ -1,9 +1,9 @@
-"""Idempotent table writes on plain Parquet folders.
+"""Restartable table writes on plain Parquet folders that only ever grow.
 
-A table is appended only with rows whose key is absent. The new rows are
-staged in a folder of their own before the append, because the anti-join reads
-the table being written. Every append is one Spark job, so a rerun after a stop
-repairs a partial load without doubling rows (one writer assumed).
+Every write to a table has a number, kept with its rows. append_absent adds rows whose key is absent. sync_table makes the table
+show exactly the given rows: rows it should no longer show are listed in a folder beside it, '<table>_withdrawn', and hide there
+until a later write adds them again. No written file is changed, so a rerun after a stop completes the write without doubling rows
+(one writer at a time is assumed).
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formcast.session import checkpoint_root
 
+LOAD = "load_number"
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -27,12 +29,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/formcast/{name}-{uuid.uuid4().hex[:12]}"
@@ -45,34 +41,69 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    if not path_exists(spark, path):
+def _same_key(key, right: str):
+    """Null-safe equality of every key column with its copy under the prefix ``right``."""
+    cond = F.lit(True)
+    for k in key:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"{right}{k}"))
+    return cond
+
+
+def _withdrawn(spark: SparkSession, path: str, schema: T.StructType, key) -> DataFrame | None:
+    folder = f"{path.rstrip('/')}_withdrawn"
+    if not path_exists(spark, folder):
         return None
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    fields = [schema[k] for k in key] + [T.StructField(LOAD, T.LongType())]
+    return spark.read.schema(T.StructType(fields)).parquet(folder)
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, key) -> DataFrame:
-    right = right.select(*[F.col(k).alias(f"_r_{k}") for k in key]).distinct()
-    cond = None
-    for k in key:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left_anti")
-
-
-def append_absent(spark: SparkSession, df: DataFrame, path: str, key, partition_by=None) -> int:
-    """Append the rows of ``df`` whose key is not in the table at ``path``; returns rows added."""
-    existing = read_table(spark, path, df.schema)
-    new = df if existing is None else _null_safe_anti(df, existing, key)
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    new.write.parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
-    added = staged.count()
-    if added or existing is None:
-        writer = staged.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    remove_own(spark, staging)
-    return added
+def read_table(spark: SparkSession, path: str, schema: T.StructType, key=None) -> DataFrame | None:
+    """The rows that the table shows, or None where there is no table. ``key`` names the key of a table kept by sync_table."""
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.LongType())])).parquet(path)
+    gone = _withdrawn(spark, path, schema, key) if key else None
+    if gone is not None:
+        last = gone.groupBy(*[F.col(k).alias(f"_gone_{k}") for k in key]).agg(F.max(LOAD).alias("_gone_load"))
+        rows = rows.join(last, _same_key(key, "_gone_") & (F.col("_gone_load") > F.coalesce(F.col(LOAD), F.lit(0))), "left_anti")
+    return rows.select(*schema.fieldNames())
+
+
+def _next_load(spark: SparkSession, *folders: str) -> int:
+    """One more than the greatest number of any write to the given folders."""
+    numbers = T.StructType([T.StructField(LOAD, T.LongType())])
+    last = [spark.read.schema(numbers).parquet(f).agg(F.max(LOAD)).first()[0] for f in folders if path_exists(spark, f)]
+    return 1 + max([n for n in last if n is not None], default=0)
+
+
+def _append(rows: DataFrame, path: str, load: int, partition_by=None) -> None:
+    writer = rows.withColumn(LOAD, F.lit(load).cast("long")).write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+def append_absent(spark: SparkSession, df: DataFrame, path: str, key, partition_by=None) -> None:
+    """Append the rows of ``df`` whose key the table at ``path`` does not show."""
+    path = path.rstrip("/")
+    shown = read_table(spark, path, df.schema, key)
+    if shown is not None:
+        keys = shown.select(*[F.col(k).alias(f"_shown_{k}") for k in key]).distinct()
+        df = df.join(keys, _same_key(key, "_shown_"), "left_anti")
+    _append(df, path, _next_load(spark, path, f"{path}_withdrawn"), partition_by)
+
+
+def sync_table(spark: SparkSession, df: DataFrame, path: str, key, scope: DataFrame | None = None, partition_by=None) -> None:
+    """Make the table at ``path`` show exactly the rows of ``df``.
+
+    With ``scope`` (distinct values of some columns), only rows of those values are compared, and ``df`` must hold no others. Rows
+    that are shown already stay as they were written. Withdrawals are written first: a stop between the two writes leaves rows
+    missing that the next run adds, never rows doubled.
+    """
+    path = path.rstrip("/")
+    shown = read_table(spark, path, df.schema, key)
+    load = _next_load(spark, path, f"{path}_withdrawn")
+    if shown is not None:
+        if scope is not None:
+            shown = shown.join(scope, scope.columns, "left_semi").select(*df.columns)
+        _append(shown.subtract(df).select(*key), f"{path}_withdrawn", load)
+        df = df.subtract(shown)
+    _append(df, path, load, partition_by)

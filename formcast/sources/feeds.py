@@ -7,7 +7,7 @@ being re-inferred, and column pruning reaches the Parquet scan.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -80,6 +80,12 @@ class Feeds:
         cut = F.lit(cut_text).cast("timestamp_ntz")
         return Feeds(*(getattr(self, name).filter(F.col("landed_at") <= cut) for name in FEED_TABLES))
 
+    def of_seasons(self, seasons: DataFrame) -> "Feeds":
+        """Only the schedule and session rows of the given seasons (series_id, race_year); lookups stay whole."""
+        keep = {name: getattr(self, name).join(seasons, ["series_id", "race_year"], "left_semi")
+                for name in ("schedule_feed", "session_results", "quali_results")}
+        return replace(self, **keep)
+
 
 def read_session_feed(
     spark: SparkSession,

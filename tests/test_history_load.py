@@ -1,10 +1,12 @@
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from formcast.operators.ingest import NATURAL_KEY, History
 from formcast.plans.history import HISTORY_TABLES, incremental_load, load_history, read_history
-from formcast.plans.storage import append_absent, new_work_dir
+from formcast.plans.storage import append_absent, new_work_dir, read_table, sync_table
 from formcast.sources.feeds import Feeds
 
 
@@ -22,7 +24,7 @@ def test_backfill_twice_adds_nothing(spark, data_dir):
     assert _rows(read_history(spark, warehouse, "results")) == results_before
     expected = History(feeds).results
     assert results_before == _rows(expected.select(*read_history(spark, warehouse, "results").columns))
-    quarantine = spark.read.parquet(f"{warehouse}/quarantine")
+    quarantine = read_history(spark, warehouse, "quarantine")
     assert quarantine.count() == History(feeds).rejected_sessions.count()
 
 
@@ -38,9 +40,31 @@ def test_restart_after_partial_load_completes_without_doubles(spark, data_dir):
     assert got.count() == got.select(*NATURAL_KEY).distinct().count() == h.results.count()
 
 
-def test_incremental_load_equals_full_load(spark, data_dir):
-    feeds = Feeds.read(spark, os.path.join(data_dir, "sf0.01"))
+@pytest.mark.parametrize("cut", ["2017-01-01 00:00:00", "2023-06-01 00:00:00"])
+def test_incremental_load_equals_full_load(spark, data_dir, cut):
+    feeds = Feeds.read(spark, os.path.join(data_dir, "odd"))
     warehouse = new_work_dir(spark, "test-incremental")
-    incremental_load(spark, feeds, warehouse, cut="2025-06-01 00:00:00")
-    got = read_history(spark, warehouse, "results")
-    assert _rows(got) == _rows(History(feeds).results.select(*got.columns))
+    incremental_load(spark, feeds, warehouse, cut)
+    full = History(feeds).materialize()
+    for name, rows in (("results", full.results), ("qualifying", full.qualifying), ("races", full.races),
+                       ("quarantine", full.rejected_sessions)):
+        got = read_history(spark, warehouse, name)
+        assert Counter(map(str, got.collect())) == Counter(map(str, rows.select(*got.columns).collect())), name
+
+
+def test_later_rows_withdraw_a_loaded_session_and_can_bring_it_back(spark):
+    path, schema = f"{new_work_dir(spark, 'test-sync')}/table", "season int, driver string, points double"
+
+    def shown(rows, season=None):
+        df = spark.createDataFrame(rows, schema)
+        scope = None if season is None else spark.createDataFrame([(season,)], "season int")
+        sync_table(spark, df, path, ["season", "driver"], scope)
+        return set(map(tuple, read_table(spark, path, df.schema, ["season", "driver"]).collect()))
+
+    first = {(1, "a", 1.0), (1, None, 2.0), (2, "b", 3.0)}
+    assert shown(list(first)) == first
+    assert shown([(1, "a", 5.0)], season=1) == {(1, "a", 5.0), (2, "b", 3.0)}
+    assert shown([(1, "a", 1.0), (1, None, 2.0)], season=1) == first
+    assert shown([], season=2) == {(1, "a", 1.0), (1, None, 2.0)}
+    assert shown(list(first)) == first
+    assert spark.read.parquet(path).count() == 7  # the rows added by each call: 3, 1, 2, 0, 1

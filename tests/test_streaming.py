@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -7,7 +8,8 @@ from formcast.plans.storage import new_work_dir
 from formcast.sources import documents as docs
 from formcast.operators import standings as sx
 from formcast.sources.feeds import Feeds, read_table
-from formcast.streaming.results_ingest import read_results, start_results_stream
+from formcast.plans.history import read_history
+from formcast.streaming.results_ingest import start_results_stream
 from formcast.streaming.standings_upsert import current_table, start_standings_stream
 
 
@@ -25,27 +27,27 @@ def _split_by(df, column, parts, out):
         lo = hi
 
 
-def test_results_stream_restart_gives_one_full_load(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    feeds = Feeds.read(spark, root)
+def test_results_stream_with_cut_sessions_and_a_restart_equals_one_full_load(spark, data_dir):
+    feeds = Feeds.read(spark, os.path.join(data_dir, "odd"))
     work = new_work_dir(spark, "test-stream-results")
-    landed = feeds.session_results.withColumn("_t", F.unix_micros(F.col("landed_at").cast("timestamp")))
-    _split_by(landed, "_t", 4, f"{work}/landed")
+    # cars are dealt to three files, so that every session arrives in pieces, bad rows often after good ones
+    for i in range(3):
+        part = feeds.session_results.filter(F.pmod(F.hash("DriverNumber"), F.lit(3)) == i)
+        part.coalesce(1).write.parquet(f"{work}/landed/part{i}")
     files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(f"{work}/landed") for f in fs if f.endswith(".parquet"))
-    inbox = f"{work}/inbox"
+    inbox, warehouse, checkpoint = f"{work}/inbox", f"{work}/tables", f"{work}/checkpoint"
     os.makedirs(inbox)
-    warehouse, checkpoint = f"{work}/tables", f"{work}/checkpoint"
-    for i, f in enumerate(files[:2]):
-        os.link(f, f"{inbox}/session_results-{i}.parquet")
+    os.link(files[0], f"{inbox}/part-0.parquet")
     start_results_stream(spark, inbox, feeds, warehouse, checkpoint).awaitTermination()
-    for i, f in enumerate(files[2:], start=2):
-        os.link(f, f"{inbox}/session_results-{i}.parquet")
+    for i, f in enumerate(files[1:], start=1):
+        os.link(f, f"{inbox}/part-{i}.parquet")
     # restart on the same checkpoint, then once more with nothing new
     start_results_stream(spark, inbox, feeds, warehouse, checkpoint).awaitTermination()
     start_results_stream(spark, inbox, feeds, warehouse, checkpoint).awaitTermination()
-    got = read_results(spark, warehouse)
+    got = read_history(spark, warehouse, "results")
     expected = History(feeds).results
-    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+    assert Counter(map(str, got.collect())) == Counter(map(str, expected.select(*got.columns).collect()))
+    assert os.path.isdir(f"{warehouse}/results_withdrawn")
 
 
 def test_standings_stream_keeps_latest_valid_document(spark, data_dir):

@@ -9,7 +9,8 @@ from formcast.operators.ingest import History
 from formcast.plans.history import load_history
 from formcast.plans.storage import new_work_dir
 from formcast.sources.feeds import Feeds, read_session_feed
-from formcast.streaming.results_ingest import read_results, start_results_stream
+from formcast.plans.history import read_history
+from formcast.streaming.results_ingest import start_results_stream
 
 
 def test_stream_reads_a_folder_of_part_files(spark, data_dir):
@@ -17,7 +18,7 @@ def test_stream_reads_a_folder_of_part_files(spark, data_dir):
     work = new_work_dir(spark, "test-stream-folder")
     feeds.session_results.repartition(2).write.parquet(f"{work}/session_results.parquet")
     start_results_stream(spark, f"{work}/session_results.parquet", feeds, f"{work}/tables", f"{work}/checkpoint", max_files_per_trigger=10).awaitTermination()
-    got = read_results(spark, f"{work}/tables")
+    got = read_history(spark, f"{work}/tables", "results")
     assert got.count() > 0 and sorted(got.collect()) == sorted(History(feeds).results.select(*got.columns).collect())
 
 
