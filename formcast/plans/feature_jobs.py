@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formcast.operators import features as fx
 from formcast.operators import profiles as px
 from formcast.operators import standings as sx
 from formcast.operators.ingest import NATURAL_KEY
 from formcast.operators.schedule import DEFAULT_AS_OF
+from formcast.plans.history import load_history, read_history, update_history
 from formcast.plans.ingest_jobs import HISTORY_SQL_CTES, history
-from formcast.plans.storage import new_work_dir
+from formcast.plans.storage import (
+    append_absent, changed_since, last_load, new_work_dir, read_table, stored, sync_table,
+)
+from formcast.session import as_timestamp_text
+from formcast.sources.feeds import Feeds
 
 
 def _loaded(spark, root, as_of=DEFAULT_AS_OF, materialize: bool = True):
@@ -82,6 +89,40 @@ def feature_table(spark: SparkSession, root: str, scope: str = "entity", out: st
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
+def update_features(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Bring the feature table under ``warehouse`` up to date from the stored results and qualifying tables, and return it.
+
+    Form reaches across seasons, so every series with facts written or withdrawn since the last update is computed anew; only rows
+    that differ are written. The facts seen are noted last, so a stopped update is done again.
+    """
+    warehouse = warehouse.rstrip("/")
+    facts = ["results", "qualifying"]
+    now = {name: last_load(spark, f"{warehouse}/{name}") for name in facts}
+    noted = T.StructType([T.StructField(name, T.LongType()) for name in facts])
+    seen = read_table(spark, f"{warehouse}/features_seen", noted)
+    before = {name: 0 if seen is None else seen.agg(F.max(name)).first()[0] or 0 for name in facts}
+    series = [changed_since(spark, f"{warehouse}/{name}", T.StructField("series_id", T.StringType()), before[name]) for name in facts]
+    scope = series[0].union(series[1]).distinct().checkpoint(eager=True)
+    table = fx.feature_table(*[read_history(spark, warehouse, name).join(scope, "series_id", "left_semi") for name in facts])
+    if now != before:
+        sync_table(spark, stored(table, "features"), f"{warehouse}/features", NATURAL_KEY, scope, ["race_year"])
+        append_absent(spark, spark.createDataFrame([tuple(now.values())], noted), f"{warehouse}/features_seen", facts)
+    written = read_table(spark, f"{warehouse}/features", table.schema, NATURAL_KEY)
+    return spark.createDataFrame([], table.schema) if written is None else written
+
+
+def refresh_feature_table(spark: SparkSession, root: str, cut="2026-01-01 00:00:00", as_of=DEFAULT_AS_OF,
+                          warehouse: str | None = None) -> DataFrame:
+    """Load what had landed by ``cut`` and write its features, apply the rest, and bring the features up to date."""
+    warehouse = warehouse or new_work_dir(spark, "history-features")
+    feeds = Feeds.read(spark, root)
+    if read_history(spark, warehouse, "loads").isEmpty():
+        load_history(spark, feeds.landed_by(as_timestamp_text(cut)), warehouse, cut)
+        update_features(spark, warehouse)
+    update_history(spark, feeds, warehouse, as_of)
+    return update_features(spark, warehouse)
+
+
 def training_frame(spark: SparkSession, root: str) -> DataFrame:
     return fx.training_frame(fx.feature_table(*_loaded(spark, root)))
 
@@ -234,6 +275,8 @@ SELECT series_id, race_year, race_round, session_type, driver_id, points,
 FROM features
 """
 
+REFRESH_FEATURE_TABLE_SQL = FEATURE_TABLE_SQL
+
 LATEST_TEAM_SQL = FEATURE_SQL_CTES + """
 SELECT series_id, driver_id, t.constructor_id, t.race_year, t.race_round FROM (
   SELECT series_id, driver_id,

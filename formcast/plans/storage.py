@@ -69,11 +69,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, key=None) -
     return rows.select(*schema.fieldNames())
 
 
-def _next_load(spark: SparkSession, *folders: str) -> int:
-    """One more than the greatest number of any write to the given folders."""
+def last_load(spark: SparkSession, path: str) -> int:
+    """The number of the last write to the table at ``path``, 0 before the first."""
     numbers = T.StructType([T.StructField(LOAD, T.LongType())])
-    last = [spark.read.schema(numbers).parquet(f).agg(F.max(LOAD)).first()[0] for f in folders if path_exists(spark, f)]
-    return 1 + max([n for n in last if n is not None], default=0)
+    folders = [f for f in (path, f"{path}_withdrawn") if path_exists(spark, f)]
+    last = [spark.read.schema(numbers).parquet(f).agg(F.max(LOAD)).first()[0] for f in folders]
+    return max([n for n in last if n is not None], default=0)
+
+
+def changed_since(spark: SparkSession, path: str, column: T.StructField, load: int) -> DataFrame:
+    """Distinct values of one key column in rows written or withdrawn after write number ``load``."""
+    schema = T.StructType([column, T.StructField(LOAD, T.LongType())])
+    values = spark.createDataFrame([], schema)
+    for folder in (path, f"{path}_withdrawn"):
+        if path_exists(spark, folder):
+            values = values.unionByName(spark.read.schema(schema).parquet(folder).select(*schema.fieldNames()))
+    return values.filter(F.col(LOAD) > load).select(column.name).distinct()
 
 
 def _append(rows: DataFrame, path: str, load: int, partition_by=None) -> None:
@@ -88,7 +99,7 @@ def append_absent(spark: SparkSession, df: DataFrame, path: str, key, partition_
     if shown is not None:
         keys = shown.select(*[F.col(k).alias(f"_shown_{k}") for k in key]).distinct()
         df = df.join(keys, _same_key(key, "_shown_"), "left_anti")
-    _append(df, path, _next_load(spark, path, f"{path}_withdrawn"), partition_by)
+    _append(df, path, last_load(spark, path) + 1, partition_by)
 
 
 def sync_table(spark: SparkSession, df: DataFrame, path: str, key, scope: DataFrame | None = None, partition_by=None) -> None:
@@ -100,7 +111,7 @@ def sync_table(spark: SparkSession, df: DataFrame, path: str, key, scope: DataFr
     """
     path = path.rstrip("/")
     shown = read_table(spark, path, df.schema, key)
-    load = _next_load(spark, path, f"{path}_withdrawn")
+    load = last_load(spark, path) + 1
     if shown is not None:
         if scope is not None:
             shown = shown.join(scope, scope.columns, "left_semi").select(*df.columns)
