@@ -2,7 +2,7 @@
 
 A gear hash of the last 16 bytes decides where chunks may open and close, so the cuts move with the text when something is
 put in before it. From every opening cut a chunk runs to the first closing cut at least ``MIN_BYTES`` further on. Chunks
-are compared by digest; those found in two or more documents are merged to the repeated spans of each document. A shared
+are compared by digest; those found in two or more documents make up the repeated spans of each document. A shared
 passage holds a whole chunk as soon as it has one opening cut in its first part: passages of 50 words are missed less than once in a hundred.
 """
 
@@ -12,8 +12,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm.common import read_table, text_slices, written
@@ -67,21 +68,71 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "digest long, doc_id long, start int, size int")
 
 
+def settled_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray, first_doc: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row of the document, start, end and first_doc of the spans that chunks sorted by document cover.
+
+    Where chunks overlap, the smallest first_doc holds. A span ends where that changes. Each chunk covers a run of
+    the pieces between all edges; it is noted for two blocks of a power of two that make up the run, and blocks are halved to pieces.
+    """
+    opens = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
+    base = np.repeat(np.arange(len(opens)), np.diff(np.r_[opens, len(doc)])) << 32
+    edges = np.unique(np.r_[base + start, base + end])
+    a, b = np.searchsorted(edges, base + start), np.searchsorted(edges, base + end)
+    level = np.frexp(b - a)[1] - 1
+    none = np.iinfo(np.int64).max
+    least = np.full(len(edges), none)
+    for k in range(level.max(), -1, -1):
+        here = level == k
+        np.minimum.at(least, a[here], first_doc[here])
+        np.minimum.at(least, b[here] - (1 << k), first_doc[here])
+        if k:
+            half = 1 << (k - 1)
+            least = np.minimum(least, np.r_[np.full(half, none), least[:-half]])
+    turns = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    low, high, least = edges[turns[:-1]], edges[turns[1:]], least[turns[:-1]]
+    low, high, least = (x[least != none] for x in (low, high, least))
+    return opens[low >> 32], low & 0xFFFFFFFF, high - (low >> 32 << 32), least
+
+
+def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of whole documents; the last document of a batch may go on in the next one."""
+
+    def settled(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        row, *found = settled_spans(_ids(table), *(table[c].to_numpy() for c in ("start", "end", "first_doc")))
+        ids = table["doc_id"].take(pa.array(row)).combine_chunks()
+        return pa.RecordBatch.from_arrays([ids, *map(pa.array, found)], names=["doc_id", "start", "end", "first_doc"])
+
+    pending = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = _ids(batch)
+        last = int(np.searchsorted(ids, ids[-1]))
+        if last:
+            yield settled([*pending, batch.slice(0, last)])
+            pending = []
+        pending.append(batch.slice(last))
+    if pending:
+        yield settled(pending)
+
+
+def _ids(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return pc.fill_null(rows["doc_id"], np.iinfo(np.int64).min).to_numpy()
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, first_doc, kept) for every span of a document that other documents hold too.
 
-    Places are bytes of the UTF-8 text. ``first_doc`` is the smallest doc_id with a part of the span; ``kept`` marks the
-    spans that stay when each passage is kept once, in that document. Texts under ``MIN_BYTES`` have no spans, nor do
-    passages that repeat in one document only. Rows that repeat an id count as one document.
+    Places are bytes of the UTF-8 text. ``first_doc`` is the smallest doc_id that shares the span, and a new span starts
+    where it changes; ``kept`` marks the spans that stay when each passage is kept once, in that document. Texts under
+    ``MIN_BYTES`` have no spans, nor do passages that repeat in one document only. Rows that repeat an id count as one document.
     """
     found = written(chunks(docs), "chunks")
     shared = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("_last")).where("first_doc < _last").drop("_last")
-    spans = found.join(shared, "digest").withColumn("end", F.col("start") + F.col("size"))
-    along = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("_opens", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))).withColumn("_span", F.sum("_opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = spans.groupBy("doc_id", "_span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc").alias("first_doc"))
-    return merged.select("doc_id", "start", "end", "first_doc", (F.col("doc_id") == F.col("first_doc")).alias("kept"))
+    spans = found.join(shared, "digest").select("doc_id", F.col("start").cast("long"), (F.col("start").cast("long") + F.col("size")).alias("end"), "first_doc")
+    spans = spans.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(_settle, "doc_id long, start long, end long, first_doc long")
+    return spans.select("doc_id", F.col("start").cast("int"), F.col("end").cast("int"), "first_doc", (F.col("doc_id") == F.col("first_doc")).alias("kept"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

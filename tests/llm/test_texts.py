@@ -120,6 +120,31 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert substrings.repeated_spans(table.limit(0)).count() == 0
 
 
+def test_copies_that_share_a_passage_with_another_document_keep_the_rest_once(spark):
+    before, common, after = (prose(n, 80) for n in (21, 22, 23))
+    copy = f"{before} {common} {after}"
+    texts = {1: f"{prose(24, 60)} {common} {prose(25, 60)}", 2: copy, 3: copy}
+    left = {d: bytearray(t.encode()) for d, t in texts.items()}
+    for r in substrings.repeated_spans(frame(spark, [*texts.items()])).collect():
+        if not r.kept:
+            left[r.doc_id][r.start : r.end] = b"#" * (r.end - r.start)
+    for passage in (before, common, after):
+        assert [d for d in texts if passage[150:-150].encode() in left[d]] == [1 if passage == common else 2]
+
+
+def test_spans_take_the_smallest_first_document_of_each_byte():
+    rng = np.random.default_rng(2)
+    doc = np.sort(rng.integers(0, 9, 200))
+    start, first = rng.integers(0, 900, 200), rng.integers(0, 5, 200)
+    end = start + rng.integers(1, 90, 200)
+    plain = {}
+    for d, a, b, f in zip(doc, start, end, first):
+        plain |= {(d, x): min(f, plain.get((d, x), f)) for x in range(a, b)}
+    row, *spans = substrings.settled_spans(doc, start, end, first)
+    found = [((doc[r], x), f) for r, a, b, f in zip(row, *spans) for x in range(a, b)]
+    assert len(found) == len(plain) and dict(found) == plain
+
+
 def test_license_places_and_labels(spark):
     mit = "Released under the MIT License. Also UNDER the mit-license"
     long = licenses.NOTICES["bsd"][0].split()
