@@ -4,9 +4,8 @@ The model is a trie of byte contexts. A symbol is predicted from the longest con
 followed that context, the model escapes to the next shorter one, where the symbols that the longer context could have
 predicted are excluded. Escape weights follow method D: each known symbol gives half a count to the escape.
 
-Training counts the symbol strings of every order in all training texts with one distributed aggregation. The trie keeps
-the ``max_nodes`` most frequent strings (the count that decides is found from a histogram), so its size has a bound
-whatever the corpus; what is pruned adds to the escape weight of its context, so probabilities still sum to one.
+Training counts the symbol strings of every order in all training texts with one distributed aggregation. The trie holds
+every string counted, also those seen once, so it grows with the corpus: about 40 to 60 bytes a string in each scoring process.
 Because the trained trie never changes, all exclusions are folded into a few numbers per context when it is compiled.
 """
 
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from formcast.llm.common import FIRST_WORD_KEY, LOWER, MIX, keyed_bucket, read_table, text_slices, word_keys, written
 
 ORDER = 5
-MAX_NODES = 1_000_000
 MAX_WORDS = 500_000
 SCORE_BYTES = 1 << 20
 _EMPTY = np.uint64(255 << 56)  # stands for the empty context in the table, where zero marks a free slot
@@ -230,17 +228,17 @@ def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
 
 
-def train(texts: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES, max_words: int = MAX_WORDS) -> Model:
+def train(texts: DataFrame, order: int = ORDER, max_words: int = MAX_WORDS) -> Model:
     """Count contexts and words of all texts in the column ``text`` and compile the model.
 
-    The trie holds at most ``max_nodes`` strings. At most ``max_words`` word counts travel with the model; the rest stay
+    The trie holds every string. At most ``max_words`` word counts travel with the model; the rest stay
     in the counts table, which scoring joins. No texts at all give a model in which every byte is equally likely.
     """
     counts = texts.select("text").mapInArrow(_count_strings(order), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     counts = written(counts, "text-counts")
     words = counts.where("key < 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    trie = compile_trie(*_collected(_most_frequent(counts.where("key > 0"), max_nodes)), order)
+    trie = compile_trie(*_collected(counts.where("key > 0")), order)
     keys, n = _collected(_most_frequent(words, max_words))
     return Model(trie, Index(keys), np.r_[n, 0], tokens, distinct, words)
 

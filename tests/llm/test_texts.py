@@ -74,6 +74,13 @@ def test_context_model_is_a_distribution_and_base_counts_are_exact(spark):
     assert language_model.score(docs.select("doc_id", "text"), empty).count() == docs.count()
 
 
+def test_contexts_seen_once_count_however_many_there_are(spark):
+    letters = np.random.default_rng(6).integers(33, 123, (20, 25_000), dtype=np.uint8)  # over a million distinct strings
+    docs = frame(spark, [(n, bytes(row).decode().lower()) for n, row in enumerate(letters)])
+    scored = language_model.score(docs.select("doc_id", "text"), language_model.train(docs)).collect()
+    assert len(scored) == 20 and all(r.score > -0.5 * 25_000 for r in scored)
+
+
 def test_simhash_groups_match_all_pairs(spark):
     base = prose(3, 120).split()
     near = [(n, " ".join(base[:n] + ["new"] + base[n + 1 :])) for n in range(60)]
