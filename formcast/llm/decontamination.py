@@ -47,7 +47,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     repeat an id count as one document or item.
     """
     items = written(benchmark.select("item_id", split_words(F.col("text"), _SEPARATORS).alias("words")).where(F.size("words") >= WINDOW), "benchmark-items")
-    seeds = written(rolling_hashes(items, *SEEDS).select("hash", "item_id", F.col("place").alias("item_place")).distinct(), "benchmark-seeds")
+    sized = items.withColumn("item_size", F.size("words"))
+    seeds = written(rolling_hashes(sized, *SEEDS).select("hash", "item_id", F.col("place").alias("item_place"), "item_size").distinct(), "benchmark-seeds")
     blocks = max(1, -(-seeds.count() // BLOCK_ROWS))
     words = docs.select("doc_id", split_words(F.col("text"), _SEPARATORS).alias("words"))
     hits = reduce(DataFrame.unionByName, (_hits(words, seeds.where(F.pmod("hash", F.lit(blocks)) == b)) for b in range(blocks)))
@@ -66,8 +67,7 @@ def _hits(words: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     start = F.col("place") - F.col("item_place")
     stretch = F.slice("words", F.greatest(F.lit(0), start) + 1, F.col("item_size") + F.least(F.lit(0), start))
-    sized = seeds.join(seeds.groupBy("item_id").agg((F.max("item_place") + WINDOW).alias("item_size")), "item_id")
-    return rolling_hashes(words, *SEEDS).join(F.broadcast(sized), "hash").select("doc_id", "item_id", start.alias("start"), stretch.alias("stretch"))
+    return rolling_hashes(words, *SEEDS).join(F.broadcast(seeds), "hash").select("doc_id", "item_id", start.alias("start"), stretch.alias("stretch"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

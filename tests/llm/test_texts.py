@@ -45,6 +45,15 @@ def test_contaminated_documents_survive_changed_words(spark):
     assert decontamination.find_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def test_blocks_of_seeds_find_what_one_block_finds(spark, monkeypatch):
+    items = [prose(300 + n, 16).split() for n in range(100)]
+    docs = frame(spark, [(n, prose(500 + n, 20) + " " + " ".join("other" if k in (6, 8, 10) else w for k, w in enumerate(i)) + " end") for n, i in enumerate(items)])
+    bench = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    whole = {tuple(r) for r in decontamination.find_overlaps(docs, bench).collect()}
+    monkeypatch.setattr(decontamination, "BLOCK_ROWS", 300)
+    assert len(whole) > 50 and {tuple(r) for r in decontamination.find_overlaps(docs, bench).collect()} == whole
+
+
 def test_context_model_is_a_distribution_and_base_counts_are_exact(spark):
     docs = frame(spark, [(n, prose(n, 40, 50)) for n in range(40)] + ODD)
     model = language_model.train(docs.where("doc_id < 30"), max_words=20)
