@@ -1,9 +1,9 @@
 """Passages that repeat across documents, found by content-defined chunking with a gear rolling hash.
 
-A gear hash of the last 16 bytes decides where chunks may open and close, so the cuts move with the text when something is
-put in before it. From every opening cut a chunk runs to the first closing cut at least ``MIN_BYTES`` further on. Chunks
-are compared by digest; those found in two or more documents make up the repeated spans of each document. A shared
-passage holds a whole chunk as soon as it has one opening cut in its first part: passages of 50 words are missed less than once in a hundred.
+A chunk of ``MIN_BYTES`` opens wherever the gear hash of the next 16 bytes is the smallest of some ``WINDOW`` places in a row,
+so the cuts move with the text when something is put in before it. Chunks are compared by digest; those found in two or
+more documents make up the repeated spans of each document. A shared passage of ``MIN_BYTES + WINDOW - 1`` bytes (191) always
+holds a whole chunk, because the smallest hash of its first places opens one in every document.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from formcast.llm.common import read_table, text_slices, written
 
 MIN_BYTES = 128
-#: An opening cut falls on one byte in 32 on average, a closing cut on one in 8.
-OPEN_BITS, CLOSE_BITS = 5, 3
+#: Places of which the smallest hash opens a chunk, a power of two; on average one byte in 32 does.
+WINDOW = 64
 _REACH = 16
 _GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
 
@@ -36,24 +36,31 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """The smallest or largest of each ``WINDOW`` values in a row."""
+    reach = 1
+    while reach < WINDOW:
+        values, reach = pick(values[:-reach], values[reach:]), 2 * reach
+    return values
+
+
 def chunk_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first byte and end of every chunk of the texts that start at ``at``. The first chunk opens with the text."""
-    hashes = gear_hash(data)
-    cuts = np.flatnonzero(hashes >> np.uint32(32 - CLOSE_BITS) == 0) + 1
-    opens = np.flatnonzero(hashes >> np.uint32(32 - OPEN_BITS) == 0) + 1
-    row = np.searchsorted(at, opens, side="right") - 1
-    own = opens - at[row] >= _REACH  # else the hash holds bytes of the text before
-    rows = np.arange(len(at) - 1)
-    first, row = np.r_[at[:-1], opens[own]], np.r_[rows, row[own]]
-    last = np.r_[cuts, len(data)][np.searchsorted(cuts, first + MIN_BYTES)]
-    stop = at[1:][np.minimum(row, len(rows) - 1)]
-    last = np.minimum(last, stop)
-    whole = (row < len(rows)) & (last - first >= MIN_BYTES)
-    return row[whole], first[whole], last[whole]
+    """Row, first byte and end of every chunk of the texts that start at ``at``. Each text also opens and ends with a chunk."""
+    if len(data) < MIN_BYTES:
+        return (np.zeros(0, np.int64),) * 3
+    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    ahead = gear_hash(data)[_REACH - 1 :]
+    least = _sliding(ahead, np.minimum)
+    least[row[: len(least)] != row[-len(least) :]] = 0  # windows that reach into the next text open nothing
+    opens = np.flatnonzero(ahead == _sliding(np.pad(least, WINDOW - 1), np.maximum))
+    opens = opens[opens + MIN_BYTES <= at[row[opens] + 1]]
+    long = np.diff(at) >= MIN_BYTES
+    first = np.unique(np.r_[at[:-1][long], opens, at[1:][long] - MIN_BYTES])
+    return row[first], first, first + MIN_BYTES
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """(digest, doc_id, start, size) of every chunk, in bytes of the UTF-8 text."""
+    """(digest, doc_id, start, size) of every chunk, in bytes of the UTF-8 text. Equal chunks that touch, as in a long line of dashes, are one row."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
@@ -61,6 +68,9 @@ def chunks(docs: DataFrame) -> DataFrame:
             row, first, last = chunk_bounds(data, at)
             raw = data.tobytes()
             found = np.fromiter((digest(raw[a:b]) for a, b in zip(first.tolist(), last.tolist())), np.uint64, len(first))
+            goes_on = (found[1:] == found[:-1]) & (row[1:] == row[:-1]) & (first[1:] <= last[:-1])
+            opens, ends = np.r_[True, ~goes_on][: len(found)], np.r_[~goes_on, True][: len(found)]
+            found, row, first, last = found[opens], row[opens], first[opens], last[ends]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array((first - at[row]).astype(np.int32)), pa.array((last - first).astype(np.int32))],
                 names=["digest", "doc_id", "start", "size"])

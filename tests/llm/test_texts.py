@@ -148,6 +148,16 @@ def test_copies_that_share_a_passage_with_another_document_keep_the_rest_once(sp
         assert [d for d in texts if passage[150:-150].encode() in left[d]] == [1 if passage == common else 2]
 
 
+def test_every_passage_of_191_bytes_holds_a_common_chunk():
+    passages = [prose(n, 40)[:191] for n in range(500)]
+    found = []
+    for side in (10_000, 20_000):
+        texts = [f"{prose(side + n, 20 + n % 7)} {p} {prose(side - n - 1, 20)}".encode() for n, p in enumerate(passages)]
+        raw, at = b"".join(texts), np.r_[0, np.cumsum([*map(len, texts)])]
+        found.append({(r, raw[a:b]) for r, a, b in zip(*substrings.chunk_bounds(np.frombuffer(raw, np.uint8), at))})
+    assert {r for r, _ in found[0] & found[1]} == {*range(500)}
+
+
 def test_spans_take_the_smallest_first_document_of_each_byte():
     rng = np.random.default_rng(2)
     doc = np.sort(rng.integers(0, 9, 200))
