@@ -21,6 +21,8 @@ WORD_BUCKETS = 1 << 16
 BINS = 16
 #: Labelled documents that a machine is fitted to at most.
 SAMPLE_ROWS = 12_000
+#: Columns of documents that are read besides the text.
+METADATA = ("n_chars",)
 
 _letters = np.zeros(256, bool)
 _letters[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -158,18 +160,18 @@ def _held_out() -> Column:
 
 
 def _fitted(docs: DataFrame, labels: DataFrame) -> Machine:
-    return train(docs, labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")))
+    return train(docs, labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")), METADATA)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """``docs`` without those that score under ``least``; one labelled document in five takes no part in the fit."""
-    scored = score(docs.select("doc_id", "text"), _fitted(docs, labels))
+    scored = score(docs.select("doc_id", "text", *METADATA), _fitted(docs, labels))
     rejected = written(scored.where(F.col("score") < least).select("doc_id").distinct(), "low-quality")
     return docs.join(small_enough(rejected), "doc_id", "left_anti").select(*docs.columns)
 
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality score of every document, from its text alone."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    """Quality score of every document, from its text and metadata."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", *METADATA)
     scored = score(docs, _fitted(docs, read_table(spark, root, "labels")))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -197,6 +197,13 @@ def test_quality_is_learned_from_structure(spark):
     assert {r.score for r in blank.collect()} == {0.5}
 
 
+def test_quality_reads_metadata(spark):
+    docs = frame(spark, [(n, prose(1, 60)) for n in range(600)]).withColumn("n_chars", F.when(F.col("doc_id") % 2 == 0, 100).otherwise(90_000).cast("long"))
+    labels = spark.createDataFrame([(n, float(n % 2 == 0)) for n in range(600)], "doc_id long, quality double")
+    kept = {r.doc_id for r in quality.drop_low_quality(docs, labels).collect()}
+    assert np.mean([(n in kept) == (n % 2 == 0) for n in range(600) if crc32(str(n).encode()) % 5 == 0]) > 0.95
+
+
 def test_pairwise_sum_identity():
     rng = np.random.default_rng(1)
     machine = quality.Machine(0.5, rng.normal(size=9), rng.normal(size=(9, 3)))
