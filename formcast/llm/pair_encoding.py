@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -66,13 +67,14 @@ class PairEncoder:
             self.rank[pair], self.halves[whole] = rank, pair
             if broken.intersection(pair) or self._first_merge_across(*pair) != rank:
                 broken.add(whole)  # merging its text never ends in this token
+        usable = {plain(text): token for text, token in vocabulary.items() if token not in broken and (token in self.halves or len(plain(text).rstrip(_END)) == 1)}
         self.matcher = ahocorasick.Automaton()
-        for text, token in vocabulary.items():
-            text = plain(text)
-            if token not in broken and (token in self.halves or len(text.rstrip(_END)) == 1):
-                self.matcher.add_word(text, token)
+        for text, token in usable.items():
+            self.matcher.add_word(text, (token, len(text) - 1))
         self.matcher.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        prefixes = lambda text: (usable.get(text[:n]) for n in range(len(text) - 1, 0, -1))
+        self.shorter = {token: next((t for t in prefixes(text) if t is not None), None) for text, token in usable.items()}
+        self.compatible: dict[int, bool] = {}
         self.words = _Memory(self._cover)
 
     def _first_merge_across(self, left: int, right: int) -> int | None:
@@ -95,32 +97,36 @@ class PairEncoder:
             left = self.halves[left][1]
 
     def _fits(self, left: int, right: int) -> bool:
-        known = self.compatible.get((left, right))
+        pair = left << 32 | right
+        known = self.compatible.get(pair)
         if known is None:
             if len(self.compatible) >= 4 * REMEMBERED:
                 self.compatible.clear()
-            known = self.compatible[left, right] = self._first_merge_across(left, right) is None
+            known = self.compatible[pair] = self._first_merge_across(left, right) is None
         return known
 
     def _cover(self, word: str) -> bytes:
         word += self.end
-        untried = [[] for _ in word]  # tokens that start at each place, the longest last
-        for last, token in self.matcher.iter(word):
-            untried[last + 1 - self.size[token]].append(token)
-        failed, path, place = bytearray(len(word) + 1), [], 0
-        while place < len(word):
-            while untried[place]:
-                token = untried[place].pop()
-                if not failed[place + self.size[token]] and (not path or self._fits(path[-1], token)):
-                    path.append(token)
-                    place += self.size[token]
-                    break
+        longest = [None] * len(word)
+        for last, (token, before) in self.matcher.iter(word):  # a longer match from the same place ends later
+            longest[last - before] = token
+        size, end, failed, path, place = self.size, len(word), set(), [], 0
+        token = longest[0] if word else None
+        while place < end:
+            while token is not None and (place + size[token] in failed or path and not self._fits(path[-1], token)):
+                token = self.shorter[token]
+            if token is not None:
+                path.append(token)
+                place += size[token]
+                token = longest[place] if place < end else None
+            elif path:
+                failed.add(place)
+                token = path.pop()
+                place -= size[token]
+                token = self.shorter[token]
             else:
-                if not path:
-                    raise ValueError("the vocabulary has no token for a character")
-                failed[place] = 1
-                place -= self.size[path.pop()]
-        return np.array(path, "<u4").tobytes()
+                raise ValueError("the vocabulary has no token for a character")
+        return struct.pack(f"<{len(path)}I", *path)
 
 
 class TextCoder:
@@ -145,6 +151,8 @@ class TextCoder:
     def _part(self, part: bytes) -> bytes:
         text, tokens, at = part.decode("utf-8", "replace"), [], 0
         words = lambda plain: [self.encoder.words[word] for word, _ in self.split(self.normal(plain))]
+        if not self.marks.search(text):
+            return b"".join(words(text))
         for mark in self.marks.finditer(text):
             tokens += [*words(text[at : mark.start()]), self.added[mark[0]]]
             at = mark.end()
