@@ -15,13 +15,13 @@ never shuffled; only the per-driver win counts cross the network.
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.draws import bounded_round, keyed_normal, keyed_uniform, fast_uniform
+from formcast.functions.season_sums import QUANTILES, season_sums
+from formcast.plans.storage import stored
 
 PROFILE_COLUMNS = ["standing_pos", "base_points", "driver_form", "team_form", "q_proxy", "q_stdev", "dnf_rate"]
 BLOCK = "_block"
@@ -166,52 +166,72 @@ def points_by_position(entities: DataFrame, scorer=linear_scorer, predictions: D
         "_points", F.transform(F.col("_pv"), lambda e: e["v"])).drop("_pv")
 
 
-#: Trial blocks that one task simulates on average.
-BLOCKS_PER_TASK = 4
-#: Sessions that one exploded row covers; fewer rows are then grouped.
-SESSIONS_PER_ROW = 4
+#: Simulated seasons, counted over all contests, that one task handles on average.
+SEASONS_PER_TASK = 100_000
 #: Standings positions that fit below a total when both are packed into one number.
 PLACES = 1 << 20
 
 
-def _session_points(seed: int) -> Column:
-    """One session of one driver: draw a position, look up its points, add noise, and lose them all on a retirement.
+def sampled_totals(entrants: DataFrame, trials: int, seed: int = 42, contest: str = "series_id", block_size: int = 50_000) -> DataFrame:
+    """One simulated season total for each entrant and trial: contest, _block, trial, standing_pos, ahead.
 
-    Spark adds the partition number to a generator's seed, so the three seeds lie far apart.
+    entrants: contest, standing_pos, base_points, the profile columns, sigma, _points and n_sessions. All sessions to come are drawn at once, from the
+    distribution of their sum. ``ahead`` packs the total to six decimals with the standing, so that among equal totals the earlier standing is the
+    greater number; :func:`unpacked` takes it apart. Rows of one contest and block lie in one partition.
     """
-    position = F.rint(F.least(F.greatest(F.col("q_proxy") + F.col("q_stdev") * F.randn(seed), F.lit(1.0)), F.lit(float(POSITIONS))))
-    noisy = F.get("_points", position.cast("int") - 1) + F.col("sigma") * F.randn(seed + (1 << 40))
-    return F.when(F.rand(seed + (1 << 41)) < F.col("dnf_rate"), F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), noisy))
+    sums = season_sums("_points", "q_proxy", "q_stdev", "sigma", "dnf_rate", "n_sessions")
+    entrants = stored(entrants.select(contest, "standing_pos", "base_points", sums.alias("_sums")), "entrants")
+    blocks = math.ceil(trials / block_size)
+    contests = entrants.select(contest).distinct().count()
+    tasks = max(1, math.ceil(contests * trials / SEASONS_PER_TASK))
+    spread = (entrants.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+              .repartition(tasks, contest, BLOCK).sortWithinPartitions(contest, BLOCK, "standing_pos"))
+    first = F.col(BLOCK) * F.lit(block_size)
+    rows = spread.withColumn("trial", F.explode(F.sequence(first, F.least(first + F.lit(block_size), F.lit(trials)) - 1)))
+    rows = rows.withColumn("_draw", F.rand(seed) * QUANTILES)
+    low, high = (F.get("_sums", F.floor("_draw").cast("int") + n) for n in (0, 1))
+    total = F.col("base_points") + low + (high - low) * (F.col("_draw") - F.floor("_draw"))
+    ahead = F.rint(total * 1e6).cast("long") * F.lit(PLACES) - F.col("standing_pos")
+    return rows.select(contest, BLOCK, "trial", "standing_pos", ahead.alias("ahead"))
+
+
+def unpacked(ahead: Column) -> tuple[Column, Column]:
+    """Total and standings position of a packed number."""
+    place = F.pmod(-ahead, F.lit(PLACES))
+    return (ahead + place) / F.lit(PLACES) / F.lit(1e6), place.cast("int")
+
+
+def _entrants(entities: DataFrame, sessions: DataFrame, contest: str, scorer, predictions: DataFrame | None) -> DataFrame:
+    counts = sessions.groupBy(contest).agg(F.count(F.lit(1)).cast("int").alias("n_sessions"))
+    return points_by_position(entities, scorer, predictions, contest).join(counts, contest)
 
 
 def sampled_win_probabilities(entities: DataFrame, sessions: DataFrame, trials: int, seed: int = 42,
                               contest: str = "series_id", scorer=linear_scorer,
-                              predictions: DataFrame | None = None, block_size: int = 5000) -> DataFrame:
+                              predictions: DataFrame | None = None, block_size: int = 50_000) -> DataFrame:
     """Win shares for large trial counts: contest, driver_id, standing_pos, wins, probability.
 
-    The steps are those of :func:`win_probabilities` with Spark's own generators in place of keyed draws. The small
-    (contest, block, entity) table is spread once; trials and sessions are exploded, summed and compared inside the task
-    that holds their block, so only win counts are shuffled. Entities are told apart by standing_pos, which is unique in a
-    contest, so a missing driver id keeps its share. Points that are unknown count as none.
+    The model is that of :func:`win_probabilities`, with one draw for each season of an entrant in place of keyed draws for each session. Only
+    win counts are shuffled. Entities are told apart by standing_pos, which is unique in a contest, so a missing driver id keeps its
+    share. Points that are unknown count as none.
     """
-    counts = sessions.groupBy(contest).agg(F.count(F.lit(1)).cast("int").alias("n_sessions"))
-    entrants = points_by_position(entities, scorer, predictions, contest).join(counts, contest).select(
-        contest, "n_sessions", "standing_pos", "base_points", "q_proxy", "q_stdev", "sigma", "dnf_rate", "_points")
-    blocks = max(1, math.ceil(trials / block_size))
-    tasks = max(1, math.ceil(counts.count() * blocks / BLOCKS_PER_TASK))
-    spread = (entrants.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-              .repartition(tasks, contest, BLOCK).sortWithinPartitions(contest, BLOCK, "standing_pos"))
-    first = F.col(BLOCK) * F.lit(block_size)
-    rows = spread.withColumn("trial", F.explode(F.sequence(first, F.least(first + F.lit(block_size), F.lit(trials)) - 1)))
-    rows = rows.withColumn("session", F.explode(F.sequence(F.lit(1), F.col("n_sessions"), F.lit(SESSIONS_PER_ROW))))
-    several = (F.when(F.col("session") + k <= F.col("n_sessions"), _session_points(seed + (k << 44))).otherwise(F.lit(0.0))
-               for k in range(SESSIONS_PER_ROW))
-    rows = rows.withColumn("value", reduce(add, several))
-    totals = rows.groupBy(contest, BLOCK, "trial", "standing_pos").agg(
-        (F.max("base_points") + F.coalesce(F.sum("value"), F.lit(0.0))).alias("total"))
-    # Totals to six decimals; among equal ones the earlier standing is ahead.
-    ahead = F.rint(F.col("total") * 1e6).cast("long") * F.lit(PLACES) - F.col("standing_pos")
-    winners = totals.groupBy(contest, BLOCK, "trial").agg(F.max_by("standing_pos", ahead).alias("standing_pos"))
-    wins = winners.groupBy(contest, "standing_pos").agg(F.count(F.lit(1)).alias("wins"))
+    totals = sampled_totals(_entrants(entities, sessions, contest, scorer, predictions), trials, seed, contest, block_size)
+    winners = totals.groupBy(contest, BLOCK, "trial").agg(F.max("ahead").alias("ahead"))
+    wins = winners.groupBy(contest, unpacked(F.col("ahead"))[1].alias("standing_pos")).agg(F.count(F.lit(1)).alias("wins"))
     return wins.join(entities.select(contest, "standing_pos", "driver_id"), [contest, "standing_pos"]).select(
         contest, "driver_id", "standing_pos", "wins", (F.col("wins") * F.lit(100.0) / F.lit(float(trials))).alias("probability"))
+
+
+def sampled_final_tables(entities: DataFrame, sessions: DataFrame, trials: int, seed: int = 42, contest: str = "series_id",
+                         scorer=linear_scorer, predictions: DataFrame | None = None, podium: int = 3) -> DataFrame:
+    """What every entrant's season comes to on average: expected_points, expected_position and podium_probability in percent.
+
+    Each trial places all entrants by total, ties to the earlier standing. One row for each entity, also one that never wins.
+    """
+    totals = sampled_totals(_entrants(entities, sessions, contest, scorer, predictions), trials, seed, contest)
+    order = Window.partitionBy(contest, BLOCK, "trial").orderBy(F.col("ahead").desc())
+    placed = totals.withColumn("place", F.row_number().over(order))
+    table = placed.groupBy(contest, "standing_pos").agg(
+        F.avg(unpacked(F.col("ahead"))[0]).alias("expected_points"), F.avg("place").alias("expected_position"),
+        (F.avg((F.col("place") <= podium).cast("double")) * 100).alias("podium_probability"))
+    return table.join(entities.select(contest, "standing_pos", "driver_id", "base_points"), [contest, "standing_pos"])
