@@ -201,19 +201,21 @@ def unpacked(ahead: Column) -> tuple[Column, Column]:
     return (ahead + place) / F.lit(PLACES) / F.lit(1e6), place.cast("int")
 
 
-def _entrants(entities: DataFrame, sessions: DataFrame, contest: str, scorer, predictions: DataFrame | None) -> DataFrame:
+def _entrants(entities: DataFrame, sessions: DataFrame | None, contest: str, scorer, predictions: DataFrame | None) -> DataFrame:
+    if sessions is None:
+        return points_by_position(entities, scorer, predictions, contest)
     counts = sessions.groupBy(contest).agg(F.count(F.lit(1)).cast("int").alias("n_sessions"))
     return points_by_position(entities, scorer, predictions, contest).join(counts, contest)
 
 
-def sampled_win_probabilities(entities: DataFrame, sessions: DataFrame, trials: int, seed: int = 42,
+def sampled_win_probabilities(entities: DataFrame, sessions: DataFrame | None, trials: int, seed: int = 42,
                               contest: str = "series_id", scorer=linear_scorer,
                               predictions: DataFrame | None = None, block_size: int = 50_000) -> DataFrame:
     """Win shares for large trial counts: contest, driver_id, standing_pos, wins, probability.
 
     The model is that of :func:`win_probabilities`, with one draw for each season of an entrant in place of keyed draws for each session. Only
     win counts are shuffled. Entities are told apart by standing_pos, which is unique in a contest, so a missing driver id keeps its
-    share. Points that are unknown count as none.
+    share. Points that are unknown count as none. Without ``sessions``, entities carry the number of theirs as n_sessions.
     """
     totals = sampled_totals(_entrants(entities, sessions, contest, scorer, predictions), trials, seed, contest, block_size)
     winners = totals.groupBy(contest, BLOCK, "trial").agg(F.max("ahead").alias("ahead"))

@@ -78,6 +78,17 @@ def insert_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse:
     return _insert(spark, root, "results", as_of, warehouse)
 
 
+def stored_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored results and qualifying tables of ``warehouse``; without one, the feeds under ``root`` are loaded into a fresh one first."""
+    names = ("results", "qualifying")
+    if warehouse is None:
+        warehouse = new_work_dir(spark, "history")
+        loaded = history(spark, root, as_of, materialize=True)
+        for name in names:
+            _append_table(spark, loaded.table(name), name, TABLE_KEYS[name], warehouse)
+    return tuple(read_history(spark, warehouse, name) for name in names)
+
+
 def scan_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """The stored results table of ``warehouse``; without one, the feeds under ``root`` are loaded into a fresh one first."""
     if warehouse is None:
