@@ -180,7 +180,7 @@ def sampled_totals(entrants: DataFrame, trials: int, seed: int = 42, contest: st
     greater number; :func:`unpacked` takes it apart. Rows of one contest and block lie in one partition.
     """
     sums = season_sums("_points", "q_proxy", "q_stdev", "sigma", "dnf_rate", "n_sessions")
-    entrants = stored(entrants.select(contest, "standing_pos", "base_points", sums.alias("_sums")), "entrants")
+    entrants = stored(entrants.select(contest, "standing_pos", F.coalesce("base_points", F.lit(0.0)).alias("base_points"), sums.alias("_sums")), "entrants")
     blocks = math.ceil(trials / block_size)
     contests = entrants.select(contest).distinct().count()
     tasks = max(1, math.ceil(contests * trials / SEASONS_PER_TASK))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from formcast.operators import profiles as px
 from formcast.operators import standings as sx
+from formcast.operators.matching import match_drivers
 from formcast.operators.schedule import DEFAULT_AS_OF
 from formcast.plans.feature_jobs import FEATURE_SQL_CTES
 from formcast.plans.ingest_jobs import history
+from formcast.plans.storage import new_work_dir, stored
 from formcast.session import as_timestamp_text, year_of
 from formcast.sources import documents as docs
 from formcast.sources.feeds import read_table
@@ -84,6 +86,18 @@ def current_standings(spark: SparkSession, root: str) -> DataFrame:
     return _current(spark, root)[0]
 
 
+def match_driver_ids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Match drivers of the live standings that the crosswalk lacks with stored drivers, by series and name.
+
+    Proposed entries are written below ``out`` in the columns of the crosswalk, to be added to it; returned is every driver with its status.
+    """
+    entries = docs.flatten_standings(read_table(spark, root, "standings_docs"))
+    matched = stored(match_drivers(entries, read_table(spark, root, "driver_lookup"), read_table(spark, root, "driver_crosswalk")), "matched-drivers")
+    path = f"{(out or new_work_dir(spark, 'crosswalk')).rstrip('/')}/driver_crosswalk_addition"
+    matched.where("status = 'proposed'").select("external_id", "stored_id").write.parquet(path)
+    return matched
+
+
 def display_names(spark: SparkSession, root: str) -> DataFrame:
     cur, flat = _current(spark, root)
     return sx.display_names(cur, flat, read_table(spark, root, "driver_crosswalk"))

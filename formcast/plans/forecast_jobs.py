@@ -8,7 +8,7 @@ the sample deviation of the series' result points).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.operators import profiles as px
@@ -18,7 +18,7 @@ from formcast.operators import standings as sx
 from formcast.operators.schedule import DEFAULT_AS_OF, future_sessions
 from formcast.plans.document_jobs import remaining_races_of, sessions_of_races
 from formcast.plans.feature_jobs import FEATURE_SQL_CTES
-from formcast.plans.ingest_jobs import history
+from formcast.plans.ingest_jobs import history, stored_facts
 from formcast.plans.storage import new_work_dir, stored
 from formcast.session import year_of
 from formcast.sources import documents as docs
@@ -144,10 +144,14 @@ def series_forecast_all(spark: SparkSession, root: str, trials: int = 10_000, as
 
 class LiveContests:
     """Series contests from live documents: each series' current standings,
-    profiles by the resolved team, and the sessions of its remaining races."""
+    profiles by the resolved team, and the sessions of its remaining races.
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, series_id: str | None = None):
-        h = history(spark, root, as_of, materialize=True)
+    History comes from the stored tables of ``warehouse``, which is loaded from the feeds when not given."""
+
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, series_id: str | None = None, warehouse: str | None = None):
+        results, qualifying = stored_facts(spark, root, as_of, warehouse)
+        if series_id is not None:
+            results, qualifying = (table.filter(F.col("series_id") == series_id) for table in (results, qualifying))
         standings_docs = read_table(spark, root, "standings_docs")
         schedule_docs = read_table(spark, root, "schedule_docs")
         if series_id is not None:
@@ -158,13 +162,12 @@ class LiveContests:
         self.standings = sx.current_standings(standings_docs, self.flat, crosswalk,
                                               read_table(spark, root, "team_crosswalk"))
         self.names = sx.display_names(self.standings, self.flat, crosswalk)
-        stats = px.HistoryStats(h.results, h.qualifying)
+        stats = px.HistoryStats(results, qualifying)
         roster = px.resolve_roster(self.standings, stats).withColumnRenamed("points", "base_points")
-        sigma = px.series_points_sd(h.results)
+        sigma = px.series_points_sd(results)
         self.entities = stored(px.fill_cold_start(stats.raw_profiles(roster)).join(sigma, "series_id", "left"), "entities")
         self.races = remaining_races_of(schedule_docs, as_of)
         self.sessions = sessions_of_races(self.races).drop("season")
-        self.results = h.results
 
     def probabilities(self, trials: int, scorer=sc.linear_scorer, predictions: DataFrame | None = None,
                       seed: int = SEED) -> DataFrame:
@@ -201,6 +204,18 @@ def championship_forecast(spark: SparkSession, root: str, series_id: str | None
     return written
 
 
+def final_standings_forecast(spark: SparkSession, root: str, trials: int = 10_000, as_of=DEFAULT_AS_OF, seed: int = SEED,
+                             warehouse: str | None = None) -> DataFrame:
+    """The final championship table to expect of every series with sessions to come: one row for each driver of its current standings."""
+    live = LiveContests(spark, root, as_of, warehouse=warehouse)
+    table = sc.sampled_final_tables(live.entities, live.sessions, trials, seed)
+    rank = Window.partitionBy("series_id").orderBy(F.col("expected_points").desc(), "standing_pos")
+    points = F.coalesce("base_points", F.lit(0.0))
+    return table.select(
+        "series_id", "driver_id", points.alias("current_points"), F.greatest("expected_points", points).alias("expected_points"),
+        "expected_position", "podium_probability", F.row_number().over(rank).cast("int").alias("predicted_rank"))
+
+
 class RequestContests:
     """Contests from stored what-if requests: the request's deduplicated standings,
     profiles over the whole history of its series, and its own remaining sessions."""

@@ -15,7 +15,7 @@ from formcast.functions.text import iso_date, whole_number_int
 
 _S = T.StringType()
 _CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
 def _struct(**fields) -> T.StructType:
@@ -47,10 +47,19 @@ REQUEST_DOC = _struct(
 )
 
 
+def is_one_json_value(body):
+    """Whether a text is exactly one complete JSON value.
+
+    The parser stops after a first value and ignores what follows, so the text is put where more text has to follow it.
+    """
+    around = F.from_json(F.concat(F.lit('{"values":['), body, F.lit('],"end":1}')), "values array<string>, end int", _PARSE_OPTIONS)
+    return F.coalesce((F.size(around["values"]) == 1) & (around["end"] == 1), F.lit(False))
+
+
 def parse_json(body, schema: T.StructType):
-    """Parse a JSON text column; the result is null for invalid or truncated text."""
+    """Parse a JSON text column; the result is null for text that is not one complete JSON value."""
     doc = F.from_json(body, schema, _PARSE_OPTIONS)
-    return F.when(doc.isNotNull() & doc[_CORRUPT].isNull(), doc)
+    return F.when(doc.isNotNull() & doc[_CORRUPT].isNull() & is_one_json_value(body), doc)
 
 
 def flatten_standings(standings_docs: DataFrame) -> DataFrame:

@@ -1 +1,7 @@
 """Structured Streaming jobs: result rows and standings documents as they land."""
+
+
+def table_pattern(path: str) -> str:
+    """A pattern that matches only ``path``. File streams take a single file only as a pattern, and a folder either way."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

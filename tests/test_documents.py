@@ -81,3 +81,12 @@ def test_parse_requests_and_dedupe(spark):
         ("A", "X", 10.0, 2), ("B", None, 9.0, 2), ("A", "Z", 12.0, 2)]
     dd = {r.driver_id: (r.points, r.constructor_id, r.standing_pos) for r in sx.dedupe_standings(parsed).collect()}
     assert dd == {"A": (12.0, "Z", 0), "B": (9.0, None, 1)}
+
+
+def test_only_one_complete_json_value_counts(spark):
+    good = '{"MRData": {"StandingsTable": {"StandingsLists": [{"DriverStandings": [{"points": "5"}]}]}}}'
+    bodies = [good, f" {good}\n", good + " and more", good + "]", good + "}", good + good, f"{good},{good}", f'{good},"a":1', good.replace('"', "'"), good[:-1], "", None, "5"]
+    rows = spark.createDataFrame([(n, "s1", body) for n, body in enumerate(bodies)], "doc_id long, series_id string, body string")
+    assert sorted(r.doc_id for r in docs.flatten_standings(rows).collect()) == [0, 1]
+    whole = rows.select("doc_id", docs.is_one_json_value(rows.body).alias("whole"))
+    assert [r.doc_id for r in whole.collect() if r.whole] == [0, 1, 12]

@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from formcast.operators.ingest import History
@@ -9,8 +10,9 @@ from formcast.sources import documents as docs
 from formcast.operators import standings as sx
 from formcast.sources.feeds import Feeds, read_table
 from formcast.plans.history import read_history
-from formcast.streaming.results_ingest import start_results_stream
-from formcast.streaming.standings_upsert import current_table, start_standings_stream
+from formcast.plans import document_jobs
+from formcast.streaming.results_ingest import start_results_stream, streaming_results_ingest
+from formcast.streaming.standings_upsert import current_table, start_standings_stream, streaming_standings_upsert
 
 
 def _split_by(df, column, parts, out):
@@ -69,3 +71,19 @@ def test_standings_stream_keeps_latest_valid_document(spark, data_dir):
     got = current_table(spark, table)
     expected = sx.current_standings(sd, docs.flatten_standings(sd), dcw, tcw)
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+
+
+@pytest.mark.parametrize("parts", [0, 2])
+def test_streams_take_a_single_file_and_a_folder(spark, data_dir, parts):
+    """A landed table can be one Parquet file or a folder of them."""
+    given, work = os.path.join(data_dir, "sf0.001"), new_work_dir(spark, "test-stream-source")
+    os.makedirs(work)
+    for name in os.listdir(given):
+        if parts and name in ("session_results.parquet", "standings_docs.parquet"):
+            spark.read.parquet(f"{given}/{name}").repartition(parts).write.parquet(f"{work}/{name}")
+        else:
+            os.symlink(f"{given}/{name}", f"{work}/{name}")
+    expected = History(Feeds.read(spark, given)).results
+    got = streaming_results_ingest(spark, work)
+    assert Counter(map(str, got.collect())) == Counter(map(str, expected.select(*got.columns).collect()))
+    assert streaming_standings_upsert(spark, work).count() == document_jobs.current_standings(spark, given).count() > 0
