@@ -178,6 +178,12 @@ class History:
                 other.__dict__[name] = self.__dict__[name]
         return other
 
+    def with_facts(self, race_events: DataFrame, results: DataFrame, qualifying: DataFrame) -> "History":
+        """The same feeds with events and facts that are stored already, for the tables that follow from them."""
+        other = History(self.feeds, self.as_of)
+        other.__dict__.update(race_events=race_events, results=results, qualifying=qualifying)
+        return other
+
     def materialize(self) -> "History":
         """Checkpoint the checked candidate rows of both feeds (to the shared
         checkpoint folder). Jobs that read results, qualifying and the quarantine

@@ -13,9 +13,7 @@ from formcast.operators.ingest import NATURAL_KEY
 from formcast.operators.schedule import DEFAULT_AS_OF
 from formcast.plans.history import load_history, read_history, update_history
 from formcast.plans.ingest_jobs import HISTORY_SQL_CTES, history
-from formcast.plans.storage import (
-    append_absent, changed_since, last_load, new_work_dir, read_table, stored, sync_table,
-)
+from formcast.plans.storage import SERIES_PARTS, new_work_dir, read_table, replace_seasons
 from formcast.session import as_timestamp_text
 from formcast.sources.feeds import Feeds
 
@@ -92,22 +90,20 @@ def feature_table(spark: SparkSession, root: str, scope: str = "entity", out: st
 def update_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """Bring the feature table under ``warehouse`` up to date from the stored results and qualifying tables, and return it.
 
-    Form reaches across seasons, so every series with facts written or withdrawn since the last update is computed anew; only rows
-    that differ are written. The facts seen are noted last, so a stopped update is done again.
+    Form reaches across seasons, so all seasons of a part of the series are computed anew when a load since the last update may have
+    changed one. The loads seen are noted last, so a stopped update is done again.
     """
     warehouse = warehouse.rstrip("/")
-    facts = ["results", "qualifying"]
-    now = {name: last_load(spark, f"{warehouse}/{name}") for name in facts}
-    noted = T.StructType([T.StructField(name, T.LongType()) for name in facts])
+    noted = T.StructType([T.StructField("number", T.IntegerType())])
     seen = read_table(spark, f"{warehouse}/features_seen", noted)
-    before = {name: 0 if seen is None else seen.agg(F.max(name)).first()[0] or 0 for name in facts}
-    series = [changed_since(spark, f"{warehouse}/{name}", T.StructField("series_id", T.StringType()), before[name]) for name in facts]
-    scope = series[0].union(series[1]).distinct().checkpoint(eager=True)
-    table = fx.feature_table(*[read_history(spark, warehouse, name).join(scope, "series_id", "left_semi") for name in facts])
-    if now != before:
-        sync_table(spark, stored(table, "features"), f"{warehouse}/features", NATURAL_KEY, scope, ["race_year"])
-        append_absent(spark, spark.createDataFrame([tuple(now.values())], noted), f"{warehouse}/features_seen", facts)
-    written = read_table(spark, f"{warehouse}/features", table.schema, NATURAL_KEY)
+    last = 0 if seen is None else seen.agg(F.max("number")).first()[0] or 0
+    loads = read_history(spark, warehouse, "loads").where(F.col("number") > last).collect()
+    parts = list(range(SERIES_PARTS)) if any(r.series_parts is None for r in loads) else sorted({part for r in loads for part in r.series_parts})
+    table = fx.feature_table(*(read_history(spark, warehouse, name, parts) for name in ("results", "qualifying")))
+    if loads:
+        replace_seasons(spark, table, f"{warehouse}/features", lambda year, part: part in parts)
+        spark.createDataFrame([(max(r.number for r in loads),)], noted).write.mode("append").parquet(f"{warehouse}/features_seen")
+    written = read_table(spark, f"{warehouse}/features", table.schema)
     return spark.createDataFrame([], table.schema) if written is None else written
 
 

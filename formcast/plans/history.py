@@ -1,7 +1,7 @@
 """History loads: six validated tables, with the quarantine and constraint-violation tables beside them.
 
 A load decides every season from all of its landed rows, so the tables end up the same however the landed rows were split between
-loads. An update after an earlier load looks only at seasons in which something changed since.
+loads. An update after an earlier load computes only the parts of the season tables in which something changed since.
 """
 
 from __future__ import annotations
@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formcast.operators.ingest import SESSION, TABLE_KEYS, History, history_violations
+from formcast.operators.ingest import WEEKEND, History, history_violations
 from formcast.operators.schedule import DEFAULT_AS_OF, as_of_lit
-from formcast.plans.storage import append_absent, read_table, sync_table
+from formcast.plans.storage import SEASON_PARTS, read_table, replace_seasons, replace_table, with_series_part
 from formcast.session import as_timestamp_text, checkpoint_root, year_of
 from formcast.sources.feeds import Feeds
 
 HISTORY_TABLES = ["circuits", "drivers", "constructors", "races", "results", "qualifying"]
-DECIDED_BY_SEASON = ["races", "results", "qualifying"]
-PARTITIONED = {"results": ["race_year"], "qualifying": ["race_year"]}
+BY_SEASON = ["quarantine", "races", "results", "qualifying"]
 SEASON = ["series_id", "race_year"]
 _FACT_KEY = "seq bigint, series_id string, race_year int, race_round int, session_type string, driver_id string, constructor_id string"
 HISTORY_SCHEMAS = {
@@ -29,16 +28,14 @@ HISTORY_SCHEMAS = {
     "results": f"{_FACT_KEY}, grid int, position int, points double, status string",
     "qualifying": f"{_FACT_KEY}, position int, q1 string, q2 string, q3 string",
     "quarantine": "series_id string, race_year int, race_round int, session_type string, reason string, rows bigint",
-    "loads": "as_of timestamp_ntz",
+    "loads": "number int, as_of timestamp_ntz, series_parts array<int>",
 }
-HISTORY_KEYS = {**TABLE_KEYS, "quarantine": SESSION, "loads": ["as_of"]}
-VIOLATION_KEY = ["table_name", "rule", "column_name", "row_key"]
 
 
-def read_history(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+def read_history(spark: SparkSession, warehouse: str, name: str, series_parts: list[int] | None = None) -> DataFrame:
     """A history table as it stands, columns in declared order; without rows where no load has written it."""
     schema = T.StructType.fromDDL(HISTORY_SCHEMAS[name])
-    table = read_table(spark, f"{warehouse.rstrip('/')}/{name}", schema, HISTORY_KEYS[name])
+    table = read_table(spark, f"{warehouse.rstrip('/')}/{name}", schema, series_parts)
     return spark.createDataFrame([], schema) if table is None else table
 
 
@@ -59,32 +56,41 @@ def changed_seasons(feeds: Feeds, since, as_of=DEFAULT_AS_OF) -> DataFrame:
 def load_history(spark: SparkSession, feeds: Feeds, warehouse: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     """Bring the tables under ``warehouse`` to what ``feeds`` give at ``as_of``.
 
-    Facts, races and quarantine decisions follow the landed rows: what later rows make invalid is withdrawn, and everything else
-    stays as it was written. Circuits, drivers and constructors only gain absent keys. With ``since``, the time of a finished load
-    of the same feeds, only seasons changed after it are read. A rerun adds nothing, and one after a stop completes the load.
-    Returns table_name and row_count of each history table.
+    Everything follows the landed rows: what later rows make invalid goes, and what they make valid comes back. With ``since``, the time
+    of a finished load of the same feeds, session rows are read and replaced only for parts of a year in which a season changed after it. A rerun
+    adds nothing, and one after a stop completes the load. Returns table_name and row_count of each history table.
     """
     warehouse = warehouse.rstrip("/")
     checkpoint_root(spark)
-    scope = None
+    changed, parts = feeds, None
     if since is not None:
-        scope = changed_seasons(feeds, since, as_of).checkpoint(eager=True)
-        feeds = feeds.of_seasons(scope)
-    # Every table is built from the checked candidate rows, so they are computed once.
-    h = History(feeds, as_of).materialize()
-    sync_table(spark, h.rejected_sessions, f"{warehouse}/quarantine", SESSION, scope)
-    append_absent(spark, history_violations(h), f"{warehouse}/constraint_violations", VIOLATION_KEY)
-    for name in HISTORY_TABLES:
-        path, key, parts = f"{warehouse}/{name}", TABLE_KEYS[name], PARTITIONED.get(name)
-        if name in DECIDED_BY_SEASON:
-            sync_table(spark, h.table(name), path, key, scope, parts)
-        else:
-            append_absent(spark, h.table(name), path, key, parts)
-    finished = spark.createDataFrame([(as_timestamp_text(as_of),)], "t string").select(F.col("t").cast("timestamp_ntz").alias("as_of"))
-    append_absent(spark, finished, f"{warehouse}/loads", ["as_of"])
+        parts = {tuple(r) for r in with_series_part(changed_seasons(feeds, since, as_of)).select(*SEASON_PARTS).distinct().collect()}
+        changed = feeds.of_parts(parts)
+    # Every season table is built from the checked candidate rows, so they are computed once.
+    h = History(changed, as_of).materialize()
+    for name in BY_SEASON:
+        rows = h.rejected_sessions if name == "quarantine" else h.table(name)
+        replace_seasons(spark, rows, f"{warehouse}/{name}", lambda *part: parts is None or part in parts)
+
+    # Circuits, drivers and constructors are those that the stored facts name, whichever load wrote them.
+    whole = h if parts is None else History(feeds, as_of)
+    replace_table(history_violations(whole), f"{warehouse}/constraint_violations")
+    if parts is not None:
+        races, results, qualifying = (read_history(spark, warehouse, name) for name in ("races", "results", "qualifying"))
+        whole = whole.with_facts(whole.events.join(races.select(*WEEKEND), WEEKEND, "left_semi"), results, qualifying)
+    for name in ("circuits", "drivers", "constructors"):
+        replace_table(whole.table(name), f"{warehouse}/{name}")
+    _note_load(spark, warehouse, as_of, sorted({part for _, part in parts}) if parts is not None else None)
     return table_counts(spark, warehouse)
 
 
+def _note_load(spark: SparkSession, warehouse: str, as_of, series_parts: list[int] | None) -> None:
+    """List a finished load with the parts of the series that it may have changed; null stands for all."""
+    number = (read_history(spark, warehouse, "loads").agg(F.max("number")).first()[0] or 0) + 1
+    row = spark.createDataFrame([(number, as_timestamp_text(as_of), series_parts)], "number int, as_of string, series_parts array<int>")
+    row.withColumn("as_of", F.col("as_of").cast("timestamp_ntz")).write.mode("append").parquet(f"{warehouse}/loads")
+
+
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     rows = [(name, read_history(spark, warehouse, name).count()) for name in HISTORY_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

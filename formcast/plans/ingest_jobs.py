@@ -16,7 +16,7 @@ from formcast.functions.text import format_lap_time as lap_text
 from formcast.operators import ingest, schedule
 from formcast.operators.ingest import NATURAL_KEY, SESSION, TABLE_KEYS, History
 from formcast.operators.schedule import DEFAULT_AS_OF
-from formcast.plans.history import PARTITIONED, incremental_load, load_history, read_history
+from formcast.plans.history import BY_SEASON, incremental_load, load_history, read_history
 from formcast.plans.storage import append_absent, new_work_dir, read_table as read_written
 from formcast.sources.feeds import Feeds, read_session_feed as read_feed, read_table
 
@@ -59,8 +59,8 @@ def typed_facts(spark: SparkSession, root: str) -> DataFrame:
 def _append_table(spark: SparkSession, rows: DataFrame, name: str, key, warehouse: str | None) -> DataFrame:
     """Append the rows of ``rows`` whose key is absent from ``<warehouse>/<name>``; the table as read back."""
     path = f"{(warehouse or new_work_dir(spark, 'history')).rstrip('/')}/{name}"
-    append_absent(spark, rows, path, key, PARTITIONED.get(name))
-    return read_written(spark, path, rows.schema, key)
+    append_absent(spark, rows, path, key, name in BY_SEASON)
+    return read_written(spark, path, rows.schema)
 
 
 def _insert(spark: SparkSession, root: str, name: str, as_of, warehouse: str | None,
@@ -129,7 +129,7 @@ def insert_dimensions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, wareh
     counts = []
     for name in DIMENSIONS:
         rows = h.table(name)
-        append_absent(spark, rows, f"{warehouse}/{name}", TABLE_KEYS[name], PARTITIONED.get(name))
+        append_absent(spark, rows, f"{warehouse}/{name}", TABLE_KEYS[name], name in BY_SEASON)
         counts.append((name, read_history(spark, warehouse, name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -1,14 +1,14 @@
-"""Restartable table writes on plain Parquet folders that only ever grow.
+"""Parquet tables below a warehouse folder, and staged tables below the shared checkpoint folder.
 
-Every write to a table has a number, kept with its rows. append_absent adds rows whose key is absent. sync_table makes the table
-show exactly the given rows: rows it should no longer show are listed in a folder beside it, '<table>_withdrawn', and hide there
-until a later write adds them again. No written file is changed, so a rerun after a stop completes the write without doubling rows
-(one writer at a time is assumed).
+Season tables are partitioned by year and by a part of the series. A load computes the parts in which something changed from all of their landed rows, and
+replaces them with Spark's partition overwrite. New rows are staged first, so no table is read while it is written, and
+a rerun after a stop writes the same parts again. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +16,14 @@ from pyspark.sql import types as T
 
 from formcast.session import checkpoint_root
 
-LOAD = "load_number"
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+SEASON_PARTS = ["race_year", "series_part"]
+#: Parts into which the series of a year are dealt. A late row rewrites its part of the year.
+SERIES_PARTS = 16
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location))
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -41,80 +38,48 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _same_key(key, right: str):
-    """Null-safe equality of every key column with its copy under the prefix ``right``."""
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"{right}{k}"))
-    return cond
-
-
-def _withdrawn(spark: SparkSession, path: str, schema: T.StructType, key) -> DataFrame | None:
-    folder = f"{path.rstrip('/')}_withdrawn"
-    if not path_exists(spark, folder):
-        return None
-    fields = [schema[k] for k in key] + [T.StructField(LOAD, T.LongType())]
-    return spark.read.schema(T.StructType(fields)).parquet(folder)
+def with_series_part(df: DataFrame) -> DataFrame:
+    return df.withColumn("series_part", F.pmod(F.xxhash64("series_id"), F.lit(SERIES_PARTS)).cast("int"))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, key=None) -> DataFrame | None:
-    """The rows that the table shows, or None where there is no table. ``key`` names the key of a table kept by sync_table."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType, series_parts: list[int] | None = None) -> DataFrame | None:
+    """The table at ``path``, of a season table only the given parts, or None where there is no table."""
     if not path_exists(spark, path):
         return None
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.LongType())])).parquet(path)
-    gone = _withdrawn(spark, path, schema, key) if key else None
-    if gone is not None:
-        last = gone.groupBy(*[F.col(k).alias(f"_gone_{k}") for k in key]).agg(F.max(LOAD).alias("_gone_load"))
-        rows = rows.join(last, _same_key(key, "_gone_") & (F.col("_gone_load") > F.coalesce(F.col(LOAD), F.lit(0))), "left_anti")
+    rows = spark.read.schema(schema).parquet(path)
+    if series_parts is not None and "series_part" in rows.columns:
+        rows = rows.where(F.col("series_part").isin(series_parts))
     return rows.select(*schema.fieldNames())
 
 
-def last_load(spark: SparkSession, path: str) -> int:
-    """The number of the last write to the table at ``path``, 0 before the first."""
-    numbers = T.StructType([T.StructField(LOAD, T.LongType())])
-    folders = [f for f in (path, f"{path}_withdrawn") if path_exists(spark, f)]
-    last = [spark.read.schema(numbers).parquet(f).agg(F.max(LOAD)).first()[0] for f in folders]
-    return max([n for n in last if n is not None], default=0)
-
-
-def changed_since(spark: SparkSession, path: str, column: T.StructField, load: int) -> DataFrame:
-    """Distinct values of one key column in rows written or withdrawn after write number ``load``."""
-    schema = T.StructType([column, T.StructField(LOAD, T.LongType())])
-    values = spark.createDataFrame([], schema)
-    for folder in (path, f"{path}_withdrawn"):
-        if path_exists(spark, folder):
-            values = values.unionByName(spark.read.schema(schema).parquet(folder).select(*schema.fieldNames()))
-    return values.filter(F.col(LOAD) > load).select(column.name).distinct()
-
-
-def _append(rows: DataFrame, path: str, load: int, partition_by=None) -> None:
-    writer = rows.withColumn(LOAD, F.lit(load).cast("long")).write.mode("append")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
-
-
-def append_absent(spark: SparkSession, df: DataFrame, path: str, key, partition_by=None) -> None:
-    """Append the rows of ``df`` whose key the table at ``path`` does not show."""
-    path = path.rstrip("/")
-    shown = read_table(spark, path, df.schema, key)
-    if shown is not None:
-        keys = shown.select(*[F.col(k).alias(f"_shown_{k}") for k in key]).distinct()
-        df = df.join(keys, _same_key(key, "_shown_"), "left_anti")
-    _append(df, path, last_load(spark, path) + 1, partition_by)
-
-
-def sync_table(spark: SparkSession, df: DataFrame, path: str, key, scope: DataFrame | None = None, partition_by=None) -> None:
-    """Make the table at ``path`` show exactly the rows of ``df``.
-
-    With ``scope`` (distinct values of some columns), only rows of those values are compared, and ``df`` must hold no others. Rows
-    that are shown already stay as they were written. Withdrawals are written first: a stop between the two writes leaves rows
-    missing that the next run adds, never rows doubled.
-    """
-    path = path.rstrip("/")
-    shown = read_table(spark, path, df.schema, key)
-    load = last_load(spark, path) + 1
-    if shown is not None:
-        if scope is not None:
-            shown = shown.join(scope, scope.columns, "left_semi").select(*df.columns)
-        _append(shown.subtract(df).select(*key), f"{path}_withdrawn", load)
-        df = df.subtract(shown)
-    _append(df, path, load, partition_by)
+def append_absent(spark: SparkSession, df: DataFrame, path: str, key, by_season: bool = False) -> None:
+    """Append the rows of ``df`` whose key the table at ``path`` does not hold."""
+    present = read_table(spark, path, df.schema)
+    if present is not None:
+        keys = present.select(*[F.col(k).alias(f"_present_{k}") for k in key]).distinct()
+        same = F.lit(True)
+        for k in key:
+            same = same & F.col(k).eqNullSafe(F.col(f"_present_{k}"))
+        df = df.join(keys, same, "left_anti")
+    if by_season:
+        with_series_part(df).write.mode("append").partitionBy(*SEASON_PARTS).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Make the table at ``path`` hold exactly the rows of ``df``, which may come from the table itself."""
+    stored(df, "staged").write.mode("overwrite").parquet(path)
+
+
+def replace_seasons(spark: SparkSession, df: DataFrame, path: str, in_scope: Callable[[int, int], bool] = lambda year, part: True) -> None:
+    """Make the parts of the season table at ``path`` that are ``in_scope`` hold exactly the rows of ``df``, which has no others."""
+    staged = stored(with_series_part(df), "staged-seasons")
+    parts = lambda rows: {tuple(r) for r in rows.select(*SEASON_PARTS).distinct().collect()}  # at most SERIES_PARTS for each year
+    empty = set()
+    if path_exists(spark, path):
+        written = spark.read.schema("race_year int, series_part int").parquet(path)
+        empty = {part for part in parts(written) if in_scope(*part)} - parts(staged)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SEASON_PARTS).parquet(path)
+    for year, part in empty:  # a partition overwrite leaves parts alone that get no rows
+        staged.drop(*SEASON_PARTS).limit(0).write.mode("overwrite").parquet(f"{path}/race_year={year}/series_part={part}")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.functions.text import nan_to_null
+from formcast.plans.storage import with_series_part
 
 _S, _I, _L, _D, _TS = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.TimestampNTZType()
 
@@ -80,9 +81,11 @@ class Feeds:
         cut = F.lit(cut_text).cast("timestamp_ntz")
         return Feeds(*(getattr(self, name).filter(F.col("landed_at") <= cut) for name in FEED_TABLES))
 
-    def of_seasons(self, seasons: DataFrame) -> "Feeds":
-        """Only the schedule and session rows of the given seasons (series_id, race_year); lookups stay whole."""
-        keep = {name: getattr(self, name).join(seasons, ["series_id", "race_year"], "left_semi")
+    def of_parts(self, parts: set[tuple[int, int]]) -> "Feeds":
+        """Only the schedule and session rows of the given parts of the season tables (race_year, series_part); lookups stay whole."""
+        cell = F.concat_ws("|", "race_year", "series_part")
+        wanted = [f"{year}|{part}" for year, part in parts]
+        keep = {name: with_series_part(getattr(self, name)).where(F.col("race_year").isin([y for y, _ in parts]) & cell.isin(wanted)).drop("series_part")
                 for name in ("schedule_feed", "session_results", "quali_results")}
         return replace(self, **keep)
 

@@ -41,6 +41,7 @@ def test_results_stream_with_cut_sessions_and_a_restart_equals_one_full_load(spa
     os.makedirs(inbox)
     os.link(files[0], f"{inbox}/part-0.parquet")
     start_results_stream(spark, inbox, feeds, warehouse, checkpoint).awaitTermination()
+    shown_first = set(map(str, read_history(spark, warehouse, "results").collect()))
     for i, f in enumerate(files[1:], start=1):
         os.link(f, f"{inbox}/part-{i}.parquet")
     # restart on the same checkpoint, then once more with nothing new
@@ -49,7 +50,7 @@ def test_results_stream_with_cut_sessions_and_a_restart_equals_one_full_load(spa
     got = read_history(spark, warehouse, "results")
     expected = History(feeds).results
     assert Counter(map(str, got.collect())) == Counter(map(str, expected.select(*got.columns).collect()))
-    assert os.path.isdir(f"{warehouse}/results_withdrawn")
+    assert shown_first - set(map(str, got.collect()))  # some sessions looked good until a later piece arrived
 
 
 def test_standings_stream_keeps_latest_valid_document(spark, data_dir):
