@@ -6,10 +6,10 @@ race_round, session_type, seq), with 'R' before 'S'; frames count rows and run
 on across seasons. The team windows work on weekend totals, so the hot team
 contributes one row per weekend, not one per result.
 
-The reference behaviour for training features ("global" scope) averages a
-lagged value over adjacent rows of the whole series, whichever entity they
-belong to. Those windows are partitioned by series_id: a series is a bounded
-set of seasons, and data grows by adding series, not by growing one.
+The "global" scope of training features averages a lagged value over adjacent
+rows of the whole series, whichever entity they belong to. Such an order is
+numbered by range partitions and averaged in blocks, so that no task has to
+hold a whole series.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.operators.ingest import NATURAL_KEY, WEEKEND
+from formcast.operators.ordering import over_neighbours, with_places
 
 ORDER = ["race_year", "race_round", "session_type", "seq"]
 DRIVER = ["series_id", "driver_id"]
@@ -77,20 +78,20 @@ def driver_form_lagged_global(results: DataFrame, frame: int = 5) -> DataFrame:
     """The driver's previous points (lag), averaged over the current and previous
     ``frame - 1`` rows of the whole series, skipping nulls; 0 when all are null."""
     lag = F.lag("points").over(Window.partitionBy(*DRIVER).orderBy(*ORDER))
-    w = Window.partitionBy("series_id").orderBy(*ORDER).rowsBetween(-(frame - 1), 0)
-    return results.withColumn("lag", lag).withColumn(
-        "driver_form_global", F.coalesce(F.avg("lag").over(w), F.lit(0.0))
-    )
+    return _mean_of_neighbours(results.withColumn("lag", lag), ORDER, frame, "driver_form_global")
+
+
+def _mean_of_neighbours(rows: DataFrame, order: list[str], frame: int, name: str) -> DataFrame:
+    placed = with_places(rows, ["series_id"], order, "_place").drop("_run")
+    near = over_neighbours(placed, ["series_id"], "_place", frame - 1, name, F.avg("lag"))
+    return near.withColumn(name, F.coalesce(name, F.lit(0.0))).drop("_place")
 
 
 def team_form_lagged_global(team_points: DataFrame, frame: int = 5) -> DataFrame:
     """The team's previous weekend total (lag), averaged over adjacent team-weekend
     rows of the series ordered by (race_year, race_round, constructor_id)."""
     lag = F.lag("team_points").over(Window.partitionBy(*TEAM).orderBy("race_year", "race_round"))
-    w = Window.partitionBy("series_id").orderBy("race_year", "race_round", "constructor_id").rowsBetween(-(frame - 1), 0)
-    return team_points.withColumn("lag", lag).withColumn(
-        "team_form_global", F.coalesce(F.avg("lag").over(w), F.lit(0.0))
-    )
+    return _mean_of_neighbours(team_points.withColumn("lag", lag), ["race_year", "race_round", "constructor_id"], frame, "team_form_global")
 
 
 def _latest(rows: DataFrame, key, order, n: int) -> DataFrame:
@@ -125,10 +126,11 @@ def quali_profile(filled: DataFrame, n: int = 10) -> DataFrame:
 
 def chronological_order(results: DataFrame) -> DataFrame:
     """1-based position of each result per driver and per series in time order."""
-    return results.select(
+    placed = with_places(results.select(*NATURAL_KEY, "seq"), ["series_id"], ORDER, "_place")
+    return placed.select(
         *NATURAL_KEY, "seq",
         F.row_number().over(Window.partitionBy(*DRIVER).orderBy(*ORDER)).cast("int").alias("driver_row"),
-        F.row_number().over(Window.partitionBy("series_id").orderBy(*ORDER)).cast("int").alias("series_row"),
+        F.col("_place").cast("int").alias("series_row"),
     )
 
 

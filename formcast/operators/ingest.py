@@ -16,7 +16,7 @@ is ever dominated by one key; the hot team key is never a partitioning key here.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -401,13 +401,21 @@ def constraint_violations(tables: dict) -> DataFrame:
     first = cons.groupBy("name").agg(F.min("constructor_id").alias("_first"))
     clash = cons.join(first, "name").filter(F.col("constructor_id") != F.col("_first"))
     emit(clash, "constructors", "unique", "name")
-    for child, parent, cols in FOREIGN_KEYS:
-        df = tables[child]
-        present = F.lit(True)
-        for c in cols:
-            present = present & F.col(c).isNotNull()
-        orphans = df.filter(present).join(tables[parent].select(*cols).distinct(), cols, "left_anti")
-        emit(orphans, child, "foreign_key", ",".join(cols))
+    # All references and all keys that they can name are settled by one aggregate; only keys that are missing go back to the rows.
+    text = lambda cols: F.when(F.concat(*[F.col(c).cast("string") for c in cols]).isNotNull(), F.to_json(F.struct(*[F.col(c).cast("string") for c in cols])))
+    reference = lambda child, parent, cols: F.struct(F.lit(parent).alias("parent"), F.lit(",".join(cols)).alias("column_name"), text(cols).alias("key"))
+    children, keys = [], []
+    for child in dict.fromkeys(child for child, _, _ in FOREIGN_KEYS):
+        own = [F.lit(child).alias("table_name"), F.concat_ws("|", *[F.col(k).cast("string") for k in TABLE_KEYS[child]]).alias("row_key"),
+               (F.col("seq") if child in ("results", "qualifying") else _null("long")).alias("seq")]
+        named = tables[child].select(*own, F.explode(F.array(*[reference(*fk) for fk in FOREIGN_KEYS if fk[0] == child])).alias("r"))
+        children.append(named.select("table_name", "row_key", "seq", "r.*").filter(F.col("key").isNotNull()))
+    for parent, cols in dict.fromkeys((parent, tuple(cols)) for _, parent, cols in FOREIGN_KEYS):
+        keys.append(tables[parent].select(F.lit(parent).alias("parent"), text(cols).alias("key"), F.lit(1).alias("present")))
+    references = reduce(DataFrame.unionByName, children)
+    named = reduce(DataFrame.unionByName, [*keys, references.select("parent", "key", F.lit(0).alias("present"))])
+    missing = named.groupBy("parent", "key").agg(F.max("present").alias("present")).filter("present = 0").drop("present")
+    parts.append(references.join(missing, ["parent", "key"], "left_semi").select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_key", "seq"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

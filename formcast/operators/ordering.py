@@ -42,3 +42,16 @@ def with_running_sums(rows: DataFrame, group: list[str], place: str, sums: dict[
     """Add running sums of whole numbers, up to and including each row, to rows that have a ``place`` and ``_run``."""
     upto = Window.partitionBy(*group, "_run").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
     return _with_earlier(rows.withColumns({name: F.sum(column).over(upto) for name, column in sums.items()}), group, sums)
+
+
+def over_neighbours(rows: DataFrame, group: list[str], place: str, back: int, name: str, value) -> DataFrame:
+    """Add ``name``: ``value`` (an aggregate column) over each row and the ``back`` rows before it in the group.
+
+    ``place`` numbers the rows of a group from 1 without gaps. They are dealt to blocks of that order, and each block also gets the last rows of the
+    one before, so a long group is spread over many tasks.
+    """
+    at = F.col(place) - 1
+    blocks = F.array_distinct(F.array(F.floor(at / BLOCK_ROWS), F.floor((at + back) / BLOCK_ROWS)))
+    dealt = rows.withColumn("_block", F.explode(blocks))
+    near = Window.partitionBy(*group, "_block").orderBy(place).rowsBetween(-back, 0)
+    return dealt.withColumn(name, value.over(near)).where(F.col("_block") == F.floor(at / BLOCK_ROWS)).drop("_block")
