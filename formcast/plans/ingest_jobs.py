@@ -152,8 +152,19 @@ def format_lap_time(spark: SparkSession, root: str) -> DataFrame:
                     lap_text(F.col("Q3")).alias("q3_text"))
 
 
-def read_session_feed(spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2026) -> DataFrame:
-    rows, _ = read_feed(spark, f"{root.rstrip('/')}/session_results.parquet", first_year, last_year)
+def read_session_feed(spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2026, fmt: str = "parquet",
+                      out: str | None = None) -> DataFrame:
+    """Landed result rows of a range of seasons, from ``<root>/session_results.<fmt>``.
+
+    Years of seasons that cannot be read are written to ``skipped_seasons`` below ``out``, and rows of text formats that do not parse to ``corrupt_rows``.
+    """
+    skipped: list[int] = []
+    rows, corrupt = read_feed(spark, f"{root.rstrip('/')}/session_results.{fmt}", first_year, last_year, fmt, skipped=skipped)
+    if skipped or corrupt is not None:
+        out = (out or new_work_dir(spark, "session-feed")).rstrip("/")
+        spark.createDataFrame([(year,) for year in skipped], "race_year int").write.parquet(f"{out}/skipped_seasons")
+    if corrupt is not None:
+        corrupt.write.parquet(f"{out}/corrupt_rows")
     return rows
 
 

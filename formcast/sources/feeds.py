@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.functions.text import nan_to_null
-from formcast.plans.storage import with_series_part
+from formcast.plans.storage import path_exists, stored, with_series_part
 
 _S, _I, _L, _D, _TS = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.TimestampNTZType()
 
@@ -90,66 +91,51 @@ class Feeds:
         return replace(self, **keep)
 
 
-def read_session_feed(
-    spark: SparkSession,
-    path: str,
-    first_year: int = 2018,
-    last_year: int = 2026,
-    fmt: str = "parquet",
-    corrupt_column: str = "_corrupt_record",
-    skipped: list[int] | None = None,
-):
+def _season_locations(spark: SparkSession, path: str, years: range) -> dict[int | None, str]:
+    """Where each season lies: by a '{year}' template or in folders partitioned by race_year; None stands for one location with all of them."""
+    if "{year}" in path:
+        return {year: path.format(year=year) for year in years}
+    folders = {year: f"{path}/race_year={year}" for year in years}
+    present = {year: folder for year, folder in folders.items() if path_exists(spark, folder)}
+    return present or {None: path}
+
+
+def read_session_feed(spark: SparkSession, path: str, first_year: int = 2018, last_year: int = 2026, fmt: str = "parquet",
+                      corrupt_column: str = "_corrupt_record", skipped: list[int] | None = None):
     """Read landed race and sprint results for a range of seasons.
 
-    ``path`` is either one location holding every season (filtered on
-    race_year, which prunes partitions of a year-partitioned layout) or a
-    template containing '{year}', one location per season. A season with a file that
-    is missing or cannot be read to its end is skipped whole and its year added to
-    ``skipped``; each season is read once more to find out. A single location must be readable. NaN grid, position or points become
-    null. Returns ``(rows, corrupt)``: for text formats, rows that do not parse
-    land in ``corrupt`` (one column with the raw text); for Parquet it is None.
+    ``path`` is a template with '{year}', a folder partitioned by race_year, or one location that holds every season. Seasons that lie apart are read and
+    staged one by one; one with a file that is missing or cannot be read to its end is skipped whole, and its year added to ``skipped``. A single
+    location must be readable. NaN grid, position or points become null. Returns ``(rows, corrupt)``: for text formats, rows that do not parse land in
+    ``corrupt`` (one column with the raw text); for Parquet it is None.
     """
     schema = SCHEMAS["session_results"]
     text_format = fmt in ("json", "csv")
-    read_schema = T.StructType(schema.fields + [T.StructField(corrupt_column, _S, True)]) if text_format else schema
-
-    def reader():
-        r = spark.read.schema(read_schema)
-        if text_format:
-            r = r.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
-            if fmt == "csv":
-                r = r.option("header", "true")
-        return r.format(fmt)
-
-    if "{year}" in path:
-        parts = []
-        for year in range(first_year, last_year + 1):
-            try:
-                season = reader().load(path.format(year=year))
-                season.write.format("noop").mode("overwrite").save()
-                parts.append(season)
-            except (AnalysisException, Py4JJavaError, PySparkException) as exc:
-                if not re.search("PATH_NOT_FOUND|FAILED_READ_FILE|CANNOT_READ_FILE", str(exc)):
-                    raise
-                if skipped is not None:
-                    skipped.append(year)
-        if not parts:
-            return spark.createDataFrame([], schema), None
-        raw = parts[0]
-        for p in parts[1:]:
-            raw = raw.unionByName(p)
-    else:
-        raw = reader().load(path)
-
+    landed = T.StructType(schema.fields + [T.StructField(corrupt_column, _S, True)]) if text_format else schema
+    reader = spark.read.schema(landed).format(fmt)
+    if text_format:
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    in_range = F.col("race_year").between(first_year, last_year)
+    seasons = []
+    for year, location in _season_locations(spark, path.rstrip("/"), range(first_year, last_year + 1)).items():
+        if year is None:
+            rows = reader.load(location)
+            seasons.append(stored(rows, "landed-rows") if text_format else rows)
+            continue
+        try:
+            whole = reader.option("basePath", path).load(location) if "{year}" not in path else reader.load(location)
+            seasons.append(stored(whole, f"season-{year}"))
+        except (AnalysisException, Py4JJavaError, PySparkException) as exc:
+            if not re.search("PATH_NOT_FOUND|FAILED_READ_FILE|CANNOT_READ_FILE", str(exc)):
+                raise
+            if skipped is not None:
+                skipped.append(year)
+    raw = reduce(DataFrame.unionByName, seasons) if seasons else spark.createDataFrame([], landed)
     corrupt = None
     if text_format:
-        raw = raw.cache()
         corrupt = raw.filter(F.col(corrupt_column).isNotNull()).select(corrupt_column)
-        raw = raw.filter(F.col(corrupt_column).isNull()).drop(corrupt_column)
-    rows = raw.filter(F.col("race_year").between(first_year, last_year)).select(
-        *[
-            nan_to_null(F.col(c)).alias(c) if c in ("GridPosition", "Position", "Points") else F.col(c)
-            for c in schema.fieldNames()
-        ]
-    )
-    return rows, corrupt
+        raw = raw.filter(F.col(corrupt_column).isNull())
+    numbers = ("GridPosition", "Position", "Points")
+    return raw.filter(in_range).select(*[nan_to_null(F.col(c)).alias(c) if c in numbers else F.col(c) for c in schema.fieldNames()]), corrupt

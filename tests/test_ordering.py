@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.operators.ordering import with_places, with_running_sums
+from formcast.operators import ordering
+from formcast.operators.ordering import over_neighbours, with_places, with_running_sums
 
 
 @pytest.fixture
@@ -31,3 +32,14 @@ def test_places_and_sums_run_on_across_partitions(spark, many_partitions):
         for row in own:
             total += row.amount
             assert row.total == total
+
+
+def test_neighbours_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 7)
+    rows = [("a", n + 1, float(n * n % 11)) for n in range(40)] + [("b", n + 1, 1.0) for n in range(3)]
+    found = over_neighbours(spark.createDataFrame(rows, "name string, place long, x double"), ["name"], "place", 4, "mean", F.avg("x")).collect()
+    own = {r[:2]: r[2] for r in rows}
+    assert len(found) == len(rows)
+    for r in found:
+        near = [own[r.name, p] for p in range(r.place - 4, r.place + 1) if (r.name, p) in own]
+        assert r["mean"] == pytest.approx(sum(near) / len(near))
