@@ -11,7 +11,7 @@ from formcast.operators import standings as sx
 from formcast.operators.matching import match_drivers
 from formcast.operators.schedule import DEFAULT_AS_OF
 from formcast.plans.feature_jobs import FEATURE_SQL_CTES
-from formcast.plans.ingest_jobs import history
+from formcast.plans.ingest_jobs import known_facts
 from formcast.plans.storage import new_work_dir, stored
 from formcast.session import as_timestamp_text, year_of
 from formcast.sources import documents as docs
@@ -107,30 +107,29 @@ def dedupe_standings(spark: SparkSession, root: str) -> DataFrame:
     return sx.dedupe_standings(parse_requests(spark, root))
 
 
-def _stats(spark, root, as_of=DEFAULT_AS_OF) -> px.HistoryStats:
-    h = history(spark, root, as_of, materialize=True)
-    return px.HistoryStats(h.results, h.qualifying)
+def _stats(spark, root, warehouse) -> px.HistoryStats:
+    return px.HistoryStats(*known_facts(spark, root, warehouse))
 
 
-def resolve_roster(spark: SparkSession, root: str) -> DataFrame:
-    return px.resolve_roster(current_standings(spark, root), _stats(spark, root)).select(
+def resolve_roster(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return px.resolve_roster(current_standings(spark, root), _stats(spark, root, warehouse)).select(
         "series_id", "driver_id", "live_team", "historical_team", "team_id")
 
 
-def _raw_profiles(spark, root):
-    stats = _stats(spark, root)
+def _raw_profiles(spark, root, warehouse):
+    stats = _stats(spark, root, warehouse)
     roster = px.resolve_roster(current_standings(spark, root), stats)
     return stats.raw_profiles(roster)
 
 
-def cold_start_defaults(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw_profiles(spark, root)
+def cold_start_defaults(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    raw = _raw_profiles(spark, root, warehouse)
     return px.fill_cold_start(raw.withColumn("filled", px.filled_fields(raw))).select(
         "series_id", "driver_id", *px.PROFILE_FIELDS, "filled")
 
 
-def driver_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return px.fill_cold_start(_raw_profiles(spark, root)).select(
+def driver_profiles(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return px.fill_cold_start(_raw_profiles(spark, root, warehouse)).select(
         "series_id", "driver_id", "team_id", F.col("points").alias("base_points"), "standing_pos",
         *px.PROFILE_FIELDS)
 

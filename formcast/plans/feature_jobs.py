@@ -1,4 +1,7 @@
-"""Feature and history-statistics jobs over the loaded results of ``root``'s feeds."""
+"""Feature and history-statistics jobs over loaded results.
+
+With a ``warehouse``, jobs read its stored history tables; without one they work out from the feeds under ``root`` what a load would store.
+"""
 
 from __future__ import annotations
 
@@ -12,77 +15,72 @@ from formcast.operators import standings as sx
 from formcast.operators.ingest import NATURAL_KEY
 from formcast.operators.schedule import DEFAULT_AS_OF
 from formcast.plans.history import load_history, read_history, update_history
-from formcast.plans.ingest_jobs import HISTORY_SQL_CTES, history
+from formcast.plans.ingest_jobs import HISTORY_SQL_CTES, known_facts
 from formcast.plans.storage import SERIES_PARTS, new_work_dir, read_table, replace_seasons
 from formcast.session import as_timestamp_text
 from formcast.sources.feeds import Feeds
 
 
-def _loaded(spark, root, as_of=DEFAULT_AS_OF, materialize: bool = True):
-    h = history(spark, root, as_of, materialize)
-    return h.results, h.qualifying
-
-
-def align_quali_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return fx.align_quali_sessions(_loaded(spark, root, materialize=False)[1])
+def align_quali_sessions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.align_quali_sessions(known_facts(spark, root, warehouse, materialize=False)[1])
 
 
-def results_with_quali(spark: SparkSession, root: str) -> DataFrame:
-    return fx.results_with_quali(*_loaded(spark, root))
+def results_with_quali(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.results_with_quali(*known_facts(spark, root, warehouse))
 
 
-def dnf_flag(spark: SparkSession, root: str) -> DataFrame:
-    results, _ = _loaded(spark, root, materialize=False)
+def dnf_flag(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    results, _ = known_facts(spark, root, warehouse, materialize=False)
     return fx.with_dnf(results).select(*NATURAL_KEY, "status", "dnf")
 
 
-def quali_fallback(spark: SparkSession, root: str) -> DataFrame:
-    rows = fx.with_quali_fallback(fx.results_with_quali(*_loaded(spark, root)))
+def quali_fallback(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    rows = fx.with_quali_fallback(fx.results_with_quali(*known_facts(spark, root, warehouse)))
     return rows.select(*NATURAL_KEY, "grid", "quali_position", "quali_position_filled")
 
 
-def team_round_points(spark: SparkSession, root: str) -> DataFrame:
-    return fx.team_round_points(_loaded(spark, root)[0])
+def team_round_points(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.team_round_points(known_facts(spark, root, warehouse)[0])
 
 
-def driver_form_lagged(spark: SparkSession, root: str) -> DataFrame:
-    return fx.driver_form_lagged(_loaded(spark, root)[0]).select(*NATURAL_KEY, "driver_form")
+def driver_form_lagged(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.driver_form_lagged(known_facts(spark, root, warehouse)[0]).select(*NATURAL_KEY, "driver_form")
 
 
-def team_form_lagged(spark: SparkSession, root: str) -> DataFrame:
-    trp = fx.team_round_points(_loaded(spark, root)[0])
+def team_form_lagged(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    trp = fx.team_round_points(known_facts(spark, root, warehouse)[0])
     return fx.team_form_lagged(trp).select(*fx.TEAM_WEEKEND, "team_form")
 
 
-def driver_form_lagged_global(spark: SparkSession, root: str) -> DataFrame:
-    return fx.driver_form_lagged_global(_loaded(spark, root)[0]).select(*NATURAL_KEY, "lag", "driver_form_global")
+def driver_form_lagged_global(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.driver_form_lagged_global(known_facts(spark, root, warehouse)[0]).select(*NATURAL_KEY, "lag", "driver_form_global")
 
 
-def team_form_lagged_global(spark: SparkSession, root: str) -> DataFrame:
-    trp = fx.team_round_points(_loaded(spark, root)[0])
+def team_form_lagged_global(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    trp = fx.team_round_points(known_facts(spark, root, warehouse)[0])
     return fx.team_form_lagged_global(trp).select(*fx.TEAM_WEEKEND, "lag", "team_form_global")
 
 
-def driver_form_latest(spark: SparkSession, root: str) -> DataFrame:
-    return fx.driver_form_latest(_loaded(spark, root)[0])
+def driver_form_latest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.driver_form_latest(known_facts(spark, root, warehouse)[0])
 
 
-def team_form_latest(spark: SparkSession, root: str) -> DataFrame:
-    return fx.team_form_latest(fx.team_round_points(_loaded(spark, root)[0]))
+def team_form_latest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.team_form_latest(fx.team_round_points(known_facts(spark, root, warehouse)[0]))
 
 
-def quali_profile(spark: SparkSession, root: str) -> DataFrame:
-    return fx.quali_profile(fx.with_quali_fallback(fx.results_with_quali(*_loaded(spark, root))))
+def quali_profile(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.quali_profile(fx.with_quali_fallback(fx.results_with_quali(*known_facts(spark, root, warehouse))))
 
 
-def chronological_order(spark: SparkSession, root: str) -> DataFrame:
-    return fx.chronological_order(_loaded(spark, root)[0])
+def chronological_order(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.chronological_order(known_facts(spark, root, warehouse)[0])
 
 
-def feature_table(spark: SparkSession, root: str, scope: str = "entity", out: str | None = None) -> DataFrame:
+def feature_table(spark: SparkSession, root: str, scope: str = "entity", out: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Write the full feature table (Parquet, partitioned by race_year) and return it as read back."""
     path = f"{(out or new_work_dir(spark, 'features')).rstrip('/')}/features"
-    table = fx.feature_table(*_loaded(spark, root), scope=scope)
+    table = fx.feature_table(*known_facts(spark, root, warehouse), scope=scope)
     table.write.partitionBy("race_year").parquet(path)
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
@@ -119,34 +117,34 @@ def refresh_feature_table(spark: SparkSession, root: str, cut="2026-01-01 00:00:
     return update_features(spark, warehouse)
 
 
-def training_frame(spark: SparkSession, root: str) -> DataFrame:
-    return fx.training_frame(fx.feature_table(*_loaded(spark, root)))
+def training_frame(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fx.training_frame(fx.feature_table(*known_facts(spark, root, warehouse)))
 
 
-def latest_team(spark: SparkSession, root: str) -> DataFrame:
-    return px.latest_team(_loaded(spark, root)[0])
+def latest_team(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return px.latest_team(known_facts(spark, root, warehouse)[0])
 
 
-def dnf_rate(spark: SparkSession, root: str) -> DataFrame:
-    return px.dnf_rate(_loaded(spark, root)[0])
+def dnf_rate(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return px.dnf_rate(known_facts(spark, root, warehouse)[0])
 
 
-def points_stddev(spark: SparkSession, root: str) -> DataFrame:
-    return px.points_stddev(_loaded(spark, root)[0])
+def points_stddev(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return px.points_stddev(known_facts(spark, root, warehouse)[0])
 
 
-def season_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return sx.season_standings(_loaded(spark, root, as_of)[0])
+def season_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    return sx.season_standings(known_facts(spark, root, warehouse, as_of)[0])
 
 
-def constructor_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def constructor_standings(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Team championship table per series and season from the loaded results."""
-    return sx.constructor_standings(_loaded(spark, root, as_of, materialize=False)[0])
+    return sx.constructor_standings(known_facts(spark, root, warehouse, as_of, materialize=False)[0])
 
 
-def teammate_battles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def teammate_battles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """How often each driver finished ahead of all team-mates, per team and season."""
-    return sx.teammate_battles(_loaded(spark, root, as_of, materialize=False)[0])
+    return sx.teammate_battles(known_facts(spark, root, warehouse, as_of, materialize=False)[0])
 
 
 

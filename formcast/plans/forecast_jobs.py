@@ -18,7 +18,7 @@ from formcast.operators import standings as sx
 from formcast.operators.schedule import DEFAULT_AS_OF, future_sessions
 from formcast.plans.document_jobs import remaining_races_of, sessions_of_races
 from formcast.plans.feature_jobs import FEATURE_SQL_CTES
-from formcast.plans.ingest_jobs import history, stored_facts
+from formcast.plans.ingest_jobs import known_facts, store_facts, stored_facts
 from formcast.plans.storage import new_work_dir, stored
 from formcast.session import year_of
 from formcast.sources import documents as docs
@@ -41,18 +41,17 @@ class SeriesContests:
     season's standings (base = points, standing_pos = rank) with their profiles;
     sessions are the season's events in force dated after as_of."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
-        h = history(spark, root, as_of, materialize=True)
-        self.history = h
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None):
+        results, qualifying = known_facts(spark, root, warehouse, as_of)
         season = year_of(as_of)
-        self.stats = stats = px.HistoryStats(h.results, h.qualifying)
-        self.standings = sx.season_standings(h.results).filter(F.col("race_year") == season)
+        self.stats = stats = px.HistoryStats(results, qualifying)
+        self.standings = sx.season_standings(results).filter(F.col("race_year") == season)
         roster = self.standings.select(
             "series_id", "driver_id", F.col("points").alias("base_points"), F.col("rank").alias("standing_pos"),
         ).join(stats.latest_team, px.DRIVER, "left").withColumnRenamed("historical_team", "team_id")
-        sigma = px.series_points_sd(h.results)
+        sigma = px.series_points_sd(results)
         self.entities = px.fill_cold_start(stats.raw_profiles(roster)).join(sigma, "series_id", "left")
-        self.sessions = future_sessions(h.feeds.schedule_feed, as_of, season, in_force=h.in_force)
+        self.sessions = future_sessions(read_table(spark, root, "schedule_feed"), as_of, season)
 
     def scenarios(self, trials: int = EXACT_TRIALS) -> DataFrame:
         return sc.expand_scenarios(self.entities, self.sessions, trials)
@@ -136,9 +135,9 @@ def top_entity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_forecast_all(spark: SparkSession, root: str, trials: int = 10_000, as_of=DEFAULT_AS_OF,
-                        seed: int = SEED) -> DataFrame:
+                        seed: int = SEED, warehouse: str | None = None) -> DataFrame:
     """Every series at once from history alone."""
-    probs = SeriesContests(spark, root, as_of).probabilities(trials, exact=False, seed=seed)
+    probs = SeriesContests(spark, root, as_of, warehouse).probabilities(trials, exact=False, seed=seed)
     return rx.leaderboard(probs).select("series_id", "driver_id", "probability", "rank")
 
 
@@ -149,7 +148,8 @@ class LiveContests:
     History comes from the stored tables of ``warehouse``, which is loaded from the feeds when not given."""
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, series_id: str | None = None, warehouse: str | None = None):
-        results, qualifying = stored_facts(spark, root, as_of, warehouse)
+        self.warehouse = warehouse or store_facts(spark, root, as_of)
+        results, qualifying = stored_facts(spark, root, as_of, self.warehouse)
         if series_id is not None:
             results, qualifying = (table.filter(F.col("series_id") == series_id) for table in (results, qualifying))
         standings_docs = read_table(spark, root, "standings_docs")
@@ -175,33 +175,44 @@ class LiveContests:
                                             predictions=predictions)
 
 
+def _named_board(live: LiveContests, shares: DataFrame) -> DataFrame:
+    names = live.names.select("series_id", "driver_id", "display_name")
+    return rx.leaderboard(shares).join(names, px.DRIVER, "left").select("series_id", "driver_id", "display_name", "probability", "rank")
+
+
+def write_model_forecast(spark: SparkSession, live: LiveContests, model_dir: str, out: str, trials: int = 50_000, seed: int = SEED) -> DataFrame:
+    """Forecast with the points model saved in ``model_dir``: every entity is scored at each drawn position by the loaded model.
+
+    The board is written below ``out`` (Parquet) with one forecast document per series (JSON), and returned as read back.
+    """
+    from formcast.ml.model import PointsModel, position_predictions
+    predictions = position_predictions(PointsModel.load(model_dir), live.entities)
+    _named_board(live, live.probabilities(trials, predictions=predictions, seed=seed)).write.parquet(f"{out}/forecast")
+    board = spark.read.parquet(f"{out}/forecast")
+    answers = board.select("series_id", "driver_id", "probability", F.lit(None).cast("string").alias("message"))
+    names = live.names.select("series_id", "driver_id", "display_name")
+    contests = live.entities.select("series_id").distinct()
+    rx.response_documents(contests, answers, live.races, names, live.entities, trials, contest="series_id").write.json(f"{out}/documents")
+    return board
+
+
 def championship_forecast(spark: SparkSession, root: str, series_id: str | None = None, trials: int = 50_000,
                           scorer=sc.linear_scorer, model_dir: str | None = None, out: str | None = None,
-                          as_of=DEFAULT_AS_OF, seed: int = SEED) -> DataFrame:
+                          as_of=DEFAULT_AS_OF, seed: int = SEED, warehouse: str | None = None) -> DataFrame:
     """Win chances from the latest live standings and schedule documents, per series
     (one series when ``series_id`` is given), with display names and ranks.
 
-    With ``model_dir`` the saved points model, scaler statistics and encoders
-    are loaded from there and score every entity at each drawn position;
-    otherwise ``scorer`` does. The board is written below ``out`` (Parquet)
-    with one forecast document per series (JSON), and returned as read back.
+    The forecast documents written below ``out`` come from the saved points model in ``model_dir``; without one, a model is trained and saved
+    there first. Returned are the chances under ``scorer``, a fixed formula that shows how much of the forecast is the model's.
     """
     out = (out or new_work_dir(spark, "championship-forecast")).rstrip("/")
-    live = LiveContests(spark, root, as_of, series_id)
-    predictions = None
-    if model_dir is not None:
-        from formcast.ml.model import PointsModel, position_predictions
-        predictions = position_predictions(PointsModel.load(model_dir), live.entities)
-    board = rx.leaderboard(live.probabilities(trials, scorer, predictions, seed))
-    board.join(live.names.select("series_id", "driver_id", "display_name"), px.DRIVER, "left").select(
-        "series_id", "driver_id", "display_name", "probability", "rank").write.parquet(f"{out}/forecast")
-    written = spark.read.parquet(f"{out}/forecast")
-    contests = live.entities.select("series_id").distinct()
-    answers = written.select("series_id", "driver_id", "probability", F.lit(None).cast("string").alias("message"))
-    names = live.names.select("series_id", "driver_id", "display_name")
-    rx.response_documents(contests, answers, live.races, names, live.entities, trials, contest="series_id").write.json(
-        f"{out}/documents")
-    return written
+    live = LiveContests(spark, root, as_of, series_id, warehouse)
+    if model_dir is None:
+        from formcast.plans.model_jobs import train_points_model
+        train_points_model(spark, root, out, warehouse or live.warehouse)
+        model_dir = f"{out}/model"
+    write_model_forecast(spark, live, model_dir, out, trials, seed)
+    return _named_board(live, live.probabilities(trials, scorer, seed=seed))
 
 
 def final_standings_forecast(spark: SparkSession, root: str, trials: int = 10_000, as_of=DEFAULT_AS_OF, seed: int = SEED,
@@ -220,15 +231,15 @@ class RequestContests:
     """Contests from stored what-if requests: the request's deduplicated standings,
     profiles over the whole history of its series, and its own remaining sessions."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
-        h = history(spark, root, as_of, materialize=True)
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None):
+        results, qualifying = known_facts(spark, root, warehouse, as_of)
         requests = read_table(spark, root, "forecast_requests")
         self.parsed = docs.parse_requests(requests)
         standings = sx.dedupe_standings(self.parsed).join(
             requests.select("request_id", "series_id"), "request_id")
-        stats = px.HistoryStats(h.results, h.qualifying)
+        stats = px.HistoryStats(results, qualifying)
         roster = px.resolve_roster(standings, stats).withColumnRenamed("points", "base_points")
-        sigma = px.series_points_sd(h.results)
+        sigma = px.series_points_sd(results)
         self.entities = stored(px.fill_cold_start(stats.raw_profiles(roster)).join(sigma, "series_id", "left"), "entities")
         valid = self.parsed.filter(~F.col("error")).select("request_id").distinct()
         races = docs.request_races(requests).join(valid, "request_id", "left_semi")
@@ -251,7 +262,7 @@ def live_display_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_requests(spark: SparkSession, root: str, trials: int = 50_000, out: str | None = None,
-                    as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+                    as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Simulate every valid stored request once and answer every request.
 
     The answers (one row per valid request and winning driver, one per failed
@@ -260,7 +271,7 @@ def answer_requests(spark: SparkSession, root: str, trials: int = 50_000, out: s
     Returns (answers, documents) as read back, so the simulation runs once.
     """
     out = (out or new_work_dir(spark, "forecast-requests")).rstrip("/")
-    req = RequestContests(spark, root, as_of)
+    req = RequestContests(spark, root, as_of, warehouse)
     ok = req.probabilities(trials).select(
         "request_id", F.lit(False).alias("error"), F.lit(None).cast("string").alias("message"), "driver_id",
         "probability", F.lit(trials).cast("int").alias("trials"))
@@ -276,10 +287,11 @@ def answer_requests(spark: SparkSession, root: str, trials: int = 50_000, out: s
     return answers, spark.read.schema("request_id bigint, document string").json(f"{out}/documents")
 
 
-def batch_forecast_requests(spark: SparkSession, root: str, trials: int = 50_000, out: str | None = None) -> DataFrame:
+def batch_forecast_requests(spark: SparkSession, root: str, trials: int = 50_000, out: str | None = None,
+                            warehouse: str | None = None) -> DataFrame:
     """Answer every stored request (win probabilities or an error), writing one
     response document per request; returns the answer rows."""
-    return answer_requests(spark, root, trials, out)[0]
+    return answer_requests(spark, root, trials, out, warehouse=warehouse)[0]
 
 
 # Reference SQL (DuckDB) for the exact what-if, seed 42, 200 trials, as_of

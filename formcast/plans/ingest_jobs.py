@@ -78,15 +78,31 @@ def insert_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse:
     return _insert(spark, root, "results", as_of, warehouse)
 
 
+FACTS = ["results", "qualifying"]
+
+
+def store_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> str:
+    """Load the results and qualifying tables from the feeds under ``root`` into a fresh warehouse, and return its folder."""
+    warehouse = new_work_dir(spark, "history")
+    loaded = history(spark, root, as_of, materialize=True)
+    for name in FACTS:
+        _append_table(spark, loaded.table(name), name, TABLE_KEYS[name], warehouse)
+    return warehouse
+
+
 def stored_facts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The stored results and qualifying tables of ``warehouse``; without one, the feeds under ``root`` are loaded into a fresh one first."""
-    names = ("results", "qualifying")
-    if warehouse is None:
-        warehouse = new_work_dir(spark, "history")
-        loaded = history(spark, root, as_of, materialize=True)
-        for name in names:
-            _append_table(spark, loaded.table(name), name, TABLE_KEYS[name], warehouse)
-    return tuple(read_history(spark, warehouse, name) for name in names)
+    warehouse = warehouse or store_facts(spark, root, as_of)
+    return tuple(read_history(spark, warehouse, name) for name in FACTS)
+
+
+def known_facts(spark: SparkSession, root: str, warehouse: str | None = None, as_of=DEFAULT_AS_OF,
+                materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Results and qualifying: the stored tables of ``warehouse``, or what a load of the feeds under ``root`` would store."""
+    if warehouse is not None:
+        return stored_facts(spark, root, as_of, warehouse)
+    h = history(spark, root, as_of, materialize)
+    return h.results, h.qualifying
 
 
 def scan_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
