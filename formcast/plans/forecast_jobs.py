@@ -215,6 +215,27 @@ def championship_forecast(spark: SparkSession, root: str, series_id: str | None
     return _named_board(live, live.probabilities(trials, scorer, seed=seed))
 
 
+def publish_live_forecasts(spark: SparkSession, root: str, trials: int = 50_000, model_dir: str | None = None, out: str | None = None,
+                           as_of=DEFAULT_AS_OF, seed: int = SEED, warehouse: str | None = None) -> DataFrame:
+    """Publish a document for every series with live standings or a schedule: its forecast, or why there is none.
+
+    The saved points model in ``model_dir`` scores the drivers; without one, a model is trained on the stored history and saved first.
+    Series, error, message, remaining_races and document are written below ``out`` (JSON), and returned as read back.
+    """
+    from formcast.ml.model import PointsModel, position_predictions
+    out = (out or new_work_dir(spark, "live-forecasts")).rstrip("/")
+    live = LiveContests(spark, root, as_of, warehouse=warehouse)
+    if model_dir is None:
+        from formcast.plans.model_jobs import train_points_model
+        train_points_model(spark, root, out, live.warehouse)
+        model_dir = f"{out}/model"
+    shares = live.probabilities(trials, predictions=position_predictions(PointsModel.load(model_dir), live.entities), seed=seed)
+    series = read_table(spark, root, "standings_docs").select("series_id").union(read_table(spark, root, "schedule_docs").select("series_id")).distinct()
+    documents = rx.published_forecasts(series, shares, live.names, live.races, trials)
+    documents.write.json(f"{out}/published")
+    return spark.read.schema(documents.schema).json(f"{out}/published")
+
+
 def final_standings_forecast(spark: SparkSession, root: str, trials: int = 10_000, as_of=DEFAULT_AS_OF, seed: int = SEED,
                              warehouse: str | None = None) -> DataFrame:
     """The final championship table to expect of every series with sessions to come: one row for each driver of its current standings."""
