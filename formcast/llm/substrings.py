@@ -1,9 +1,10 @@
 """Passages that repeat across documents, found by content-defined chunking with a gear rolling hash.
 
-A chunk of ``MIN_BYTES`` opens wherever the gear hash of the next 16 bytes is the smallest of some ``WINDOW`` places in a row,
-so the cuts move with the text when something is put in before it. Chunks are compared by digest; those found in two or
-more documents make up the repeated spans of each document. A shared passage of ``MIN_BYTES + WINDOW - 1`` bytes (191) always
-holds a whole chunk, because the smallest hash of its first places opens one in every document.
+A chunk opens wherever the gear hash of the next 16 bytes is the smallest of some ``WINDOW`` places in a row, and closes at the
+smallest hash of the ``CLOSING`` places that follow its first ``MIN_BYTES``. Both cuts depend on the text around them only, so chunks vary in size
+and move with the text when something is put in before it. Chunks are compared by digest; those found in two or
+more documents make up the repeated spans of each document. A shared passage of 238 bytes always holds a whole chunk: the smallest
+hash of its first places opens one in every document, and the passage reaches beyond all places where that can close.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from formcast.llm.common import read_table, text_slices, written
 MIN_BYTES = 128
 #: Places of which the smallest hash opens a chunk, a power of two; on average one byte in 32 does.
 WINDOW = 64
+#: Places at which a chunk may close.
+CLOSING = 32
 _REACH = 16
 _GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
 
@@ -45,7 +48,10 @@ def _sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
 
 
 def chunk_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first byte and end of every chunk of the texts that start at ``at``. Each text also opens and ends with a chunk."""
+    """Row, first byte and end of every chunk of the texts that start at ``at``. Each text also opens and ends with a chunk.
+
+    A chunk whose places to close reach beyond the text runs to the text's end.
+    """
     if len(data) < MIN_BYTES:
         return (np.zeros(0, np.int64),) * 3
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
@@ -56,7 +62,11 @@ def chunk_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarr
     opens = opens[opens + MIN_BYTES <= at[row[opens] + 1]]
     long = np.diff(at) >= MIN_BYTES
     first = np.unique(np.r_[at[:-1][long], opens, at[1:][long] - MIN_BYTES])
-    return row[first], first, first + MIN_BYTES
+    last = at[row[first] + 1]
+    inside = first + MIN_BYTES + CLOSING + _REACH - 1 <= last
+    places = np.lib.stride_tricks.sliding_window_view(ahead, CLOSING)[first[inside] + MIN_BYTES] if inside.any() else np.zeros((0, CLOSING))
+    last[inside] = first[inside] + MIN_BYTES + places.argmin(1)
+    return row[first], first, last
 
 
 def chunks(docs: DataFrame) -> DataFrame:
