@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,24 +46,31 @@ def _unit(column: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _place(centres: np.ndarray, margin: float):
-    """Send each vector to its own cell, with the cells that it visits, and to those cells."""
-    apart = np.maximum(np.linalg.norm(centres[:, None] - centres[None], axis=2), 1e-12)
+def _place(centres: dict[int, np.ndarray], margin: float):
+    """Send each vector to its own cell, with the cells that it visits, and to those cells. Each length of vectors has centres of its own, or one cell."""
+    apart = {length: np.maximum(np.linalg.norm(found[:, None] - found[None], axis=2), 1e-12) for length, found in centres.items()}
+
+    def by_length(whole: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        lengths = whole.column("length").to_numpy()
+        for length in np.unique(lengths).tolist():
+            rows = whole.filter(pa.array(lengths == length))
+            for first in range(0, rows.num_rows, 4_096):
+                yield length, rows.slice(first, 4_096)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, whole.num_rows, 4_096):
-                batch = whole.slice(first, 4_096)
-                near = _unit(batch.column("embedding")) @ centres.T
+            for length, batch in by_length(whole):
+                known = length in centres
+                near = _unit(batch.column("embedding")) @ centres[length].T if known else np.zeros((batch.num_rows, 1))
                 home = near.argmax(1)
-                visits = (near[np.arange(len(home)), home][:, None] - near) / apart[home] <= margin
+                visits = (near[np.arange(len(home)), home][:, None] - near) / (apart[length][home] if known else 1) <= margin
                 visits[np.arange(len(home)), home] = False
                 row, cell = np.nonzero(visits)
                 lists = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(home) + 1)).astype(np.int32), cell.astype(np.int32))
                 none = pa.ListArray.from_arrays(np.zeros(len(row) + 1, np.int32), np.zeros(0, np.int32))
                 for rows, cells, seen in ((np.arange(len(home)), home, lists), (row, cell, none)):
                     taken = batch.take(pa.array(rows))
-                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cells.astype(np.int32)), pa.array(home[rows].astype(np.int32)), seen], names=["node", "n", "embedding", "cell", "home", "visits"])
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cells.astype(np.int32)), pa.array(home[rows].astype(np.int32)), seen], names=["node", "n", "embedding", "length", "cell", "home", "visits"])
 
     return place
 
@@ -111,31 +119,33 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, cells: in
     """(vec_id, n_links, component_id, kept) of every row of ``vectors`` (vec_id, embedding).
 
     Vectors with a cosine of at least ``threshold`` are linked. The component is the smallest vec_id that links reach, and
-    its vector is the one that is kept. Null, empty and zero vectors and those with null or non-finite parts link with nothing, nor do
-    vectors of another length than the most frequent one. Rows that repeat an id count as one node.
+    its vector is the one that is kept. Null, empty and zero vectors and those with null or non-finite parts link with nothing. Vectors
+    link with others of their length only. Rows that repeat an id count as one node.
     """
     spark, parts = vectors.sparkSession, F.col("embedding").cast("array<double>")
     vectors = vectors.select("vec_id", parts.alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = vectors.where(finite & F.exists("embedding", lambda x: x != 0))
-    length = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if length is None:
-        return alone
-    sound = sound.where(F.size("embedding") == length["size"])
-    distinct = written(sound.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("n")).select("node", "n", "embedding"), "distinct-vectors")
+    distinct = sound.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
+    distinct = written(distinct.select("node", "n", "embedding", F.size("embedding").alias("length")), "distinct-vectors")
     total = distinct.count()
-    cells = cells or max(1, min(4_096, int(total**0.5 / 4)))
+    if not total:
+        return alone
     sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(total)) < SAMPLE_ROWS).limit(2 * SAMPLE_ROWS).toArrow() if total > SAMPLE_ROWS else distinct.toArrow()
-    centres = fit_centres(_unit(sample["embedding"].combine_chunks()), cells)
+    centres = {}
+    for length in sample["length"].unique().to_pylist():
+        own = sample.filter(pc.equal(sample["length"], length))["embedding"].combine_chunks()
+        expected = total * len(own) / sample.num_rows
+        centres[length] = fit_centres(_unit(own), cells or max(1, min(4_096, int(expected**0.5 / 4))))
     margin = (2 - 2 * threshold) ** 0.5 / 2 + 1e-9
-    schema = "node long, n long, embedding array<double>, cell int, home int, visits array<int>"
+    schema = "node long, n long, embedding array<double>, length int, cell int, home int, visits array<int>"
     placed = written(distinct.mapInArrow(_place(centres, margin), schema), "placed-vectors")
 
     # Blocks of a cell: its own vectors against each other, and against its visitors.
     own = F.col("cell") == F.col("home")
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.when(own, 1)) / BLOCK_ROWS).alias("_own"), F.ceil(F.count(F.when(~own, 1)) / BLOCK_ROWS).alias("_guests"))
-    placed = placed.join(F.broadcast(sizes), "cell").withColumn("_block", F.pmod(F.xxhash64("node", F.lit(1)), F.when(own, F.col("_own")).otherwise(F.col("_guests"))))
+    sizes = placed.groupBy("length", "cell").agg(F.ceil(F.count(F.when(own, 1)) / BLOCK_ROWS).alias("_own"), F.ceil(F.count(F.when(~own, 1)) / BLOCK_ROWS).alias("_guests"))
+    placed = placed.join(F.broadcast(sizes), ["length", "cell"]).withColumn("_block", F.pmod(F.xxhash64("node", F.lit(1)), F.when(own, F.col("_own")).otherwise(F.col("_guests"))))
     pair = lambda a, b, side: F.struct(a.cast("int").alias("a"), b.cast("int").alias("b"), F.lit(side).alias("side"))
     block, guests = F.col("_block"), F.col("_guests")
     upto = lambda n: F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array().cast("array<bigint>"))
@@ -143,8 +153,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, cells: in
     with_guests = F.transform(upto(guests), lambda guest: pair(block, -1 - guest, 0))
     as_guest = F.transform(upto(F.col("_own")), lambda host: pair(host, -1 - block, 1))
     dealt = placed.select("*", F.explode(F.when(own, F.concat(with_own, with_guests)).otherwise(as_guest)).alias("at"))
-    dealt = dealt.select("cell", "home", "visits", "node", "n", "embedding", F.col("at.a").alias("a"), F.col("at.b").alias("b"), F.col("at.side").alias("side"), (F.col("at.a") == F.col("at.b")).alias("own"))
-    links = written(dealt.groupBy("cell", "a", "b").applyInArrow(_compare(threshold, len(centres)), "node long, links long, to long"), "vector-links")
+    dealt = dealt.select("length", "cell", "home", "visits", "node", "n", "embedding", F.col("at.a").alias("a"), F.col("at.b").alias("b"), F.col("at.side").alias("side"), (F.col("at.a") == F.col("at.b")).alias("own"))
+    links = written(dealt.groupBy("length", "cell", "a", "b").applyInArrow(_compare(threshold, max(map(len, centres.values()))), "node long, links long, to long"), "vector-links")
 
     group = connected_components(links.select(F.col("node").alias("a"), F.col("to").alias("b")))
     counted = distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(group, "node", "left")
