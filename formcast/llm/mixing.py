@@ -14,7 +14,7 @@ from formcast.llm.common import read_table, small_enough, written
 
 #: Documents of one source that are put in order together; a source with more is cut into so many random buckets.
 BUCKET_ROWS = 5_000
-#: A document with more than this part of its source's words is drawn by itself, before the others fill what is missing.
+#: Documents with more than this part of their source's words (under 20 in each) are taken first, then the others fill what is missing.
 LARGE = 1 / 20
 
 
@@ -43,7 +43,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs:
 
     Sources in code-point order, null last, get the ``weights`` in turn. Each document is taken ``whole`` times, and once
     more if its ``draw`` is at most ``cut`` or equals ``extra``: documents in random order up to the last that fits, then
-    the one whose size comes nearest to what is missing. Large documents are taken once more by the chance ``part``.
+    the one whose size comes nearest to what is missing. Large documents come first and have a cut of their own, ``large_cut``: in random order as
+    many as come nearest to their part of the target.
     """
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     order = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -57,8 +58,12 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs:
 
     large = F.col("size") > LARGE * F.col("source_size")
     joined = docs.join(small_enough(sources.select(F.col("source").alias("_source"), "source_size", "part", "buckets")), F.col("source").eqNullSafe(F.col("_source")))
-    drawn = joined.groupBy("_source").agg(F.sum(F.when(large & (_share(F.col("draw")) < F.col("part")), F.col("size")).otherwise(0)).alias("_drawn"), F.sum(F.when(~large, F.col("size")).otherwise(0)).alias("_rest"))
-    sources = sources.join(drawn, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("missing", F.greatest(F.lit(0.0), F.col("missing") - F.col("_drawn")))
+    all_large = Window.partitionBy("_source")
+    first = joined.where(large).withColumns({"_upto": F.sum("size").over(all_large.orderBy("draw")), "_all": F.sum("size").over(all_large)})
+    first = first.where(F.col("_upto") - F.col("size") / 2 <= F.col("part") * F.col("_all"))
+    drawn = first.groupBy("_source").agg(F.max("draw").alias("large_cut"), F.max("_upto").alias("_drawn"))
+    sources = sources.join(drawn, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    sources = sources.withColumn("missing", F.greatest(F.lit(0.0), F.col("missing") - F.coalesce("_drawn", F.lit(0))))
     sources = written(sources, "mix-sources")
     placed = joined.where(~large).drop("_source").join(small_enough(sources.select(F.col("source").alias("_source"), "missing")), F.col("source").eqNullSafe(F.col("_source")))
     placed = placed.withColumn("bucket", F.floor(_share(F.col("draw")) * F.col("buckets")))
@@ -76,7 +81,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs:
         F.coalesce(F.max(F.when(F.col("_fits"), F.col("draw"))), F.min("draw") - 1).alias("cut"), F.min(F.when(F.col("_miss").isNotNull(), F.struct("_miss", "draw")))["draw"].alias("extra"))
     found = sources.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
     # Without an edge all that is left is taken.
-    return found.select("source", "source_size", "weight", "target", "whole", "part", F.coalesce("cut", F.when(F.col("missing") > 0, F.lit(2**63 - 1))).alias("cut"), "extra")
+    return found.select("source", "source_size", "weight", "target", "whole", "large_cut", F.coalesce("cut", F.when(F.col("missing") > 0, F.lit(2**63 - 1))).alias("cut"), "extra")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs: float, seed: int = 0) -> DataFrame:
@@ -90,7 +95,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float, epochs: float
     draw = F.xxhash64("doc_id", F.lit(seed))
     plan = written(plan_mix(written(docs.select("source", size.alias("size"), draw.alias("draw")), "mix-sizes"), weights, share, epochs), "mix-plan")
     plan = small_enough(plan.withColumnRenamed("source", "_source").withColumnsRenamed({c: f"_{c}" for c in plan.columns if c != "source"}))
-    again = F.when(size > LARGE * F.col("_source_size"), _share(F.col("_draw")) < F.col("_part")).otherwise((F.col("_draw") <= F.col("_cut")) | F.col("_draw").eqNullSafe(F.col("_extra")))
+    again = F.when(size > LARGE * F.col("_source_size"), F.col("_draw") <= F.col("_large_cut")).otherwise((F.col("_draw") <= F.col("_cut")) | F.col("_draw").eqNullSafe(F.col("_extra")))
     kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "repeats")]
     joined = docs.withColumn("_draw", draw).join(plan, F.col("source").eqNullSafe(F.col("_source")))
     return joined.select(*kept, size.alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
