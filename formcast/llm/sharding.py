@@ -15,6 +15,31 @@ from formcast.llm.common import read_table, small_enough, written
 
 #: Rows of one shard that are put in order by one task; larger shards are cut into so many random blocks.
 BLOCK_ROWS = 5_000
+#: numpy draws without replacement from fewer places than this.
+NUMPY_TOTAL = 10**9
+
+
+def hypergeometric(rng: np.random.Generator, marked: int, total: int, n: int) -> int:
+    """How many of ``n`` places drawn from ``total`` are among the ``marked`` ones, for totals of any size.
+
+    Above what numpy's generator takes, a draw with replacement is accepted in proportion to how much likelier it is without. ``top`` is where that
+    ratio is greatest; from there it falls with each step by a known factor.
+    """
+    if total < NUMPY_TOTAL:
+        return int(rng.hypergeometric(marked, total - marked, n))
+    if marked in (0, total) or n == 0:
+        return min(marked, n)
+    if 2 * n > total:
+        return marked - hypergeometric(rng, marked, total, total - n)
+    top = marked * (n - 1) // total + 1
+    while True:
+        found = int(rng.binomial(n, marked / total))
+        if found <= marked and n - found <= total - marked:
+            steps = np.arange(min(found, top), max(found, top), dtype=np.float64)
+            with np.errstate(divide="ignore"):
+                fall = np.abs(np.sum(np.log1p(-steps / marked) - np.log1p((steps + 1 - n) / (total - marked))))
+            if rng.random() < np.exp(-fall):
+                return found
 
 
 def communication_matrix(sizes: list[int], shards: int, seed: int) -> np.ndarray:
@@ -23,10 +48,10 @@ def communication_matrix(sizes: list[int], shards: int, seed: int) -> np.ndarray
     left = np.full(shards, total // shards, np.int64) + (np.arange(shards) < total % shards)
     matrix = np.zeros((len(sizes), shards), np.int64)
     for row, size in enumerate(sizes):
-        if left.sum() < 10**9:
-            matrix[row] = rng.multivariate_hypergeometric(left, size)
-        else:  # so many places that drawing with replacement is the same to within one in a million
-            matrix[row] = rng.multinomial(size, left / left.sum())
+        places = int(left.sum())
+        for shard, free in enumerate(left.tolist()):
+            matrix[row, shard] = hypergeometric(rng, free, places, size)
+            places, size = places - free, size - int(matrix[row, shard])
         left -= matrix[row]
     return matrix
 
