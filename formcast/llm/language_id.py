@@ -22,6 +22,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 #: Training documents and windows of each language, about.
 DOCS_PER_LANGUAGE, WINDOWS_PER_DOC = 1_000, 4
+#: Number of values that a document's draw can take, far more than a language has documents.
+DRAWS = 1 << 53
 
 
 def windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +116,11 @@ def fit(found: np.ndarray, label: np.ndarray, languages: list[str], turns: int =
     return Network(languages, values[0], values[1 : n + 1], values[n + 1 : 2 * n + 1], values[-2], values[-1])
 
 
+def drawn_below(n: int) -> int:
+    """The bound under which about ``DOCS_PER_LANGUAGE`` of ``n`` draws lie, or all of fewer."""
+    return DRAWS * min(n, DOCS_PER_LANGUAGE) // max(1, n)
+
+
 def train(docs: DataFrame) -> Network | None:
     """Train on windows of about ``DOCS_PER_LANGUAGE`` documents of each language in ``docs`` (doc_id, text, lang).
 
@@ -123,8 +130,8 @@ def train(docs: DataFrame) -> Network | None:
     sizes = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
     if not sizes:
         return None
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000))
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(1e6 * min(1, DOCS_PER_LANGUAGE / n)))))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(DRAWS))
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, drawn_below(n))))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, at in text_slices(batches):
