@@ -1,5 +1,8 @@
 """Mixing, sharding, vectors and components against plain versions, on rows made up for the tests."""
 
+from collections import Counter
+from math import comb
+
 import numpy as np
 import pytest
 
@@ -52,6 +55,26 @@ def test_shards_are_exact_and_keep_every_row(spark):
     assert matrix.sum(1).tolist() == [5, 0, 70, 33] and matrix.sum(0).tolist() == [27] * 4
 
 
+def test_large_draws_follow_the_hypergeometric_law(monkeypatch):
+    monkeypatch.setattr(sharding, "NUMPY_TOTAL", 0)
+    rng = np.random.default_rng(3)
+    for marked, total, n in ((7, 20, 5), (7, 20, 16), (15, 20, 9)):
+        law = {k: comb(marked, k) * comb(total - marked, n - k) / comb(total, n) for k in range(max(0, n - total + marked), min(marked, n) + 1)}
+        found = Counter(sharding.hypergeometric(rng, marked, total, n) for _ in range(40_000))
+        assert set(found) <= set(law) and all(abs(found[k] / 40_000 - p) < 0.012 for k, p in law.items())
+    monkeypatch.undo()
+    matrix = sharding.communication_matrix([3 * 10**9, 10**6, 2 * 10**9 + 5], 16, 1)
+    assert matrix.sum(1).tolist() == [3 * 10**9, 10**6, 2 * 10**9 + 5] and np.ptp(matrix.sum(0)) == 1 and matrix.min() >= 0
+
+
+def test_sources_of_few_documents_come_near_their_targets(spark):
+    rows = [(100 * s + n, "w " * 50, f"s{s}") for s in range(12) for n in range(19)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), (5, 2, 1), 1.5, 2).collect()
+    for source in {r.source for r in found}:
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.size * r.repeats for r in own) - own[0].target) <= 25
+
+
 def test_components_reach_along_chains(spark):
     edges = [(n, n + 1) for n in range(200)] + [(300, n) for n in range(301, 400)] + [(500, 500), (301, 300)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -76,3 +99,15 @@ def test_vectors_match_all_pairs(spark):
     for n in range(len(unit)):
         assert (found[n].n_links, found[n].component_id, found[n].kept) == (near[n].sum() - 1, group[n], group[n] == n)
     assert all(found[n].n_links == 0 and found[n].kept for n in range(len(unit), len(rows)))
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for length, count in ((3, 300), (8, 200), (5, 2), (1, 4)):
+        rows += [(len(rows) + n, rng.normal(size=length)) for n in range(count)]
+        rows.append((len(rows), rows[-1][1] * 3))
+    found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame([(n, v.tolist()) for n, v in rows], "vec_id long, embedding array<double>")).collect()}
+    unit = [v / np.linalg.norm(v) for _, v in rows]
+    links = [sum(len(u) == len(v) and u @ v >= 0.9 for v in unit) - 1 for u in unit]
+    assert [found[n].n_links for n in range(len(rows))] == links and min(links[300], links[501], links[504]) > 0

@@ -35,12 +35,12 @@ def test_contaminated_documents_survive_changed_words(spark):
     changed = [w if n % 9 else "other" for n, w in enumerate(item)]
     half = [w if n % 2 else "other" for n, w in enumerate(item)]
     docs = frame(spark, [(1, prose(2, 50) + " " + " ".join(item).upper()), (2, " ".join(changed) + prose(3, 10)), (3, " ".join(half)), (4, prose(4, 200)), *ODD])
-    bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (10, prose(5, 8))], "item_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (10, prose(5, 8)), (11, " ".join(item[4:9])), (12, "one")], "item_id long, text string")
     found = decontamination.find_overlaps(docs, bench)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
-    assert {r.doc_id: r.place for r in found.collect()}[1] == 50
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7), (1, 11), (2, 11), (903, 12)}
+    assert {(r.doc_id, r.item_id): r.place for r in found.collect()}[1, 7] == 50
     kept = decontamination.drop_contaminated(docs, bench)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - 2
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 4
     assert decontamination.find_overlaps(docs.limit(0), bench).count() == 0
     assert decontamination.find_overlaps(docs, bench.limit(0)).count() == 0
 
@@ -54,6 +54,31 @@ def test_blocks_of_seeds_find_what_one_block_finds(spark, monkeypatch):
     assert len(whole) > 50 and {tuple(r) for r in decontamination.find_overlaps(docs, bench).collect()} == whole
 
 
+def test_an_overlap_is_the_best_of_all_places(spark):
+    rng = np.random.default_rng(8)
+    items = {n: rng.choice([*"abcdefgh"], rng.integers(8, 60)).tolist() for n in range(12)}
+    docs = {}
+    for n in range(60):
+        own = [w if rng.random() > 0.08 else "x" for w in items[n % 12]]
+        docs[n] = [*rng.choice([*"abcdefgh"], rng.integers(0, 30)), *own, *rng.choice([*"abcdefgh"], 9)]
+    found = decontamination.find_overlaps(frame(spark, [(n, " ".join(w)) for n, w in docs.items()]), spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
+
+    def best(doc, item):
+        highest = 0
+        for start in range(1 - len(item), len(doc)):
+            same = [start + k >= 0 and start + k < len(doc) and doc[start + k] == w for k, w in enumerate(item)]
+            seeded = any(all(k + o < len(same) and same[k + o] for o in seed) and 0 <= start + k <= len(doc) - 8 and k <= len(item) - 8 for k in range(len(item)) for seed in decontamination.SEEDS)
+            run = 0
+            for k, equal in enumerate(same if seeded else []):
+                if 0 <= start + k < len(doc):
+                    run = max(0, run + (1 if equal else -1))
+                    highest = max(highest, run)
+        return highest
+
+    plain = {(d, i): best(doc, item) for d, doc in docs.items() for i, item in items.items()}
+    assert {(r.doc_id, r.item_id): r.overlap for r in found.collect()} == {key: n for key, n in plain.items() if n >= min(10, len(items[key[1]]))}
+
+
 def test_context_model_is_a_distribution_and_base_counts_are_exact(spark):
     docs = frame(spark, [(n, prose(n, 40, 50)) for n in range(40)] + ODD)
     model = language_model.train(docs.where("doc_id < 30"), max_words=20)
@@ -148,14 +173,15 @@ def test_copies_that_share_a_passage_with_another_document_keep_the_rest_once(sp
         assert [d for d in texts if passage[150:-150].encode() in left[d]] == [1 if passage == common else 2]
 
 
-def test_every_passage_of_191_bytes_holds_a_common_chunk():
-    passages = [prose(n, 40)[:191] for n in range(500)]
+def test_every_passage_of_238_bytes_holds_a_common_chunk():
+    passages = [prose(n, 50)[:238] for n in range(500)]
     found = []
     for side in (10_000, 20_000):
         texts = [f"{prose(side + n, 20 + n % 7)} {p} {prose(side - n - 1, 20)}".encode() for n, p in enumerate(passages)]
         raw, at = b"".join(texts), np.r_[0, np.cumsum([*map(len, texts)])]
         found.append({(r, raw[a:b]) for r, a, b in zip(*substrings.chunk_bounds(np.frombuffer(raw, np.uint8), at))})
     assert {r for r, _ in found[0] & found[1]} == {*range(500)}
+    assert len({len(chunk) for _, chunk in found[0]}) > 30  # sizes follow the text
 
 
 def test_spans_take_the_smallest_first_document_of_each_byte():
@@ -224,6 +250,11 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.predict(docs.select("doc_id", "text"), language_id.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_of_any_size_are_drawn():
+    assert language_id.drawn_below(10**13) > 0 and language_id.drawn_below(5) == language_id.DRAWS
+    assert language_id.drawn_below(10**12) / language_id.DRAWS == pytest.approx(1e-9)
+
+
 def test_split_is_the_checksum_of_the_id(spark):
     rows = spark.range(50).select("id", keyed_bucket(F.col("id"), 7).alias("b")).collect()
     assert all(r.b == crc32(str(r.id).encode()) % 7 for r in rows)
