@@ -5,7 +5,8 @@ least one of them is within half their greatest distance of the plane between th
 it, which makes the search exact: every pair at or above the threshold meets in a cell, and is counted in one only.
 
 Equal vectors are merged first. Cells are compared in blocks of bounded size, so a crowded cell is spread over many tasks, and a block returns
-link counts and one edge per linked vector instead of its pairs.
+link counts and edges of linked vectors instead of its pairs. A vector is sent once to each cell and block that it meets, so cells and blocks are as
+large as memory allows: where vectors hardly cluster, most of them lie near most borders, and more cells would only mean more copies.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ from formcast.llm.components import connected_components
 
 #: Vectors that the centres are fitted to; all vectors are assigned to them.
 SAMPLE_ROWS = 20_000
-BLOCK_ROWS = 2_048
+#: Vector components that a cell holds on average at most, and rows that are multiplied at once. A block takes up to twice as many
+#: of a cell's own vectors, and four times as many visitors.
+BLOCK_VALUES = 4 << 20
+TILE_ROWS = 2_048
+#: Blocks that the vectors are dealt to at least, while each still fills a tile.
+LEAST_BLOCKS = 8
 
 
 def fit_centres(sample: np.ndarray, cells: int, turns: int = 10, seed: int = 0) -> np.ndarray:
@@ -76,23 +82,27 @@ def _place(centres: dict[int, np.ndarray], margin: float):
 
 
 def _compare(threshold: float, cells: int):
-    """Links between the two sides of a block: for each linked vector its number of links and a vector that it is connected to."""
+    """Links between the two sides of a block: for each linked vector its number of links and vectors that it is connected to."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        side, first = table["side"].to_numpy(), table["own"][0].as_py()
-        mine, others = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        side, itself = table["side"].to_numpy(), table["own"][0].as_py()
         column = lambda name: table[name].to_numpy()
         node, n, home, cell = column("node"), column("n"), column("home"), table["cell"][0].as_py()
-        vectors = _unit(table["embedding"].chunk(0))
-        if first:  # a block with itself: each pair once from both sides
-            others = mine
-        hits = vectors[mine] @ vectors[others].T >= threshold
-        if first:
+        vectors, visits = table["embedding"].chunk(0), table["visits"].chunk(0)
+        tiles = lambda rows: [rows[at : at + TILE_ROWS] for at in range(0, len(rows), TILE_ROWS)]
+        left = tiles(np.flatnonzero(side == 0))
+        right = left if itself else tiles(np.flatnonzero(side == 1))
+        pairs = ((mine, others, itself and i == j) for i, mine in enumerate(left) for j, others in enumerate(right) if not itself or i <= j)
+        return pa.concat_tables([linked(*pair, itself, node, n, home, cell, vectors, visits) for pair in pairs] or [pa.table({name: pa.array([], pa.int64()) for name in ("node", "links", "to")})])
+
+    def linked(mine, others, first, itself, node, n, home, cell, vectors, visits) -> pa.Table:
+        hits = _unit(vectors.take(pa.array(mine))) @ _unit(vectors.take(pa.array(others))).T >= threshold
+        if first:  # a tile with itself: each pair once from both sides
             np.fill_diagonal(hits, False)
-        else:
+        elif not itself:
             seen = np.zeros((len(mine), cells), bool)
-            lists = table["visits"].chunk(0).take(pa.array(mine))
+            lists = visits.take(pa.array(mine))
             seen[np.repeat(np.arange(len(mine)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()] = True
             behind = home[others]
             hits &= ~(seen[:, behind] & (behind > cell)[None])  # such a pair also meets in the other's cell and counts there
@@ -122,8 +132,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, cells: in
     its vector is the one that is kept. Null, empty and zero vectors and those with null or non-finite parts link with nothing. Vectors
     link with others of their length only. Rows that repeat an id count as one node.
     """
-    spark, parts = vectors.sparkSession, F.col("embedding").cast("array<double>")
-    vectors = vectors.select("vec_id", parts.alias("embedding"))
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"  # single precision is exact in both, and half as large
+    vectors = vectors.select("vec_id", F.col("embedding").cast(kind).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = vectors.where(finite & F.exists("embedding", lambda x: x != 0))
     alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -133,18 +143,19 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, cells: in
     if not total:
         return alone
     sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(total)) < SAMPLE_ROWS).limit(2 * SAMPLE_ROWS).toArrow() if total > SAMPLE_ROWS else distinct.toArrow()
-    centres = {}
+    share, centres = max(TILE_ROWS, -(-total // LEAST_BLOCKS)), {}
     for length in sample["length"].unique().to_pylist():
         own = sample.filter(pc.equal(sample["length"], length))["embedding"].combine_chunks()
         expected = total * len(own) / sample.num_rows
-        centres[length] = fit_centres(_unit(own), cells or max(1, min(4_096, int(expected**0.5 / 4))))
+        centres[length] = fit_centres(_unit(own), cells or max(1, min(4_096, round(expected / min(share, max(1, BLOCK_VALUES // length))))))
     margin = (2 - 2 * threshold) ** 0.5 / 2 + 1e-9
-    schema = "node long, n long, embedding array<double>, length int, cell int, home int, visits array<int>"
+    schema = f"node long, n long, embedding {kind}, length int, cell int, home int, visits array<int>"
     placed = written(distinct.mapInArrow(_place(centres, margin), schema), "placed-vectors")
 
     # Blocks of a cell: its own vectors against each other, and against its visitors.
     own = F.col("cell") == F.col("home")
-    sizes = placed.groupBy("length", "cell").agg(F.ceil(F.count(F.when(own, 1)) / BLOCK_ROWS).alias("_own"), F.ceil(F.count(F.when(~own, 1)) / BLOCK_ROWS).alias("_guests"))
+    rows = F.least(F.lit(share), F.greatest(F.lit(1), F.floor(F.lit(BLOCK_VALUES) / F.col("length"))))
+    sizes = placed.groupBy("length", "cell").agg(F.ceil(F.count(F.when(own, 1)) / (2 * rows)).alias("_own"), F.ceil(F.count(F.when(~own, 1)) / (4 * rows)).alias("_guests"))
     placed = placed.join(F.broadcast(sizes), ["length", "cell"]).withColumn("_block", F.pmod(F.xxhash64("node", F.lit(1)), F.when(own, F.col("_own")).otherwise(F.col("_guests"))))
     pair = lambda a, b, side: F.struct(a.cast("int").alias("a"), b.cast("int").alias("b"), F.lit(side).alias("side"))
     block, guests = F.col("_block"), F.col("_guests")

@@ -6,7 +6,8 @@ from math import comb
 import numpy as np
 import pytest
 
-from formcast.llm import mixing, sharding
+from formcast.llm import embeddings, mixing, sharding
+from formcast.llm.common import written
 from formcast.llm.components import connected_components
 from formcast.llm.embeddings import near_duplicate_vectors
 
@@ -111,3 +112,27 @@ def test_vectors_of_every_length_are_compared(spark):
     unit = [v / np.linalg.norm(v) for _, v in rows]
     links = [sum(len(u) == len(v) and u @ v >= 0.9 for v in unit) - 1 for u in unit]
     assert [found[n].n_links for n in range(len(rows))] == links and min(links[300], links[501], links[504]) > 0
+
+
+@pytest.mark.parametrize("cells", [1, 3])
+def test_large_blocks_of_vectors_match_all_pairs(spark, monkeypatch, cells):
+    monkeypatch.setattr(embeddings, "LEAST_BLOCKS", 1)
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(400, 16))[rng.integers(400, size=5_000)] + 0.2 * rng.normal(size=(5_000, 16))
+    found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>"), 0.9, cells=cells).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.9
+    assert [found[n].n_links for n in range(5_000)] == (links.sum(1) - 1).tolist()
+    group = np.arange(5_000)
+    while (lower := np.where(links, group, 5_000).min(1)).tolist() != group.tolist():
+        group = lower
+    assert [found[n].component_id for n in range(5_000)] == group.tolist()
+
+
+def test_vectors_that_do_not_cluster_are_copied_few_times(spark, monkeypatch):
+    frames = {}
+    keep = lambda df, name: frames.setdefault(name, written(df, name))
+    monkeypatch.setattr(embeddings, "written", keep)
+    vectors = np.random.default_rng(9).normal(size=(6_000, 64))
+    near_duplicate_vectors(spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    assert frames["placed-vectors"].count() <= 3 * 6_000
