@@ -119,3 +119,11 @@ def test_fallback_layout_and_missing_team_columns(spark):
     labels = {r.driver_id: (r.code, r.given_name, r.family_name) for r in h.drivers.collect()}
     assert labels == {}
     assert h.results.filter(F.col("race_round") == 1).count() == 0
+
+
+def test_tables_of_written_candidates_need_no_join_or_shuffle(spark):
+    h = _history(spark, _results(spark, [(1, 2, "S", "dA", "X", 1.0, 1.0, 8.0, "Finished")]), _quali(spark, [(2, 2, "Q", "dA", "X", 1.0)])).materialize()
+    assert [(h.results.count(), h.qualifying.count())] == [(1, 1)]
+    for table in (h.results, h.qualifying):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Exchange" not in plan
