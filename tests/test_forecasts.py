@@ -8,6 +8,7 @@ from conftest import needs_data
 from formcast.operators import report as rx
 from formcast.operators import scenarios as sc
 from formcast.plans import forecast_jobs
+from formcast.session import checkpoint_root
 
 
 def _contest(spark, dnf_rate=0.1, q_stdev=3.0, sigma=4.0, base=(10.0, 10.0, 0.0)):
@@ -55,6 +56,31 @@ def test_sampled_winner_without_an_id_keeps_its_share(spark):
     assert {r.driver_id: r.standing_pos for r in rows}[None] == 1
 
 
+def _many_contests(spark, contests):
+    entities, sessions = _contest(spark)
+    numbers = spark.range(contests).select(F.concat(F.lit("c"), "id").alias("series_id"), (F.col("id") % 7 / 7).alias("_more"))
+    entities = entities.drop("series_id").crossJoin(numbers).withColumn("q_proxy", F.col("q_proxy") + F.col("_more")).drop("_more")
+    return entities, sessions.drop("series_id").crossJoin(numbers.select("series_id"))
+
+
+def test_sampled_shares_do_not_depend_on_partitioning(spark):
+    entities, sessions = _many_contests(spark, 9)
+    one, other = (sorted(map(str, sc.sampled_win_probabilities(entities.repartition(n), sessions, 500, block_size=200).collect())) for n in (1, 5))
+    assert one == other
+
+
+def test_sampled_forecasts_store_no_more_than_their_entrants(spark):
+    entities, sessions = _many_contests(spark, 300)
+    before = _stored_bytes(spark)
+    assert sc.sampled_win_probabilities(entities, sessions, 50).agg(F.sum("wins")).first()[0] == 300 * 50
+    assert _stored_bytes(spark) - before < 300 * 3 * 500
+
+
+def _stored_bytes(spark):
+    folder = checkpoint_root(spark).removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+
 def test_response_documents(spark):
     contests = spark.createDataFrame([(1, "s1"), (2, "s1"), (3, "s2"), (4, "s1"), (5, "s2")], "request_id bigint, series_id string")
     answers = spark.createDataFrame(
