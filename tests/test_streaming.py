@@ -88,3 +88,15 @@ def test_streams_take_a_single_file_and_a_folder(spark, data_dir, parts):
     got = streaming_results_ingest(spark, work)
     assert Counter(map(str, got.collect())) == Counter(map(str, expected.select(*got.columns).collect()))
     assert streaming_standings_upsert(spark, work).count() == document_jobs.current_standings(spark, given).count() > 0
+
+
+def _batches(checkpoint):
+    return [name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]
+
+
+def test_a_backlog_of_result_files_is_decided_once(spark, data_dir):
+    given, work = os.path.join(data_dir, "sf0.001"), new_work_dir(spark, "test-stream-backlog")
+    feeds = Feeds.read(spark, given)
+    feeds.session_results.repartition(3).write.parquet(f"{work}/landed")
+    start_results_stream(spark, f"{work}/landed", feeds, f"{work}/tables", f"{work}/checkpoint").awaitTermination()
+    assert _batches(f"{work}/checkpoint") == ["0"]
