@@ -24,7 +24,7 @@ HEADS_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampNTZType()),
 ])
 ROWS_COLUMNS = ["series_id", "doc_id", "driver_id", "constructor_id", "points", "standing_pos"]
-from formcast.streaming import table_pattern
+from formcast.streaming import landed_files, table_pattern
 
 
 def standings_batch_writer(spark: SparkSession, driver_crosswalk: DataFrame, team_crosswalk: DataFrame,
@@ -60,10 +60,9 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
 
 def start_standings_stream(spark: SparkSession, source: str, driver_crosswalk: DataFrame,
                            team_crosswalk: DataFrame, table: str, checkpoint: str,
-                           max_files_per_trigger: int = 1, available_now: bool = True):
+                           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream over the table at ``source``, one Parquet file or a folder of them; returns the StreamingQuery."""
-    stream = (spark.readStream.schema(SCHEMAS["standings_docs"])
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(table_pattern(source)))
+    stream = landed_files(spark, SCHEMAS["standings_docs"], max_files_per_trigger).parquet(table_pattern(source))
     writer = stream.writeStream.foreachBatch(
         standings_batch_writer(spark, driver_crosswalk, team_crosswalk, table)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -100,3 +100,11 @@ def test_a_backlog_of_result_files_is_decided_once(spark, data_dir):
     feeds.session_results.repartition(3).write.parquet(f"{work}/landed")
     start_results_stream(spark, f"{work}/landed", feeds, f"{work}/tables", f"{work}/checkpoint").awaitTermination()
     assert _batches(f"{work}/checkpoint") == ["0"]
+
+
+def test_a_backlog_of_standings_files_is_taken_at_once(spark, data_dir):
+    given, work = os.path.join(data_dir, "sf0.001"), new_work_dir(spark, "test-stream-backlog")
+    read_table(spark, given, "standings_docs").repartition(3).write.parquet(f"{work}/landed")
+    crosswalks = [read_table(spark, given, name) for name in ("driver_crosswalk", "team_crosswalk")]
+    start_standings_stream(spark, f"{work}/landed", *crosswalks, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    assert _batches(f"{work}/checkpoint") == ["0"]
