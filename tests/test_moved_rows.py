@@ -17,3 +17,11 @@ def test_facts_of_a_fresh_warehouse_are_whole_and_written_in_place(spark, data_d
     for name, stored in zip(ingest_jobs.FACTS, ingest_jobs.stored_facts(spark, root, warehouse=warehouse)):
         assert sorted(map(str, stored.collect())) == sorted(map(str, loaded.table(name).select(*stored.columns).collect()))
         assert not [f for f in os.listdir(f"{warehouse.removeprefix('file:')}/{name}") if f.startswith("race_year=")]
+
+
+def test_a_large_table_is_not_copied_to_be_looked_up(spark):
+    rows = spark.range(100).select((F.col("id") % 7).alias("key"), "id")
+    table = spark.range(5).select(F.col("id").alias("key"), F.lit("x").alias("value"))
+    found = look_up(rows, table, ["key"], broadcast_rows=1)
+    assert found.where("value is null").count() == 28 and found.count() == 100
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
