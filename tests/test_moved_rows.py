@@ -25,3 +25,12 @@ def test_a_large_table_is_not_copied_to_be_looked_up(spark):
     found = look_up(rows, table, ["key"], broadcast_rows=1)
     assert found.where("value is null").count() == 28 and found.count() == 100
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_known_facts_leave_lap_times_behind(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    results, qualifying = ingest_jobs.known_facts(spark, root)
+    loaded = ingest_jobs.history(spark, root)
+    assert not {"q1", "q2", "q3"} & set(qualifying.columns)
+    assert sorted(map(str, results.collect())) == sorted(map(str, loaded.results.collect()))
+    assert sorted(map(str, qualifying.collect())) == sorted(map(str, loaded.qualifying.select(*qualifying.columns).collect()))
