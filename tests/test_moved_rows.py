@@ -34,3 +34,18 @@ def test_known_facts_leave_lap_times_behind(spark, data_dir):
     assert not {"q1", "q2", "q3"} & set(qualifying.columns)
     assert sorted(map(str, results.collect())) == sorted(map(str, loaded.results.collect()))
     assert sorted(map(str, qualifying.collect())) == sorted(map(str, loaded.qualifying.select(*qualifying.columns).collect()))
+
+
+def test_training_rows_are_put_in_order_once(spark, monkeypatch):
+    frame = train_test_split(spark.range(400).select(
+        F.lit("s").alias("series_id"), F.lit(2020).alias("race_year"), F.col("id").cast("int").alias("race_round"), F.lit("R").alias("session_type"),
+        F.concat(F.lit("d"), F.col("id") % 9).alias("driver_id"), (F.col("id") % 9).cast("double").alias("points"), *(
+            F.concat(F.lit("k"), F.col("id") % 9).alias(c) for c in model.ID_COLUMNS), *((F.col("id") % 20).cast("double").alias(c) for c in model.NUMERIC_FEATURES)))
+    calls, canonical = [], model.canonical
+    monkeypatch.setattr(model, "canonical", lambda df: calls.append(1) or canonical(df))
+    few = model.PointsModel.fit(frame, max_iter=2)
+    assert len(calls) == 1
+    monkeypatch.setattr(model, "BROADCAST_ROWS", 0)
+    many = model.PointsModel.fit(frame, max_iter=2)
+    trees = lambda fitted: fitted.model.toDebugString.split("\n", 1)[1]  # the first line names the object
+    assert len(calls) == 3 and trees(many) == trees(few)
