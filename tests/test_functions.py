@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.functions.draws import bounded_round, box_muller, keyed_uniform
+from formcast.functions.draws import bounded_round, box_muller, keyed_uniform, keyed_uniforms
 from formcast.functions.text import format_lap_time, format_percent, location_slug
 
 
@@ -42,3 +42,13 @@ def test_format_percent(spark):
     df = spark.createDataFrame([(12.5,), (100.0,), (0.004,), (None,)], "p double")
     got = [r[0] for r in df.select(format_percent(F.col("p"))).collect()]
     assert got == ["12.50%", "100.00%", "0.00%", None]
+
+
+def test_uniforms_of_several_streams_are_the_keyed_ones(spark):
+    # Ids are made up for the test; some are too long to be digested with the others.
+    ids = ["A", None, "", "Sõa", "x" * 42, "x" * 43, "x" * 300]
+    df = spark.createDataFrame([(n, d) for n, d in enumerate(ids)], "trial int, driver_id string").coalesce(1)
+    drawn = keyed_uniforms(42, ("q1", "dnf", "n2"), "trial", "driver_id")
+    rows = df.select(drawn.alias("drawn"), *(keyed_uniform(42, s, "trial", "driver_id").alias(s) for s in ("q1", "dnf", "n2"))).collect()
+    assert [tuple(r.drawn) for r in rows] == [(r.q1, r.dnf, r.n2) for r in rows]
+    assert df.where("trial < 0").select(drawn).collect() == []

@@ -53,6 +53,12 @@ def test_draws_do_not_depend_on_partitioning(spark):
     assert sum(r.probability for r in shares.collect()) == pytest.approx(100.0)
 
 
+def test_all_draws_of_a_row_are_made_in_one_go(spark):
+    rows = sc.simulate(sc.expand_scenarios(*_contest(spark), 20)).select("trial", "value")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "md5(" not in plan
+
+
 def test_leaderboard_and_top_entity(spark):
     probs = spark.createDataFrame([("s1", "A", 40.0, 1), ("s1", "B", 40.0, 0), ("s1", "C", 0.0, 2),
                                    ("s2", "D", 0.0, 0)],
